@@ -22,9 +22,21 @@ from shopwindow.operators.ranking import global_row_number, rank_top_rows, rank_
 
 EM_DASH = "—"  # shown for a missing name or time, as the dashboard prints it
 
-BY_VIEWS_THEN_ID = [F.desc("view_count"), F.asc("product_id")]
-BY_VIEWS_THEN_NAME = [F.desc("view_count"), F.asc("product_name")]
-DETAIL_ORDER = [F.asc("window_start"), F.desc("view_count"), F.asc("product_id")]
+
+
+def by_views_then_id() -> list:
+    """Views descending, then product id ascending as text."""
+    return [F.desc("view_count"), F.asc("product_id")]
+
+
+def by_views_then_name() -> list:
+    """Views descending, then display name ascending in byte order."""
+    return [F.desc("view_count"), F.asc("product_name")]
+
+
+def detail_order_keys() -> list:
+    """Window ascending, views descending, product id ascending."""
+    return [F.asc("window_start"), F.desc("view_count"), F.asc("product_id")]
 
 
 def _named(df: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -141,7 +153,7 @@ def top_products(df: DataFrame, n: int = 8, catalog: DataFrame | None = None) ->
     """The ``n`` most viewed products: ``rank, product_id, product_name, view_count``."""
     keys = ["product_id"] + (["product_name"] if "product_name" in df.columns else [])
     totals = df.groupBy(*keys).agg(F.sum("view_count").cast("long").alias("view_count"))
-    top = rank_top_rows(totals, BY_VIEWS_THEN_ID, n)
+    top = rank_top_rows(totals, by_views_then_id(), n)
     return _named(top, catalog).select("rank", "product_id", "product_name", "view_count")
 
 
@@ -153,7 +165,7 @@ def leading_product(df: DataFrame, catalog: DataFrame | None = None) -> DataFram
 def top_products_per_window(df: DataFrame, n: int = 8,
                             catalog: DataFrame | None = None) -> DataFrame:
     """The ``n`` most viewed products in every window, ranked in one pass."""
-    ranked = rank_within(df, ["window_start"], BY_VIEWS_THEN_ID, n)
+    ranked = rank_within(df, ["window_start"], by_views_then_id(), n)
     return _named(ranked, catalog).select(
         "window_start", "rank", "product_id", "product_name", "view_count")
 
@@ -161,7 +173,7 @@ def top_products_per_window(df: DataFrame, n: int = 8,
 def top_names(enriched: DataFrame, n: int = 8) -> DataFrame:
     """The ``n`` display names with the most views: ``rank, product_name, view_count``."""
     totals = enriched.groupBy("product_name").agg(F.sum("view_count").cast("long").alias("view_count"))
-    return rank_top_rows(totals, BY_VIEWS_THEN_NAME, n).select("rank", "product_name", "view_count")
+    return rank_top_rows(totals, by_views_then_name(), n).select("rank", "product_name", "view_count")
 
 
 def view_share(df: DataFrame, n: int = 8, catalog: DataFrame | None = None) -> DataFrame:
@@ -213,7 +225,7 @@ def detail_order(enriched: DataFrame) -> DataFrame:
     """
     rows = _labelled(enriched).select(
         "window_start", "window_label", "product_id", "product_name", "view_count")
-    return global_row_number(rows, DETAIL_ORDER).select(
+    return global_row_number(rows, detail_order_keys()).select(
         "position", "window_start", "window_label", "product_id", "product_name", "view_count")
 
 

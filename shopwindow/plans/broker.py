@@ -20,6 +20,7 @@ from shopwindow.operators.upsert import upsert_by_key
 from shopwindow.operators.windows import HOUR, count_views, drop_null_products
 from shopwindow.session import scratch_path
 from shopwindow.sinks.snapshot import SnapshotStore
+from shopwindow.streaming.jobs import ranking_order
 from shopwindow.sources.tables import (
     read_broker_records,
     read_catalog,
@@ -29,8 +30,6 @@ from shopwindow.sources.tables import (
 
 TOP_N = 8  # the dashboard's default ranking length
 
-# Global order of the ranked counts: count descending, earlier window, id as text, null id last.
-RANKING_ORDER = [F.desc("view_count"), F.asc("window_start"), F.asc_nulls_last("product_id")]
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def ranked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     not a single-partition window.
     """
     counts = hourly_views(spark, tables_dir)
-    return global_row_number(counts, RANKING_ORDER, name="rank").select(
+    return global_row_number(counts, ranking_order(), name="rank").select(
         "window_start", "window_end", "product_id", "view_count", "rank")
 
 
@@ -120,4 +119,91 @@ def snapshot_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = stored_hourly_views(spark, tables_dir).select(*cols)
     merged = upsert_by_key(stored.select(*cols), fresh, keys, source_col="source")
     SnapshotStore(spark, scratch_path(spark, "merged_snapshot")).replace(merged.drop("source"))
-    return merged
+    return merged.select(*cols, "source")
+
+
+# --- reference SQL (DuckDB), over the tables registered as views ------------------
+
+# Payloads decoded as the counter reads them: only complete JSON objects count.
+DECODED_RECORDS_SQL = r"""
+payloads AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM event_messages),
+decoded AS (
+  SELECT "partition", "offset",
+         json_extract_string(j, '$.event_time') AS event_time,
+         json_extract_string(j, '$.event_type') AS event_type,
+         json_extract_string(j, '$.product_id') AS product_id,
+         json_extract_string(j, '$.user_id') AS user_id
+  FROM payloads),
+counted_views AS (
+  SELECT try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS ts, product_id
+  FROM decoded
+  WHERE event_type = 'view'
+    AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+    AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL),
+hourly AS (
+  SELECT date_trunc('hour', ts) AS window_start,
+         date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+         product_id, count(*)::BIGINT AS view_count
+  FROM counted_views GROUP BY ALL)
+"""
+
+HOURLY_VIEWS_SQL = "WITH " + DECODED_RECORDS_SQL + "SELECT * FROM hourly"
+
+PAYLOAD_TEXTS_SQL = 'SELECT "partition", "offset", decode(value) AS payload FROM event_messages'
+
+DECODED_MESSAGES_SQL = "WITH " + DECODED_RECORDS_SQL + "SELECT * FROM decoded"
+
+NULL_PRODUCT_VIEWS_SQL = "WITH " + DECODED_RECORDS_SQL + """
+SELECT window_start, window_end, view_count FROM hourly WHERE product_id IS NULL
+"""
+
+SINK_ROWS_WRITTEN_SQL = "WITH " + DECODED_RECORDS_SQL + """
+SELECT count(*) FILTER (WHERE product_id IS NOT NULL)::BIGINT AS rows_written,
+       coalesce(sum(view_count) FILTER (WHERE product_id IS NULL), 0)::BIGINT AS null_id_views,
+       coalesce(sum(view_count), 0)::BIGINT AS counted_views
+FROM hourly
+"""
+
+RANKED_COUNTS_SQL = "WITH " + DECODED_RECORDS_SQL + """
+SELECT window_start, window_end, product_id, view_count,
+       row_number() OVER (ORDER BY view_count DESC, window_start, product_id NULLS LAST)::BIGINT AS rank
+FROM hourly
+"""
+
+TOP_PRODUCTS_SQL = "WITH " + DECODED_RECORDS_SQL + """,
+totals AS (SELECT product_id, sum(view_count) AS v FROM hourly
+           WHERE product_id IS NOT NULL GROUP BY 1 ORDER BY v DESC, product_id LIMIT 8)
+SELECT row_number() OVER (ORDER BY t.v DESC, t.product_id)::BIGINT AS rank, t.product_id,
+       coalesce(c.product_name, t.product_id) AS product_name, t.v::BIGINT AS view_count
+FROM totals t LEFT JOIN product_catalog c ON c.product_id = t.product_id
+"""
+
+KPIS_SQL = "WITH " + DECODED_RECORDS_SQL + """,
+scope AS (SELECT * FROM hourly WHERE product_id IS NOT NULL),
+lead AS (SELECT s.product_id, coalesce(c.product_name, s.product_id) AS name, sum(view_count) AS v
+         FROM scope s LEFT JOIN product_catalog c ON c.product_id = s.product_id
+         GROUP BY ALL ORDER BY v DESC, s.product_id LIMIT 1)
+SELECT coalesce((SELECT sum(view_count) FROM scope), 0)::BIGINT AS total_views,
+       (SELECT count(DISTINCT product_id) FROM scope)::BIGINT AS num_products,
+       (SELECT count(DISTINCT window_start) FROM scope)::BIGINT AS num_windows,
+       coalesce((SELECT name FROM lead), '—') AS top_product,
+       coalesce((SELECT v FROM lead), 0)::BIGINT AS top_product_views
+"""
+
+SNAPSHOT_KEYED_UPSERT_SQL = "WITH " + DECODED_RECORDS_SQL + r""",
+fresh AS (SELECT * FROM hourly WHERE product_id IS NOT NULL),
+old AS (
+  SELECT try_strptime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+         try_strptime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, product_id,
+         CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+              THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS view_count
+  FROM view_snapshot)
+SELECT window_start, window_end, product_id, view_count, 'new' AS source FROM fresh
+UNION ALL
+SELECT o.window_start, o.window_end, o.product_id, o.view_count, 'stored' AS source
+FROM old o ANTI JOIN fresh f ON o.window_start = f.window_start AND o.product_id = f.product_id
+"""

@@ -36,3 +36,31 @@ def enriched_views_after_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     named = enrich(snapshot, updated_catalog(spark, tables_dir))
     return named.select("window_start", "window_end", "product_id", "product_name",
                         "view_count", "window_label")
+
+
+# --- reference SQL (DuckDB), over the tables registered as views ------------------
+
+UPDATED_CATALOG_SQL = """
+WITH ranked AS (
+  SELECT product_id, product_name,
+         row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM catalog_changes),
+latest AS (SELECT product_id, product_name FROM ranked WHERE rn = 1)
+SELECT coalesce(l.product_id, c.product_id) AS product_id,
+       CASE WHEN l.product_id IS NOT NULL THEN l.product_name ELSE c.product_name END AS product_name
+FROM product_catalog c FULL OUTER JOIN latest l ON c.product_id = l.product_id
+"""
+
+ENRICHED_AFTER_UPSERT_SQL = r"""
+WITH catalog AS (""" + UPDATED_CATALOG_SQL + r"""),
+snap AS (
+  SELECT try_strptime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+         try_strptime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, product_id,
+         CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+              THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS view_count
+  FROM view_snapshot)
+SELECT s.window_start, s.window_end, s.product_id,
+       coalesce(c.product_name, s.product_id) AS product_name, s.view_count,
+       strftime(s.window_start, '%H:%M') || ' - ' || strftime(s.window_end, '%H:%M') AS window_label
+FROM snap s LEFT JOIN catalog c ON c.product_id = s.product_id
+"""

@@ -121,3 +121,88 @@ def top_products_per_window(spark: SparkSession, tables_dir: str, n: int = TOP_N
     """
     counts = drop_null_products(count_views(counted_log_views(events(spark, tables_dir))))
     return reports.top_products_per_window(counts, n, catalog(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB), over the tables registered as views ------------------
+
+# Counted views of the raw log: exact 'view', strict 'yyyy-MM-dd HH:mm:ss UTC' times.
+COUNTED_LOG_VIEWS_SQL = r"""
+counted_views AS (
+  SELECT try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS ts,
+         CAST(product_id AS VARCHAR) AS product_id
+  FROM shop_events
+  WHERE event_type = 'view'
+    AND regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+    AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL),
+hourly AS (
+  SELECT date_trunc('hour', ts) AS window_start,
+         date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+         product_id, count(*)::BIGINT AS view_count
+  FROM counted_views GROUP BY ALL)
+"""
+
+HOURLY_VIEWS_SQL = "WITH " + COUNTED_LOG_VIEWS_SQL + "SELECT * FROM hourly"
+
+EVENT_SCAN_SQL = "SELECT event_time, event_type, product_id, category_id, user_id FROM shop_events"
+
+VIEW_EVENTS_SQL = "SELECT * FROM shop_events WHERE event_type = 'view'"
+
+EVENT_TIME_TEXTS_SQL = r"""
+SELECT event_time,
+       CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+            THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END AS event_ts
+FROM (SELECT DISTINCT event_time FROM shop_events WHERE event_time IS NOT NULL)
+"""
+
+EVENT_TIME_TEXTS_ANY_FORM_SQL = r"""
+SELECT event_time,
+       coalesce(
+         CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+              THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END,
+         CASE WHEN regexp_full_match(event_time, '\d{1,2}/\d{1,2}/\d{2}\t\d{2}:\d{2}:\d{2}\tUTC')
+              THEN try_strptime(event_time, '%d/%m/%y' || chr(9) || '%H:%M:%S' || chr(9) || 'UTC')
+         END) AS event_ts
+FROM (SELECT DISTINCT event_time FROM shop_events WHERE event_time IS NOT NULL)
+"""
+
+WINDOWED_EVENTS_SQL = r"""
+WITH timed AS (
+  SELECT try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS event_ts, event_type, product_id
+  FROM shop_events
+  WHERE regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC'))
+SELECT event_ts, event_type, product_id, date_trunc('hour', event_ts) AS window_start,
+       date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end
+FROM timed WHERE event_ts IS NOT NULL
+"""
+
+SENT_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views_sent
+FROM shop_events
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = "WITH " + COUNTED_LOG_VIEWS_SQL + """
+SELECT strftime(date_trunc('hour', ts), '%H:%M') || ' - '
+       || strftime(date_trunc('hour', ts) + INTERVAL 1 HOUR, '%H:%M') AS window_label,
+       count(*)::BIGINT AS view_count,
+       count(DISTINCT date_trunc('hour', ts))::BIGINT AS num_windows
+FROM counted_views GROUP BY 1
+"""
+
+PRODUCT_TOTALS_SQL = "WITH " + COUNTED_LOG_VIEWS_SQL + """
+SELECT v.product_id, coalesce(c.product_name, v.product_id) AS product_name,
+       count(*)::BIGINT AS view_count
+FROM counted_views v LEFT JOIN product_catalog c ON c.product_id = v.product_id
+WHERE v.product_id IS NOT NULL GROUP BY v.product_id, c.product_name
+"""
+
+TOP_PRODUCTS_PER_WINDOW_SQL = "WITH " + COUNTED_LOG_VIEWS_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start
+                               ORDER BY view_count DESC, product_id) AS rank
+  FROM hourly WHERE product_id IS NOT NULL)
+SELECT r.window_start, r.rank::BIGINT AS rank, r.product_id,
+       coalesce(c.product_name, r.product_id) AS product_name, r.view_count
+FROM ranked r LEFT JOIN product_catalog c ON c.product_id = r.product_id
+WHERE r.rank <= 8
+"""

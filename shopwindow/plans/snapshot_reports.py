@@ -235,3 +235,169 @@ def detail_report_export(spark: SparkSession, tables_dir: str,
     report = reports.report_rows(enriched(spark, tables_dir))
     write_csv_report(report, out_path or scratch_path(spark, "detail_report"))
     return report
+
+
+# --- reference SQL (DuckDB), over the tables registered as views ------------------
+
+# The typed snapshot and the enriched snapshot E.
+ENRICHED_SNAPSHOT_SQL = r"""
+snap AS (
+  SELECT CASE WHEN regexp_full_match(window_start, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(window_start, '%Y-%m-%d %H:%M:%S') END AS window_start,
+         CASE WHEN regexp_full_match(window_end, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(window_end, '%Y-%m-%d %H:%M:%S') END AS window_end,
+         product_id,
+         CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+              THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS view_count,
+         updated_at
+  FROM view_snapshot),
+e AS (
+  SELECT s.window_start, s.window_end, s.product_id,
+         coalesce(c.product_name, s.product_id) AS product_name, s.view_count, s.updated_at,
+         strftime(s.window_start, '%H:%M') || ' - ' || strftime(s.window_end, '%H:%M') AS window_label
+  FROM snap s LEFT JOIN product_catalog c ON c.product_id = s.product_id)
+"""
+
+_E = "WITH " + ENRICHED_SNAPSHOT_SQL
+
+
+def _kpis_sql(scope_filter: str) -> str:
+    return _E + f""",
+scope AS (SELECT * FROM e WHERE {scope_filter}),
+lead AS (SELECT product_id, product_name, sum(view_count) AS v FROM scope
+         GROUP BY ALL ORDER BY v DESC, product_id LIMIT 1)
+SELECT coalesce((SELECT sum(view_count) FROM scope), 0)::BIGINT AS total_views,
+       (SELECT count(DISTINCT product_id) FROM scope)::BIGINT AS num_products,
+       (SELECT count(DISTINCT window_start) FROM scope)::BIGINT AS num_windows,
+       coalesce((SELECT product_name FROM lead), '—') AS top_product,
+       coalesce((SELECT v FROM lead), 0)::BIGINT AS top_product_views
+"""
+
+
+def _top_products_sql(scope_filter: str, n: int = TOP_N) -> str:
+    return _E + f""",
+totals AS (SELECT product_id, product_name, sum(view_count) AS v FROM e WHERE {scope_filter}
+           GROUP BY ALL ORDER BY v DESC, product_id LIMIT {n})
+SELECT row_number() OVER (ORDER BY v DESC, product_id)::BIGINT AS rank, product_id, product_name,
+       v::BIGINT AS view_count FROM totals
+"""
+
+
+SNAPSHOT_SCAN_SQL = _E + "SELECT * FROM snap"
+LENIENT_COUNTS_SQL = """
+SELECT view_count,
+       CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+            THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS count_value
+FROM (SELECT DISTINCT view_count FROM view_snapshot)
+"""
+WINDOW_TEXT_ROUND_TRIP_SQL = """
+SELECT window_start, try_strptime(window_start, '%Y-%m-%d %H:%M:%S') AS window_ts,
+       strftime(try_strptime(window_start, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') AS text_again
+FROM (SELECT DISTINCT window_start FROM view_snapshot)
+"""
+WINDOW_LABELS_SQL = _E + "SELECT DISTINCT window_start, window_end, window_label FROM e"
+WINDOW_LIST_SQL = _E + """
+SELECT window_start, window_label, row_number() OVER (ORDER BY window_start)::BIGINT AS position
+FROM (SELECT DISTINCT window_start, window_label FROM e)
+"""
+ID_AS_NAME_SQL = _E + """
+SELECT window_start, window_end, product_id, product_id AS product_name, view_count, updated_at,
+       window_label FROM e
+"""
+ENRICHED_VIEWS_SQL = _E + "SELECT * FROM e"
+PRODUCT_NAMES_SQL = """
+SELECT s.product_id, coalesce(c.product_name, s.product_id) AS product_name,
+       c.product_name IS NOT NULL AS has_name
+FROM (SELECT DISTINCT product_id FROM view_snapshot) s
+LEFT JOIN product_catalog c ON c.product_id = s.product_id
+"""
+CATALOG_COVERAGE_SQL = _E + """,
+per AS (SELECT s.product_id, sum(s.view_count) AS v,
+               bool_or(c.product_name IS NOT NULL) AS named
+        FROM snap s LEFT JOIN product_catalog c ON c.product_id = s.product_id GROUP BY 1)
+SELECT count(*) FILTER (WHERE named)::BIGINT AS named_products,
+       count(*) FILTER (WHERE NOT named)::BIGINT AS unnamed_products,
+       coalesce(sum(v) FILTER (WHERE named), 0)::BIGINT AS named_views,
+       coalesce(sum(v) FILTER (WHERE NOT named), 0)::BIGINT AS unnamed_views
+FROM per
+"""
+PRODUCT_TOTALS_SQL = _E + """
+SELECT product_id, product_name, sum(view_count)::BIGINT AS view_count FROM e GROUP BY ALL
+"""
+NAME_TOTALS_SQL = _E + """
+SELECT product_name, sum(view_count)::BIGINT AS view_count,
+       count(DISTINCT product_id)::BIGINT AS num_products
+FROM e GROUP BY 1
+"""
+TOTAL_VIEWS_SQL = _E + "SELECT coalesce(sum(view_count), 0)::BIGINT AS total_views FROM snap"
+DISTINCT_PRODUCTS_SQL = "SELECT count(DISTINCT product_id)::BIGINT AS num_products FROM view_snapshot"
+DISTINCT_WINDOWS_SQL = _E + "SELECT count(DISTINCT window_start)::BIGINT AS num_windows FROM snap"
+KPIS_SQL = _kpis_sql("TRUE")
+KPIS_FOR_LABEL_SQL = _kpis_sql(f"window_label = '{PEAK_LABEL}'")
+KPIS_FOR_WINDOW_SQL = _kpis_sql(f"window_start = TIMESTAMP '{PEAK_WINDOW_START}'")
+KPI_DISPLAY_SQL = f"""
+SELECT format('{{:,}}', total_views) AS total_views_text, num_products, num_windows, top_product,
+       format('{{:,}}', top_product_views) AS top_product_views_text
+FROM ({KPIS_SQL})
+"""
+FRESHNESS_SQL = "SELECT coalesce(max(updated_at), '—') AS last_updated FROM view_snapshot"
+RESTAMPED_SQL = """
+SELECT window_start, product_id, '2026-03-29T00:04:12+00:00' AS updated_at FROM view_snapshot
+"""
+LEADING_PRODUCT_SQL = _E + """
+SELECT product_id, product_name, sum(view_count)::BIGINT AS view_count FROM e
+GROUP BY ALL ORDER BY view_count DESC, product_id LIMIT 1
+"""
+TOP_PRODUCTS_SQL = _top_products_sql("TRUE")
+TOP_PRODUCTS_FOR_LABEL_SQL = _top_products_sql(f"window_label = '{PEAK_LABEL}'")
+TOP_PRODUCTS_FOR_WINDOW_SQL = _top_products_sql(f"window_start = TIMESTAMP '{PEAK_WINDOW_START}'")
+TOP_PRODUCTS_PER_WINDOW_SQL = _E + f"""
+SELECT window_start, rank, product_id, product_name, view_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start
+                               ORDER BY view_count DESC, product_id)::BIGINT AS rank FROM e)
+WHERE rank <= {TOP_N}
+"""
+_TOP_NAMES = f"""
+top_names AS (SELECT product_name, sum(view_count) AS v FROM e GROUP BY 1
+              ORDER BY v DESC, product_name LIMIT {TOP_N})
+"""
+TOP_NAMES_SQL = _E + "," + _TOP_NAMES + """
+SELECT row_number() OVER (ORDER BY v DESC, product_name)::BIGINT AS rank, product_name,
+       v::BIGINT AS view_count FROM top_names
+"""
+VIEW_SHARE_SQL = _E + f""",
+top AS (SELECT product_id, product_name, sum(view_count) AS v FROM e GROUP BY ALL
+        ORDER BY v DESC, product_id LIMIT {TOP_N}),
+slices AS (SELECT product_name, sum(v)::BIGINT AS view_count FROM top GROUP BY 1)
+SELECT product_name, view_count,
+       CASE WHEN sum(view_count) OVER () = 0 THEN NULL
+            ELSE view_count / sum(view_count) OVER () END AS share
+FROM slices
+"""
+TREND_SERIES_SQL = _E + "," + _TOP_NAMES + """
+SELECT window_start, window_label, product_id, product_name, view_count FROM e
+WHERE product_name IN (SELECT product_name FROM top_names)
+"""
+PRODUCT_NAME_FILTER_SQL = _E + """
+SELECT window_start, window_end, product_id, product_name, view_count FROM e
+WHERE product_name IN ('Lumen Desk Lamp', 'Onyx Face Serum')
+"""
+PRODUCT_NAME_LIST_SQL = _E + """
+SELECT product_name, row_number() OVER (ORDER BY product_name)::BIGINT AS position
+FROM (SELECT DISTINCT product_name FROM e)
+"""
+DETAIL_ORDER_SQL = _E + """
+SELECT row_number() OVER (ORDER BY window_start, view_count DESC, product_id)::BIGINT AS position,
+       window_start, window_label, product_id, product_name, view_count FROM e
+"""
+DETAIL_REPORT_SQL = _E + """
+SELECT window_label, product_id, product_name, view_count,
+       row_number() OVER (ORDER BY window_start, view_count DESC, product_id)::BIGINT AS rank FROM e
+"""
+HOUR_OF_DAY_PROFILE_SQL = _E + """
+SELECT window_label, sum(view_count)::BIGINT AS view_count,
+       count(DISTINCT window_start)::BIGINT AS num_windows,
+       count(DISTINCT product_id)::BIGINT AS num_products
+FROM e GROUP BY 1
+"""
+STORED_ROWS_SQL = "SELECT * FROM view_snapshot"

@@ -127,3 +127,32 @@ def stream_landing_files(spark: SparkSession, tables_dir: str,
     return table.read()
 
 
+
+
+# --- reference SQL (DuckDB), over the tables registered as views ------------------
+
+def _record_sql(tail: str) -> str:
+    from shopwindow.plans.broker import DECODED_RECORDS_SQL
+
+    return "WITH " + DECODED_RECORDS_SQL + tail
+
+
+# Append mode emits the windows that end at or before the final watermark.
+CLOSED_WINDOWS_SQL = _record_sql("""
+SELECT window_start, window_end, product_id, view_count FROM hourly
+WHERE window_end <= (SELECT max(ts) FROM counted_views) - INTERVAL 10 MINUTE
+""")
+
+ENRICHED_COUNTS_SQL = _record_sql("""
+SELECT h.window_start, h.window_end, h.product_id,
+       coalesce(c.product_name, h.product_id) AS product_name, h.view_count
+FROM hourly h LEFT JOIN product_catalog c ON c.product_id = h.product_id
+WHERE h.product_id IS NOT NULL
+""")
+
+CONSOLE_RANKING_SQL = _record_sql("""
+SELECT * FROM (
+  SELECT window_start, window_end, product_id, view_count,
+         row_number() OVER (ORDER BY view_count DESC, window_start, product_id NULLS LAST)::BIGINT AS rank
+  FROM hourly) WHERE rank <= 20
+""")

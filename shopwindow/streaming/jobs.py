@@ -25,8 +25,10 @@ from shopwindow.operators.ranking import rank_top_rows
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sinks.versioned import VersionedTable
 
-# Console ranking order: count descending, then earlier window, then id as text (null last).
-RANKING_ORDER = [F.desc("view_count"), F.asc("window_start"), F.asc_nulls_last("product_id")]
+
+def ranking_order() -> list:
+    """Count descending, then earlier window, then id as text with a null id last."""
+    return [F.desc("view_count"), F.asc("window_start"), F.asc_nulls_last("product_id")]
 
 RANKED_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -105,7 +107,7 @@ def start_console_ranking(counts: DataFrame, checkpoint: str, num_rows: int = 20
     """
 
     def show_batch(batch: DataFrame, batch_id: int) -> None:
-        top = rank_top_rows(batch, RANKING_ORDER, num_rows).persist()
+        top = rank_top_rows(batch, ranking_order(), num_rows).persist()
         try:
             print(f"-------------------------------------------\nBatch: {batch_id}\n"
                   "-------------------------------------------")
