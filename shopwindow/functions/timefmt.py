@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from shopwindow.functions.util import as_col
 
 # Text shapes accepted for event times and stored window bounds.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 WRAPPED_TIME_SHAPE = r"^\d{1,2}/\d{1,2}/\d{2}\t\d{2}:\d{2}:\d{2}\tUTC$"
 WRAPPED_TIME_PATTERN = "d/M/yy\tHH:mm:ss\tz"
-WINDOW_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 _SECONDS_PER_DAY = 86400
 
@@ -29,8 +27,10 @@ def parse_event_time(text) -> Column:
     null rather than an error, in ANSI mode too.
     """
     text = as_col(text)
-    return F.when(text.rlike(EVENT_TIME_SHAPE),
-                  F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
+    # A length and suffix test is far cheaper per row than a regex; the strict
+    # pattern then rejects every other shape inside those 23 characters.
+    shaped = (F.length(text) == 23) & text.endswith(" UTC")
+    return F.when(shaped, F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
 
 
 def parse_wrapped_time(text) -> Column:
@@ -48,7 +48,7 @@ def parse_any_event_time(text) -> Column:
 def parse_window_text(text) -> Column:
     """Stored window-bound text 'yyyy-MM-dd HH:mm:ss', read as a UTC instant."""
     text = as_col(text)
-    return F.when(text.rlike(WINDOW_TEXT_SHAPE),
+    return F.when(F.length(text) == 19,
                   F.try_to_timestamp(F.concat(text, F.lit(" UTC")),
                                      F.lit(EVENT_TIME_PATTERN)))
 

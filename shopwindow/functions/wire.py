@@ -32,12 +32,27 @@ def decode_event(text) -> Column:
     A JSON string gives its content with escapes decoded; a number gives its
     digits; JSON null or an absent key gives null; other keys are ignored; keys
     match case-sensitively. A payload that is not a complete JSON object (null,
-    empty, truncated, an array or a bare value) gives null in every field, even
-    where the parser could have recovered a prefix of it.
+    empty, truncated, an array or a bare value) gives a null struct, even where
+    the parser could have recovered a prefix of it.
+
+    The payload is parsed once: select this struct as a column, then read its
+    fields (``decode_messages`` does so).
     """
     parsed = F.from_json(as_col(text), _DECODE_SCHEMA, _DECODE_OPTIONS)
-    broken = parsed.isNull() | parsed[_CORRUPT].isNotNull()
-    return F.struct(*[F.when(~broken, parsed[name]).alias(name) for name in DECODED_FIELDS])
+    return F.when(parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT))
+
+
+def decode_fields(text) -> Column:
+    """The four event fields of a JSON payload as a multi-column generator.
+
+    Use as ``df.select(decode_fields(c).alias(*DECODED_FIELDS))``. Same rules
+    as ``decode_event``: strings give their content with escapes decoded,
+    numbers their digits, null or absent keys null; a payload that is not one
+    complete JSON object gives null in all four fields. The payload is parsed
+    once per row, and a later filter on a field cannot be pushed beneath the
+    parse.
+    """
+    return F.json_tuple(as_col(text), *DECODED_FIELDS)
 
 
 def encode_event(*columns) -> Column:

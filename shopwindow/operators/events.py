@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.functions import decode_event, encode_event, parse_event_time, payload_text
+from shopwindow.functions import decode_fields, encode_event, parse_event_time, payload_text
 from shopwindow.schemas import DECODED_FIELDS, WIRE_COLUMNS
 
 VIEW = "view"
@@ -56,10 +56,11 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Decode each record's JSON payload into the four text fields.
 
     ``keep`` names record columns (such as ``partition`` and ``offset``) to
-    carry along.
+    carry along. Each payload is parsed exactly once per record: the decoder is
+    a generator, so filters on the decoded fields stay above it instead of
+    re-parsing the payload.
     """
-    decoded = decode_event(payload_text("value")).alias("m")
-    return records.select(*keep, decoded).select(*keep, *[F.col(f"m.{c}").alias(c) for c in DECODED_FIELDS])
+    return records.select(*keep, decode_fields(payload_text("value")).alias(*DECODED_FIELDS))
 
 
 def counted_message_views(records: DataFrame, kind: str = VIEW) -> DataFrame:
