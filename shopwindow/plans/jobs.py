@@ -66,7 +66,6 @@ def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
     """
     events = read_event_log(spark, table_path(tables_dir, "shop_events"))
     store = SnapshotStore(spark, store_root or scratch_path(spark, "snapshot_backfill"))
-    store.init()
     store.replace(count_views(counted_log_views(events)))
     return store.read()
 

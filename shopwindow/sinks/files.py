@@ -34,8 +34,10 @@ def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
     ordered = report.orderBy(order_by).select(*display)
     if single_file:
         ordered = ordered.coalesce(1)
+    # The CSV writer trims cell whitespace by default; names are kept byte for byte.
     (ordered.write.option("header", True).option("encoding", "UTF-8")
-     .option("emptyValue", "").mode("errorifexists").csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .mode("errorifexists").csv(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
