@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from shopwindow.session import scratch_path
 from shopwindow.sinks.files import write_csv_report
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sources.streams import KAFKA_FORMAT
-from shopwindow.sources.tables import read_catalog, read_event_log, table_path
+from shopwindow.sources.tables import read_event_log, read_optional_catalog, table_path
 
 TOPIC = "storefront-activity"  # default topic the streaming job subscribes to
 
@@ -50,7 +51,11 @@ def ingest_views_to_wire(spark: SparkSession, tables_dir: str, topic: str = TOPI
     A missing input stops the job with an error. Returns the published
     messages with the fields they carry.
     """
-    events = read_event_log(spark, table_path(tables_dir, "shop_events"))
+    path = table_path(tables_dir, "shop_events")
+    try:
+        events = read_event_log(spark, path)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"event log not found at {path}; nothing was sent") from err
     messages = to_wire_messages(keep_event_type(events))
     folder = None if bootstrap_servers else scratch_path(spark, "published_records")
     publish_messages(messages, topic, bootstrap_servers, folder)
@@ -108,7 +113,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
 
     root = out_root or scratch_path(spark, "dashboard")
     snapshot = typed_snapshot(read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot")))
-    catalog = read_catalog(spark, table_path(tables_dir, "product_catalog"))
+    catalog = read_optional_catalog(spark, table_path(tables_dir, "product_catalog"))
     outputs = dashboard_outputs(snapshot, catalog, n)
     manifest = []
     for name, df in outputs.items():

@@ -16,6 +16,12 @@ REPORT_HEADERS = {
 }
 
 
+def display_report(report: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """The report columns under their display headers, in header order."""
+    headers = headers or REPORT_HEADERS
+    return report.select(*[F.col(c).alias(h) for c, h in headers.items()])
+
+
 def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
                      headers: dict[str, str] | None = None, single_file: bool = True) -> None:
     """Write the report as headed UTF-8 CSV that starts with a byte-order mark.

@@ -48,10 +48,10 @@ def to_stored_rows(counts: DataFrame, stamp: Column) -> DataFrame:
 class SnapshotStore:
     """A snapshot table that is replaced atomically and can be read at any time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, self.root, schemas.STORED_SNAPSHOT)
+        self.table = VersionedTable(spark, self.root, schemas.STORED_SNAPSHOT, keep_versions)
         self.last_metrics: dict[str, int] = {}
 
     def init(self) -> bool:
@@ -81,11 +81,10 @@ class SnapshotStore:
         their number and views are recorded in ``last_metrics`` together with
         the number of rows written. An empty ``counts`` empties the table.
         """
-        if writer is not None and batch_id is not None:
-            done = self.table.committed_batch(writer, batch_id)
-            if done is not None:
-                self.last_metrics = {"rows_written": int(done.row_count or 0), "replayed": 1}
-                return done
+        done = self.table.replayed(writer, batch_id)
+        if done is not None:
+            self.last_metrics = {"rows_written": int(done.row_count or 0), "replayed": 1}
+            return done
         watch = Observation(f"snapshot_write_{uuid.uuid4().hex[:8]}")
         null_id = F.col("product_id").isNull()
         observed = counts.observe(

@@ -53,11 +53,19 @@ class Commit:
 class VersionedTable:
     """Atomic whole-table replacement on any Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 keep_versions: int | None = None):
+        """``keep_versions`` bounds the storage a long-running writer uses: once
+        more than that many versions written by this object exist, its oldest
+        ones are deleted. Versions written by other runs are never touched.
+        None keeps everything."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.commit_path = f"{self.root}/_commits"
+        self.keep_versions = keep_versions
+        self._written: list[str] = []
+        self._last: Commit | None = None  # the last commit this object made
 
     # -- commit log -------------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -92,6 +100,16 @@ class VersionedTable:
         r = rows[0]
         return Commit(r["version"], r["path"], r["writer"], r["batch_id"], r["row_count"])
 
+    def replayed(self, writer: str | None, batch_id: int | None) -> Commit | None:
+        """The existing commit when (writer, batch_id) was already written, else None."""
+        if writer is None or batch_id is None:
+            return None
+        mine = self._last
+        if (mine is not None and mine.writer == writer and mine.batch_id is not None
+                and batch_id > mine.batch_id):
+            return None
+        return self.committed_batch(writer, batch_id)
+
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
@@ -101,13 +119,14 @@ class VersionedTable:
         """Write ``df`` as the table's whole new content and commit it.
 
         A (writer, batch_id) pair that is already committed is not written
-        again; its existing commit is returned.
+        again; its existing commit is returned. A table has one writer at a
+        time; after its first commit the writer knows the latest version and
+        its own last batch, so steady-state batches do not scan the log.
         """
-        if writer is not None and batch_id is not None:
-            done = self.committed_batch(writer, batch_id)
-            if done is not None:
-                return done
-        latest = self.latest_commit()
+        done = self.replayed(writer, batch_id)
+        if done is not None:
+            return done
+        latest = self._last or self.latest_commit()
         version = (latest.version + 1) if latest else 0
         path = f"{self.root}/v-{version:08d}-{uuid.uuid4().hex[:12]}"
         counter = Observation(f"rows_v{version}_{uuid.uuid4().hex[:6]}")
@@ -119,7 +138,24 @@ class VersionedTable:
             "version long, path string, writer string, batch_id long, row_count long")
         (commit.withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.commit_path))
-        return Commit(version, path, writer, batch_id, row_count)
+        self._written.append(path)
+        self._drop_superseded()
+        self._last = Commit(version, path, writer, batch_id, row_count)
+        return self._last
+
+    def _drop_superseded(self) -> None:
+        """Delete this writer's own versions beyond ``keep_versions`` (oldest first)."""
+        if not self.keep_versions:
+            return
+        while len(self._written) > self.keep_versions:
+            old = self._written.pop(0)
+            try:
+                jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+                fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+                fs.delete(jvm_path, True)
+            except Exception:
+                # Without a JVM gateway (Spark Connect) superseded versions stay.
+                return
 
     # -- reading ----------------------------------------------------------------
     def read(self) -> DataFrame | None:

@@ -13,6 +13,7 @@ from shopwindow.sources.tables import (
     read_catalog_changes,
     read_event_csv,
     read_event_log,
+    read_optional_catalog,
     read_stored_snapshot,
     table_path,
 )
@@ -20,5 +21,5 @@ from shopwindow.sources.tables import (
 __all__ = [
     "broker_record_stream", "empty_stored_snapshot", "event_file_stream", "kafka_batch",
     "kafka_stream", "read_broker_records", "read_catalog", "read_catalog_changes",
-    "read_event_csv", "read_event_log", "read_stored_snapshot", "table_path",
+    "read_event_csv", "read_event_log", "read_optional_catalog", "read_stored_snapshot", "table_path",
 ]

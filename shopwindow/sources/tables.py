@@ -62,6 +62,16 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG).parquet(path)
 
 
+def read_optional_catalog(spark: SparkSession, path: str) -> DataFrame | None:
+    """The catalog if one exists at ``path``, else None (names then fall back to ids)."""
+    try:
+        return spark.read.schema(schemas.CATALOG).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def read_catalog_changes(spark: SparkSession, path: str) -> DataFrame:
     """Pending catalog name changes."""
     return spark.read.schema(schemas.CATALOG_CHANGES).parquet(path)

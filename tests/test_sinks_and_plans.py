@@ -162,3 +162,12 @@ def test_no_query_runs_python_per_row(spark, sf_small):
 def test_missing_event_log_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         event_log.event_scan(spark, f"{scratch}/none").collect()
+
+
+def test_superseded_versions_of_this_writer_are_dropped(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/snap", keep_versions=2)
+    for n in range(4):
+        store.replace(_counts(spark, [(10, "a", n)]))
+    versions = sorted(p.name for p in Path(f"{scratch}/snap").glob("v-*"))
+    assert len(versions) == 2
+    assert [r.view_count for r in store.read().collect()] == [3]
