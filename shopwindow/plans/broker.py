@@ -122,7 +122,7 @@ def snapshot_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*cols, "source")
 
 
-# --- reference SQL (DuckDB), over the tables registered as views ------------------
+# --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 # Payloads decoded as the counter reads them: only complete JSON objects count.
 DECODED_RECORDS_SQL = r"""

@@ -38,7 +38,7 @@ def enriched_views_after_upsert(spark: SparkSession, tables_dir: str) -> DataFra
                         "view_count", "window_label")
 
 
-# --- reference SQL (DuckDB), over the tables registered as views ------------------
+# --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 UPDATED_CATALOG_SQL = """
 WITH ranked AS (

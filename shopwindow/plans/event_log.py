@@ -123,7 +123,7 @@ def top_products_per_window(spark: SparkSession, tables_dir: str, n: int = TOP_N
     return reports.top_products_per_window(counts, n, catalog(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB), over the tables registered as views ------------------
+# --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 # Counted views of the raw log: exact 'view', strict 'yyyy-MM-dd HH:mm:ss UTC' times.
 COUNTED_LOG_VIEWS_SQL = r"""

@@ -237,7 +237,7 @@ def detail_report_export(spark: SparkSession, tables_dir: str,
     return report
 
 
-# --- reference SQL (DuckDB), over the tables registered as views ------------------
+# --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 # The typed snapshot and the enriched snapshot E.
 ENRICHED_SNAPSHOT_SQL = r"""

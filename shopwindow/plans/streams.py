@@ -131,7 +131,7 @@ def stream_landing_files(spark: SparkSession, tables_dir: str,
 
 
 
-# --- reference SQL (DuckDB), over the tables registered as views ------------------
+# --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 def _record_sql(tail: str) -> str:
     from shopwindow.plans.broker import DECODED_RECORDS_SQL

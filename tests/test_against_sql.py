@@ -1,4 +1,4 @@
-"""Every batch query equals its DuckDB reference SQL on the test tables.
+"""Every batch query equals its DuckDB statement on the test tables.
 
 Runs at sf0.01 and on the odd tables (nulls, repeated rows and keys).
 """
@@ -91,15 +91,15 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sf001(spark, sf_mid, name, query, sql):
+def test_matches_sql_sf001(spark, sf_mid, name, query, sql):
     assert_same(query(spark, sf_mid), sf_mid, sql)
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_odd(spark, odd_dir, name, query, sql):
+def test_matches_sql_odd(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("name,query,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
-def test_stream_matches_reference(spark, sf_mid, name, query, sql):
+def test_stream_matches_sql(spark, sf_mid, name, query, sql):
     assert_same(query(spark, sf_mid), sf_mid, sql)
