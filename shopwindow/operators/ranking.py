@@ -37,9 +37,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
     work folder; the returned DataFrame reads them back.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "ranked")
-    (df.repartitionByRange(n, *order)
+    # Without an explicit count, adaptive execution sizes the ranges from the data
+    # (merging neighbouring ranges keeps the order).
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    (ranged
        .sortWithinPartitions(*order)
        .withColumn(_ROW_ID, F.monotonically_increasing_id())
        .write.parquet(path))

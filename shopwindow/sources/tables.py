@@ -33,7 +33,8 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     raise ValueError(f"unknown event log format {fmt!r}")
 
 
-def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False,
+                   multiline: bool = False) -> DataFrame:
     """A headed CSV export of the clickstream.
 
     ``wrapped=True`` reads the damaged export form in which every line is one
@@ -41,9 +42,13 @@ def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False) -> Dat
     single column, then split with ``from_csv`` against the declared schema.
     Its times keep their wrapped text form; parse them with
     ``parse_any_event_time``.
+
+    ``multiline=True`` accepts quoted cells that span lines, at a price: Spark
+    can then no longer split a file, so each file is read by one task. Leave it
+    off for large exports.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("multiLine", True).option("escape", '"'))
+              .option("multiLine", multiline).option("escape", '"'))
     if not wrapped:
         return reader.schema(schemas.EVENT_LOG).csv(path)
     lines = reader.schema("line STRING").csv(path)

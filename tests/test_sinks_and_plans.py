@@ -120,11 +120,12 @@ def test_global_row_number_matches_a_full_sort(spark):
     rows = [(rng.choice([None, "a", "b", "c", "é"]) , rng.randint(0, 5), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, v long, id long")
     order = [F.desc("v"), F.asc_nulls_last("k"), F.asc("id")]
-    ranked = global_row_number(df, order, "pos", partitions=7)
-    got = [r.id for r in ranked.orderBy("pos").collect()]
     want = [r[2] for r in sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or "", r[2]))]
-    assert got == want
-    assert [r.pos for r in ranked.orderBy("pos").collect()] == list(range(1, 3001))
+    for partitions in (7, None):
+        ranked = global_row_number(df.repartition(5), order, "pos", partitions=partitions)
+        got = [r.id for r in ranked.orderBy("pos").collect()]
+        assert got == want
+        assert [r.pos for r in ranked.orderBy("pos").collect()] == list(range(1, 3001))
 
 
 def _plan(df) -> str:
