@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.functions import payload_text
+from shopwindow.functions import parse_event_time, payload_text
 from shopwindow.operators import reports
-from shopwindow.operators.events import counted_message_views, decode_messages
+from shopwindow.operators.events import counted_message_views, decode_messages, keep_event_type
 from shopwindow.operators.enrich import typed_snapshot
 from shopwindow.operators.ranking import global_row_number
 from shopwindow.operators.upsert import upsert_by_key
@@ -106,6 +106,51 @@ def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpis(stored_hourly_views(spark, tables_dir), catalog(spark, tables_dir))
 
 
+LATE_AFTER_SECONDS = 600  # the streaming watermark delay: 10 minutes
+
+
+def late_view_records(spark: SparkSession, tables_dir: str,
+                      late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per event-time hour: counted views, and those that reached the broker late.
+
+    A view is late when its broker record time trails its event time by more
+    than ``late_after_seconds`` (the watermark delay). Complete mode still
+    counts such records; update and append modes may drop them. ``max_delay_s``
+    is the largest trail in whole seconds.
+    """
+    decoded = decode_messages(records(spark, tables_dir), keep=("timestamp",))
+    views = (keep_event_type(decoded)
+             .select("timestamp", parse_event_time("event_time").alias("event_ts"))
+             .where(F.col("event_ts").isNotNull()))
+    delay = F.unix_micros("timestamp") - F.unix_micros("event_ts")
+    return (views.groupBy(F.window("event_ts", HOUR).alias("w"))
+            .agg(F.count(F.lit(1)).cast("long").alias("view_count"),
+                 F.count_if(delay > late_after_seconds * 1_000_000).cast("long").alias("late_count"),
+                 F.floor(F.max(delay) / 1_000_000).cast("long").alias("max_delay_s"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "view_count", "late_count", "max_delay_s"))
+
+
+def resent_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time hour: counted views, and how many repeat an earlier identical payload.
+
+    Re-sent copies count again in every view count; this shows how much they
+    add. Identical payloads decode to the same window, so grouping by payload
+    and window is exact.
+    """
+    decoded = decode_messages(records(spark, tables_dir), keep=("value",))
+    views = (keep_event_type(decoded)
+             .select("value", parse_event_time("event_time").alias("event_ts"))
+             .where(F.col("event_ts").isNotNull()))
+    per_payload = (views.groupBy(F.window("event_ts", HOUR).alias("w"), "value")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    return (per_payload.groupBy("w")
+            .agg(F.sum("n").cast("long").alias("view_count"),
+                 F.sum(F.col("n") - 1).cast("long").alias("resent_copies"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "view_count", "resent_copies"))
+
+
 def snapshot_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge new hourly counts into the stored snapshot by (window_start, product_id).
 
@@ -207,3 +252,44 @@ UNION ALL
 SELECT o.window_start, o.window_end, o.product_id, o.view_count, 'stored' AS source
 FROM old o ANTI JOIN fresh f ON o.window_start = f.window_start AND o.product_id = f.product_id
 """
+
+LATE_VIEW_RECORDS_SQL = r"""
+WITH payloads AS (
+  SELECT "timestamp" AS rec_ts,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM event_messages),
+views AS (
+  SELECT rec_ts, try_strptime(json_extract_string(j, '$.event_time'), '%Y-%m-%d %H:%M:%S UTC') AS ts
+  FROM payloads
+  WHERE json_extract_string(j, '$.event_type') = 'view'
+    AND regexp_full_match(json_extract_string(j, '$.event_time'),
+                          '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')),
+lags AS (
+  SELECT ts, epoch_us(rec_ts) - epoch_us(ts::TIMESTAMPTZ) AS delay FROM views WHERE ts IS NOT NULL)
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS view_count,
+       count(*) FILTER (WHERE delay > 600000000)::BIGINT AS late_count,
+       floor(max(delay) / 1000000)::BIGINT AS max_delay_s
+FROM lags GROUP BY 1, 2
+"""
+
+RESENT_COPIES_SQL = r"""
+WITH payloads AS (
+  SELECT value,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM event_messages),
+views AS (
+  SELECT value, try_strptime(json_extract_string(j, '$.event_time'), '%Y-%m-%d %H:%M:%S UTC') AS ts
+  FROM payloads
+  WHERE json_extract_string(j, '$.event_type') = 'view'
+    AND regexp_full_match(json_extract_string(j, '$.event_time'),
+                          '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')),
+per_payload AS (
+  SELECT date_trunc('hour', ts) AS window_start, value, count(*) AS n
+  FROM views WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, sum(n)::BIGINT AS view_count,
+       sum(n - 1)::BIGINT AS resent_copies
+FROM per_payload GROUP BY 1
+"""

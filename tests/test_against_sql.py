@@ -33,6 +33,8 @@ CASES = [
     ("record_top_products", broker.top_products, broker.TOP_PRODUCTS_SQL),
     ("record_kpis", broker.kpis, broker.KPIS_SQL),
     ("snapshot_keyed_upsert", broker.snapshot_keyed_upsert, broker.SNAPSHOT_KEYED_UPSERT_SQL),
+    ("late_view_records", broker.late_view_records, broker.LATE_VIEW_RECORDS_SQL),
+    ("resent_copies", broker.resent_copies, broker.RESENT_COPIES_SQL),
     ("snapshot_scan", snapshot_reports.snapshot_scan, snapshot_reports.SNAPSHOT_SCAN_SQL),
     ("lenient_counts", snapshot_reports.lenient_counts, snapshot_reports.LENIENT_COUNTS_SQL),
     ("window_text_round_trip", snapshot_reports.window_text_round_trip,
