@@ -266,7 +266,7 @@ views AS (
     AND regexp_full_match(json_extract_string(j, '$.event_time'),
                           '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')),
 lags AS (
-  SELECT ts, epoch_us(rec_ts) - epoch_us(ts::TIMESTAMPTZ) AS delay FROM views WHERE ts IS NOT NULL)
+  SELECT ts, epoch_us(rec_ts) - epoch_us(ts) AS delay FROM views WHERE ts IS NOT NULL)
 SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
        count(*)::BIGINT AS view_count,
        count(*) FILTER (WHERE delay > 600000000)::BIGINT AS late_count,
