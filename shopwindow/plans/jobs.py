@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.operators import reports
-from shopwindow.operators.enrich import enrich
+from shopwindow.operators.enrich import enrich, typed_snapshot
 from shopwindow.operators.events import counted_log_views, keep_event_type, to_wire_messages
 from shopwindow.operators.windows import count_views
 from shopwindow.session import scratch_path
 from shopwindow.sinks.files import write_csv_report
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sources.streams import KAFKA_FORMAT
-from shopwindow.sources.tables import read_event_log, read_optional_catalog, table_path
+from shopwindow.sources.tables import (
+    read_event_log,
+    read_optional_catalog,
+    read_stored_snapshot,
+    table_path,
+)
 
 TOPIC = "storefront-activity"  # default topic the streaming job subscribes to
 
@@ -75,18 +80,13 @@ def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
     return store.read()
 
 
-DASHBOARD_OUTPUTS = ("kpis", "top_products", "view_share", "trend_series", "heat_matrix",
-                     "detail_report", "freshness", "window_list", "product_names")
-
-
-def dashboard_outputs(snapshot: DataFrame, catalog: DataFrame | None, n: int = 8,
+def dashboard_outputs(enriched: DataFrame, n: int = 8,
                       label: str | None = None) -> dict[str, DataFrame]:
-    """Every dashboard output over one snapshot, as lazy DataFrames.
+    """Every dashboard output over one enriched snapshot, as lazy DataFrames.
 
     ``label`` scopes the KPIs, ranking, share and detail table to one clock
-    hour; trend, heat matrix and freshness always cover all windows.
+    hour; trend, heat matrix, lists and freshness always cover all windows.
     """
-    enriched = enrich(snapshot, catalog)
     scoped = reports.scope_to_label(enriched, label) if label else enriched
     return {
         "kpis": reports.kpi_display(reports.kpis(scoped)),
@@ -95,33 +95,33 @@ def dashboard_outputs(snapshot: DataFrame, catalog: DataFrame | None, n: int = 8
         "trend_series": reports.trend_series(enriched, n),
         "heat_matrix": reports.heat_matrix(enriched),
         "detail_report": reports.report_rows(scoped),
-        "freshness": reports.freshness(snapshot),
+        "freshness": reports.freshness(enriched),
         "window_list": reports.window_list(enriched),
         "product_names": reports.product_name_list(enriched),
     }
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                      n: int = 8) -> DataFrame:
-    """Produce every dashboard output from the snapshot and catalog, and save them.
+                      n: int = 8, label: str | None = None) -> DataFrame:
+    """Produce every dashboard output from the snapshot and optional catalog, and save them.
 
-    Each output is written under ``out_root`` (the detail report also as CSV).
-    Returns one row per output with its row count and location.
+    The enriched snapshot is joined once and written under ``out_root``; every
+    output is then derived from that table and written next to it (the detail
+    report also as CSV). Returns one row per output with its row count and
+    location.
     """
-    from shopwindow.operators.enrich import typed_snapshot
-    from shopwindow.sources.tables import read_stored_snapshot
-
     root = out_root or scratch_path(spark, "dashboard")
     snapshot = typed_snapshot(read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot")))
     catalog = read_optional_catalog(spark, table_path(tables_dir, "product_catalog"))
-    outputs = dashboard_outputs(snapshot, catalog, n)
+    enrich(snapshot, catalog).write.parquet(f"{root}/enriched")
+    enriched = spark.read.parquet(f"{root}/enriched")
     manifest = []
-    for name, df in outputs.items():
+    for name, df in dashboard_outputs(enriched, n, label).items():
         path = f"{root}/{name}"
         df.write.parquet(path)
-        rows = spark.read.parquet(path).count()
-        manifest.append((name, rows, path))
-    write_csv_report(spark.read.parquet(f"{root}/detail_report"), f"{root}/detail_report_csv")
-    manifest.append(("detail_report_csv", manifest[DASHBOARD_OUTPUTS.index("detail_report")][1],
-                     f"{root}/detail_report_csv"))
+        manifest.append((name, spark.read.parquet(path).count(), path))
+    detail = spark.read.parquet(f"{root}/detail_report")
+    write_csv_report(detail, f"{root}/detail_report_csv")
+    rows = dict((m[0], m[1]) for m in manifest)["detail_report"]
+    manifest.append(("detail_report_csv", rows, f"{root}/detail_report_csv"))
     return spark.createDataFrame(manifest, "output string, row_count long, path string")

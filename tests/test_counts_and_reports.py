@@ -151,3 +151,15 @@ def test_trend_and_name_filter(spark):
     assert [r.window_start for r in trend] == sorted(r.window_start for r in trend)
     assert reports.keep_names(e, []).count() == 0
     assert {r.product_id for r in reports.keep_names(e, ["Lamp"]).collect()} == {"a"}
+
+
+def test_dashboard_refresh_writes_every_output(spark, sf_small, scratch):
+    from shopwindow.plans import jobs, snapshot_reports
+
+    manifest = {r.output: r.row_count for r in jobs.dashboard_refresh(spark, sf_small, f"{scratch}/dash").collect()}
+    assert set(manifest) == {"kpis", "top_products", "view_share", "trend_series", "heat_matrix",
+                             "detail_report", "freshness", "window_list", "product_names",
+                             "detail_report_csv"}
+    assert manifest["kpis"] == 1 and manifest["freshness"] == 1
+    assert manifest["detail_report"] == snapshot_reports.snapshot(spark, sf_small).count()
+    assert manifest["top_products"] == 8
