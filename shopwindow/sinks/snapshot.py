@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shopwindow import schemas
 from shopwindow.functions import utc_iso_stamp, utc_text
 from shopwindow.operators.enrich import typed_snapshot
-from shopwindow.sinks.versioned import Commit, VersionedTable, is_missing_path
-from shopwindow.sources.tables import empty_stored_snapshot, read_stored_snapshot
+from shopwindow.sinks.versioned import Commit, VersionedTable
+from shopwindow.sources.tables import empty_stored_snapshot, is_missing_path, read_stored_snapshot
 
 
 def batch_stamp(at=None) -> Column:

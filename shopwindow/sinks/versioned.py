@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwindow.sources.tables import is_missing_path
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -32,15 +34,6 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def is_missing_path(err: AnalysisException) -> bool:
-    condition = ""
-    try:
-        condition = err.getCondition() or ""
-    except Exception:
-        condition = ""
-    return "PATH_NOT_FOUND" in condition or "PATH_NOT_FOUND" in str(err)
-
-
 @dataclass
 class Commit:
     version: int

@@ -15,6 +15,15 @@ from pyspark.sql import types as T
 from shopwindow import schemas
 
 
+def is_missing_path(err: AnalysisException) -> bool:
+    """Whether a read failed only because its location does not exist."""
+    try:
+        condition = err.getCondition() or ""
+    except Exception:
+        condition = ""
+    return "PATH_NOT_FOUND" in condition or "PATH_NOT_FOUND" in str(err)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -72,7 +81,7 @@ def read_optional_catalog(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schemas.CATALOG).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if is_missing_path(err):
             return None
         raise
 
@@ -99,6 +108,6 @@ def read_stored_snapshot(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(_nullable(schemas.STORED_SNAPSHOT)).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getCondition", lambda: "")() or err):
+        if is_missing_path(err):
             return empty_stored_snapshot(spark)
         raise
