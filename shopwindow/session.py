@@ -50,6 +50,33 @@ def build_session(app_name: str = "shopwindow", master: str | None = None,
     return spark
 
 
+MB = 1024 * 1024
+
+
+def partitions_for(shuffle_bytes: int, partition_bytes: int = 128 * MB) -> int:
+    """Shuffle partitions that keep each one near ``partition_bytes`` of shuffle data."""
+    return max(1, -(-int(shuffle_bytes) // partition_bytes))
+
+
+def cluster_conf(largest_shuffle_bytes: int, partition_bytes: int = 128 * MB,
+                 scan_split_bytes: int = 256 * MB) -> dict[str, str]:
+    """Settings for a large cluster, sized from the largest expected shuffle.
+
+    ``spark.sql.shuffle.partitions`` becomes an upper bound that adaptive
+    execution coalesces down to ``partition_bytes`` per task; scans split files
+    at ``scan_split_bytes``; streaming state lives in RocksDB with changelog
+    checkpointing, so state larger than executor memory spills to local disk
+    and checkpoints stay incremental.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(partitions_for(largest_shuffle_bytes, partition_bytes)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(scan_split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     try:
         current = spark.sparkContext.getCheckpointDir()

@@ -141,3 +141,18 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf_small, scratch):
     assert got == want
     stamps = {r.updated_at for r in store.read().collect()}
     assert len(stamps) == 1
+
+
+def test_ingest_then_stream_equals_backfill(spark, sf_small, scratch):
+    from shopwindow.operators.events import keep_event_type, to_wire_messages
+    from shopwindow.plans import event_log, jobs
+
+    folder = f"{scratch}/topic"
+    messages = to_wire_messages(keep_event_type(event_log.events(spark, sf_small)))
+    sent = jobs.publish_messages(messages, folder=folder)
+    assert sent["views_sent"] == event_log.sent_counts(spark, sf_small).first().views_sent
+    store = run_snapshot_job(spark, folder, f"{scratch}/snapshot", f"{scratch}/cp", file_glob=None)
+    streamed = Counter((r.window_start, r.product_id, r.view_count) for r in store.read().collect())
+    backfill = jobs.backfill_snapshot_from_files(spark, sf_small, f"{scratch}/backfill")
+    batch = Counter((r.window_start, r.product_id, r.view_count) for r in backfill.collect())
+    assert streamed == batch
