@@ -105,3 +105,8 @@ def test_matches_sql_odd(spark, odd_dir, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
 def test_stream_matches_sql(spark, sf_mid, name, query, sql):
     assert_same(query(spark, sf_mid), sf_mid, sql)
+
+
+@pytest.mark.parametrize("name,query,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_matches_sql_odd(spark, odd_dir, name, query, sql):
+    assert_same(query(spark, odd_dir), odd_dir, sql)
