@@ -90,14 +90,17 @@ def name_totals(enriched: DataFrame) -> DataFrame:
 
 
 def total_views(df: DataFrame) -> DataFrame:
+    """Sum of all counts; 0 (not null) when there are no rows."""
     return df.agg(F.coalesce(F.sum("view_count"), F.lit(0)).cast("long").alias("total_views"))
 
 
 def distinct_products(df: DataFrame) -> DataFrame:
+    """Exact number of distinct product ids, including products whose counts read as 0."""
     return df.agg(F.count_distinct("product_id").cast("long").alias("num_products"))
 
 
 def distinct_windows(df: DataFrame) -> DataFrame:
+    """Exact number of distinct window starts (the same hour on two days counts twice)."""
     return df.agg(F.count_distinct("window_start").cast("long").alias("num_windows"))
 
 

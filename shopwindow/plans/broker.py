@@ -33,10 +33,12 @@ TOP_N = 8  # the dashboard's default ranking length
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker records table ``event_messages``."""
     return read_broker_records(spark, table_path(tables_dir, "event_messages"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalog table ``product_catalog``."""
     return read_catalog(spark, table_path(tables_dir, "product_catalog"))
 
 

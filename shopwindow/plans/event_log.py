@@ -30,10 +30,12 @@ TOP_N = 8  # the dashboard's default ranking length
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw event log table ``shop_events``."""
     return read_event_log(spark, table_path(tables_dir, "shop_events"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalog table ``product_catalog``."""
     return read_catalog(spark, table_path(tables_dir, "product_catalog"))
 
 

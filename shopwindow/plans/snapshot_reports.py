@@ -28,10 +28,12 @@ TREND_NAMES = ["Lumen Desk Lamp", "Onyx Face Serum"]  # default product choice f
 
 
 def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshot ``view_snapshot`` as text (empty when missing)."""
     return read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalog table ``product_catalog``."""
     return read_catalog(spark, table_path(tables_dir, "product_catalog"))
 
 
@@ -64,6 +66,7 @@ def _window_rows(spark: SparkSession, tables_dir: str, start: str) -> DataFrame:
 # --- typed reads ---------------------------------------------------------------
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row, typed: UTC window instants and lenient counts."""
     return snapshot(spark, tables_dir)
 
 
@@ -89,6 +92,7 @@ def window_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct windows in time order with clock labels and positions: the window-scope choices."""
     return reports.window_list(snapshot(spark, tables_dir))
 
 
@@ -98,6 +102,7 @@ def id_as_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot row with its display name and clock label; the join never adds or drops rows."""
     return enriched(spark, tables_dir)
 
 
@@ -107,32 +112,39 @@ def product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and views the catalog names, versus those shown by id."""
     return coverage_of(snapshot(spark, tables_dir), catalog(spark, tables_dir))
 
 
 # --- totals and headline figures -------------------------------------------------
 
 def product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total views per product over all stored windows, with display names."""
     return reports.product_totals(snapshot(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def name_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total views per display name (byte-exact), with the number of ids sharing it."""
     return reports.name_totals(enriched(spark, tables_dir))
 
 
 def total_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total views in the stored snapshot, read leniently."""
     return reports.total_views(snapshot(spark, tables_dir))
 
 
 def distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct product ids in the stored snapshot."""
     return reports.distinct_products(stored(spark, tables_dir))
 
 
 def distinct_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct window starts in the stored snapshot."""
     return reports.distinct_windows(snapshot(spark, tables_dir))
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures over all windows: views, products, windows and the leading product."""
     return reports.kpis(snapshot(spark, tables_dir), catalog(spark, tables_dir))
 
 
@@ -149,10 +161,12 @@ def kpis_for_window(spark: SparkSession, tables_dir: str,
 
 
 def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures with thousands separators on the view counts."""
     return reports.kpi_display(kpis(spark, tables_dir))
 
 
 def freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the snapshot was last written: the greatest stamp, or an em dash."""
     return reports.freshness(stored(spark, tables_dir))
 
 
@@ -165,58 +179,70 @@ def restamped(spark: SparkSession, tables_dir: str, at: str = LAST_WRITE_TIME) -
 # --- rankings ------------------------------------------------------------------
 
 def leading_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single most viewed product with its total; no row for an empty snapshot."""
     return reports.leading_product(snapshot(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most viewed products over all windows, ranked 1..n."""
     return reports.top_products(snapshot(spark, tables_dir), n, catalog(spark, tables_dir))
 
 
 def top_products_for_label(spark: SparkSession, tables_dir: str, n: int = TOP_N,
                            label: str = PEAK_LABEL) -> DataFrame:
+    """The ``n`` most viewed products within one clock-hour label, merged across days."""
     rows = reports.scope_to_label(snapshot(spark, tables_dir), label).drop("window_label")
     return reports.top_products(rows, n, catalog(spark, tables_dir))
 
 
 def top_products_for_window(spark: SparkSession, tables_dir: str, n: int = TOP_N,
                             start: str = PEAK_WINDOW_START) -> DataFrame:
+    """The ``n`` most viewed products in one exact window."""
     return reports.top_products(_window_rows(spark, tables_dir, start), n,
                                 catalog(spark, tables_dir))
 
 
 def top_products_per_window(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most viewed products inside every window, ranked in one pass."""
     return reports.top_products_per_window(snapshot(spark, tables_dir), n,
                                            catalog(spark, tables_dir))
 
 
 def top_names(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` display names with the most views; the default trend choice."""
     return reports.top_names(enriched(spark, tables_dir), n)
 
 
 def view_share(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Each name's share of the top ``n`` products' views (the donut chart)."""
     return reports.view_share(snapshot(spark, tables_dir), n, catalog(spark, tables_dir))
 
 
 def trend_series(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Per-window counts of the top ``n`` names over time (the trend lines)."""
     return reports.trend_series(enriched(spark, tables_dir), n)
 
 
 def product_name_filter(spark: SparkSession, tables_dir: str,
                         names: list[str] | None = None) -> DataFrame:
+    """Enriched rows whose display name is one of ``names`` (byte-exact)."""
     chosen = TREND_NAMES if names is None else names
     return reports.keep_names(enriched(spark, tables_dir), chosen).select(
         "window_start", "window_end", "product_id", "product_name", "view_count")
 
 
 def product_name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct display names in UTF-8 byte order with positions: the trend choices."""
     return reports.product_name_list(enriched(spark, tables_dir))
 
 
 def detail_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched row with its detail-table position (window, then views)."""
     return reports.detail_order(enriched(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per clock label across days, with the windows and products behind each."""
     return reports.hour_of_day_profile(snapshot(spark, tables_dir))
 
 

@@ -96,6 +96,7 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 
 def empty_stored_snapshot(spark: SparkSession) -> DataFrame:
+    """Zero rows with the stored snapshot's five text columns."""
     return spark.createDataFrame([], _nullable(schemas.STORED_SNAPSHOT))
 
 
