@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def publish_messages(messages: DataFrame, topic: str = TOPIC,
     connector); otherwise they are written to ``folder`` in the broker-record
     shape, which the file-stream source reads back. Returns the number sent.
     """
-    sent = Observation("messages_sent")
+    sent = Observation(f"messages_sent_{uuid.uuid4().hex[:8]}")
     counted = messages.observe(sent, F.count(F.lit(1)).alias("views_sent"))
     if bootstrap_servers:
         (counted.select("key", "value").write.format(KAFKA_FORMAT)

@@ -12,6 +12,7 @@ store is partitioned by it and the value is fixed in the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,11 @@ RANKED_COUNTS = T.StructType([
 ])
 
 
+def _unique(name: str) -> str:
+    """A query name no other active query in the session uses."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``available_now`` (process what exists, then stop), ``once``, an interval
     such as ``'30 seconds'``, or None for Spark's default (as fast as possible)."""
@@ -68,7 +74,7 @@ def start_snapshot_stream(counts: DataFrame, store: SnapshotStore, checkpoint: s
             metrics.append({"batch_id": batch_id, **store.last_metrics})
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).queryName("hourly_snapshot"))
+              .option("checkpointLocation", checkpoint).queryName(_unique("hourly_snapshot")))
     return with_trigger(writer, trigger).start()
 
 
@@ -82,7 +88,7 @@ def start_table_stream(counts: DataFrame, table: VersionedTable, checkpoint: str
         table.replace(rows, writer=checkpoint, batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).queryName(query_name))
+              .option("checkpointLocation", checkpoint).queryName(_unique(query_name)))
     return with_trigger(writer, trigger).start()
 
 
@@ -118,7 +124,7 @@ def start_console_ranking(counts: DataFrame, checkpoint: str, num_rows: int = 20
             top.unpersist()
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(show_batch)
-              .option("checkpointLocation", checkpoint).queryName("console_ranking"))
+              .option("checkpointLocation", checkpoint).queryName(_unique("console_ranking")))
     return with_trigger(writer, trigger).start()
 
 
@@ -133,7 +139,7 @@ def start_closed_window_stream(counts: DataFrame, path: str, checkpoint: str,
     rows = counts.withColumn("window_date", utc_date("window_start"))
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .partitionBy("window_date").option("path", path)
-              .option("checkpointLocation", checkpoint).queryName("closed_windows"))
+              .option("checkpointLocation", checkpoint).queryName(_unique("closed_windows")))
     return with_trigger(writer, trigger).start()
 
 
@@ -150,7 +156,7 @@ def start_update_stream(counts: DataFrame, store: SnapshotStore, checkpoint: str
         store.upsert(batch, writer=checkpoint, batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_batch)
-              .option("checkpointLocation", checkpoint).queryName("update_counts"))
+              .option("checkpointLocation", checkpoint).queryName(_unique("update_counts")))
     return with_trigger(writer, trigger).start()
 
 
