@@ -17,7 +17,7 @@ from shopwindow.session import scratch_path
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sinks.versioned import VersionedTable
 from shopwindow.sources.streams import broker_record_stream, event_file_stream
-from shopwindow.sources.tables import read_catalog, table_path
+from shopwindow.sources.tables import read_catalog, read_closed_windows, table_path
 from shopwindow.streaming.counter import hourly_counts_from_events, hourly_counts_from_records
 from shopwindow.streaming.jobs import (
     RANKED_COUNTS,
@@ -82,8 +82,7 @@ def stream_closed_windows_append(spark: SparkSession, tables_dir: str) -> DataFr
     counts = record_counts(spark, tables_dir)
     run_to_end(start_closed_window_stream(counts, f"{base}/table", f"{base}/checkpoint",
                                           trigger="available_now"))
-    return spark.read.parquet(f"{base}/table").select(
-        "window_start", "window_end", "product_id", "view_count")
+    return read_closed_windows(spark, f"{base}/table")
 
 
 def stream_update_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shopwindow.sources.tables import (
     read_broker_records,
     read_catalog,
     read_catalog_changes,
+    read_closed_windows,
     read_event_csv,
     read_event_log,
     read_optional_catalog,
@@ -20,6 +21,6 @@ from shopwindow.sources.tables import (
 
 __all__ = [
     "broker_record_stream", "empty_stored_snapshot", "event_file_stream", "kafka_batch",
-    "kafka_stream", "read_broker_records", "read_catalog", "read_catalog_changes",
+    "kafka_stream", "read_broker_records", "read_catalog", "read_catalog_changes", "read_closed_windows",
     "read_event_csv", "read_event_log", "read_optional_catalog", "read_stored_snapshot", "table_path",
 ]

@@ -112,3 +112,22 @@ def read_stored_snapshot(spark: SparkSession, path: str) -> DataFrame:
         if is_missing_path(err):
             return empty_stored_snapshot(spark)
         raise
+
+
+def read_closed_windows(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Hourly counts of closed windows from the date-partitioned append table.
+
+    ``first_day`` and ``last_day`` (dates or 'yyyy-MM-dd' text, inclusive)
+    select whole ``window_date`` folders, so other days are never listed or
+    read.
+    """
+    rows = spark.read.schema(_closed_window_schema()).parquet(path)
+    if first_day is not None:
+        rows = rows.where(F.col("window_date") >= F.lit(str(first_day)).cast("date"))
+    if last_day is not None:
+        rows = rows.where(F.col("window_date") <= F.lit(str(last_day)).cast("date"))
+    return rows.select("window_start", "window_end", "product_id", "view_count")
+
+
+def _closed_window_schema() -> T.StructType:
+    return T.StructType(list(schemas.HOURLY_COUNTS.fields) + [T.StructField("window_date", T.DateType())])

@@ -156,3 +156,19 @@ def test_ingest_then_stream_equals_backfill(spark, sf_small, scratch):
     backfill = jobs.backfill_snapshot_from_files(spark, sf_small, f"{scratch}/backfill")
     batch = Counter((r.window_start, r.product_id, r.view_count) for r in backfill.collect())
     assert streamed == batch
+
+
+def test_closed_window_reads_prune_by_day(spark, scratch):
+    from shopwindow.sources.tables import read_closed_windows
+
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    _write_batches(spark, landing, BATCHES)
+    counts = record_counts(spark, str(landing), max_files_per_trigger=1, file_glob="*.parquet")
+    run_to_end(start_closed_window_stream(counts, f"{scratch}/out", f"{scratch}/cp",
+                                          trigger="available_now"))
+    day = read_closed_windows(spark, f"{scratch}/out", DAY, DAY)
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_date" in plan
+    assert day.count() == 4
+    assert read_closed_windows(spark, f"{scratch}/out", "2021-03-06").count() == 0
