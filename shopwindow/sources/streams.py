@@ -55,6 +55,16 @@ def broker_record_stream(spark: SparkSession, folder: str, file_glob: str | None
 
 
 def event_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw event-log Parquet files dropped into a landing folder."""
-    return _file_stream(spark, folder, schemas.EVENT_LOG, file_glob, max_files_per_trigger)
+                      max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Raw event-log files dropped into a landing folder (Parquet or headed CSV)."""
+    if fmt == "parquet":
+        return _file_stream(spark, folder, schemas.EVENT_LOG, file_glob, max_files_per_trigger)
+    if fmt != "csv":
+        raise ValueError(f"unknown event file format {fmt!r}")
+    reader = (spark.readStream.schema(schemas.EVENT_LOG).option("header", True)
+              .option("mode", "PERMISSIVE").option("escape", '"'))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(folder)

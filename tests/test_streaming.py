@@ -172,3 +172,21 @@ def test_closed_window_reads_prune_by_day(spark, scratch):
     assert "PartitionFilters: [isnotnull(window_date" in plan
     assert day.count() == 4
     assert read_closed_windows(spark, f"{scratch}/out", "2021-03-06").count() == 0
+
+
+def test_csv_landing_folder_stream_equals_batch(spark, sf_small, scratch):
+    from shopwindow.plans import event_log
+    from shopwindow.sources.streams import event_file_stream
+    from shopwindow.streaming.counter import hourly_counts_from_events
+
+    events = event_log.events(spark, sf_small)
+    (events.repartition(3).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{scratch}/landing"))
+    table = VersionedTable(spark, f"{scratch}/table", HOURLY_COUNTS)
+    stream = event_file_stream(spark, f"{scratch}/landing", "*.csv", max_files_per_trigger=1, fmt="csv")
+    run_to_end(start_table_stream(hourly_counts_from_events(stream), table, f"{scratch}/cp",
+                                  trigger="available_now"))
+    got = Counter(tuple(r) for r in table.read().collect())
+    want = Counter(tuple(r) for r in event_log.hourly_views(spark, sf_small).collect())
+    assert got == want
