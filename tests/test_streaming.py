@@ -190,3 +190,22 @@ def test_csv_landing_folder_stream_equals_batch(spark, sf_small, scratch):
     got = Counter(tuple(r) for r in table.read().collect())
     want = Counter(tuple(r) for r in event_log.hourly_views(spark, sf_small).collect())
     assert got == want
+
+
+def _keyed(df):
+    return Counter((r.window_start, r.product_id, r.view_count) for r in df.collect())
+
+
+def test_snapshot_jobs_equal_the_batch_count(spark, sf_small, odd_dir):
+    from shopwindow.plans import jobs, streams
+    from shopwindow.plans import event_log
+
+    for tables in (sf_small, odd_dir):
+        snap = streams.stream_snapshot_job(spark, tables)
+        assert _keyed(snap) == _keyed(broker.stored_hourly_views(spark, tables))
+        assert len({r.updated_at for r in snap.collect()}) <= 1
+        backfill = jobs.backfill_snapshot_from_files(spark, tables)
+        want = event_log.hourly_views(spark, tables).where(F.col("product_id").isNotNull())
+        assert _keyed(backfill) == _keyed(want)
+        stamps = {r.updated_at for r in backfill.collect()}
+        assert len(stamps) == 1 and next(iter(stamps)).endswith("+00:00")
