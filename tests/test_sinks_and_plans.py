@@ -172,3 +172,10 @@ def test_superseded_versions_of_this_writer_are_dropped(spark, scratch):
     versions = sorted(p.name for p in Path(f"{scratch}/snap").glob("v-*"))
     assert len(versions) == 2
     assert [r.view_count for r in store.read().collect()] == [3]
+
+
+def test_ingest_stops_with_a_message_when_input_is_missing(spark, scratch):
+    from shopwindow.plans import jobs
+
+    with pytest.raises(FileNotFoundError, match="event log not found"):
+        jobs.ingest_views_to_wire(spark, f"{scratch}/none")
