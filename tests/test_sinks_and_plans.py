@@ -179,3 +179,19 @@ def test_ingest_stops_with_a_message_when_input_is_missing(spark, scratch):
 
     with pytest.raises(FileNotFoundError, match="event log not found"):
         jobs.ingest_views_to_wire(spark, f"{scratch}/none")
+
+
+def test_published_messages_decode_to_exactly_their_fields(spark, sf_small, odd_dir):
+    import json
+
+    from shopwindow.plans import jobs
+
+    for tables in (sf_small, odd_dir):
+        messages = jobs.ingest_views_to_wire(spark, tables).collect()
+        assert messages and all(m.key is None for m in messages)
+        for m in messages:
+            body = json.loads(bytes(m.value).decode("utf-8"))
+            fields = {k: getattr(m, k) for k in
+                      ("event_time", "event_type", "product_id", "category_id", "user_id")}
+            assert body == {k: v for k, v in fields.items() if v is not None}
+            assert m.event_type == "view"
