@@ -246,8 +246,8 @@ fresh AS (SELECT * FROM hourly WHERE product_id IS NOT NULL),
 old AS (
   SELECT try_strptime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
          try_strptime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, product_id,
-         CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
-              THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS view_count
+         coalesce(CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+              THEN TRY_CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) END, 0) AS view_count
   FROM view_snapshot)
 SELECT window_start, window_end, product_id, view_count, 'new' AS source FROM fresh
 UNION ALL

@@ -273,8 +273,8 @@ snap AS (
          CASE WHEN regexp_full_match(window_end, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
               THEN try_strptime(window_end, '%Y-%m-%d %H:%M:%S') END AS window_end,
          product_id,
-         CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
-              THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS view_count,
+         coalesce(CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+              THEN TRY_CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) END, 0) AS view_count,
          updated_at
   FROM view_snapshot),
 e AS (
@@ -312,8 +312,8 @@ SELECT row_number() OVER (ORDER BY v DESC, product_id)::BIGINT AS rank, product_
 SNAPSHOT_SCAN_SQL = _E + "SELECT * FROM snap"
 LENIENT_COUNTS_SQL = """
 SELECT view_count,
-       CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
-            THEN CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) ELSE 0 END AS count_value
+       coalesce(CASE WHEN isfinite(TRY_CAST(trim(view_count) AS DOUBLE))
+            THEN TRY_CAST(trunc(TRY_CAST(trim(view_count) AS DOUBLE)) AS BIGINT) END, 0) AS count_value
 FROM (SELECT DISTINCT view_count FROM view_snapshot)
 """
 WINDOW_TEXT_ROUND_TRIP_SQL = """
