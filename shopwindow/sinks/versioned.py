@@ -47,7 +47,7 @@ class VersionedTable:
     """Atomic whole-table replacement on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keep_versions: int | None = None):
+                 keep_versions: int | None = None, commits_per_bucket: int = 1000):
         """``keep_versions`` bounds the storage a long-running writer uses: once
         more than that many versions written by this object exist, its oldest
         ones are deleted. Versions written by other runs are never touched.
@@ -57,51 +57,90 @@ class VersionedTable:
         self.schema = schema
         self.commit_path = f"{self.root}/_commits"
         self.keep_versions = keep_versions
+        self.commits_per_bucket = commits_per_bucket
         self._written: list[str] = []
         self._last: Commit | None = None  # the last commit this object made
 
     # -- commit log -------------------------------------------------------------
-    def _log(self) -> DataFrame | None:
+    # Commit records are grouped in bucket folders of ``COMMITS_PER_BUCKET``
+    # versions, so a reader lists only the bucket names and reads the newest
+    # bucket instead of every record a long-running writer ever made.
+
+    def _bucket_path(self, version: int) -> str:
+        return f"{self.commit_path}/b={version // self.commits_per_bucket:09d}"
+
+    def _buckets(self) -> list[str] | None:
+        """Bucket folders, oldest first; None when the file system cannot be listed."""
+        try:
+            jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.commit_path)
+            fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if not fs.exists(jvm_path):
+                return []
+            names = [st.getPath().getName() for st in fs.listStatus(jvm_path)]
+        except Exception:
+            return None
+        return sorted(f"{self.commit_path}/{n}" for n in names if n.startswith("b="))
+
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
         except AnalysisException as err:
             if is_missing_path(err):
                 return None
             raise
-        return log
 
-    def latest_commit(self) -> Commit | None:
-        """The newest committed version (the log holds one small row per version)."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = log.orderBy(F.desc("version")).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Commit(r["version"], r["path"], r["writer"], r["batch_id"], r["row_count"])
+    def _recent_logs(self):
+        """Commit records, newest bucket first (all records at once when unlistable)."""
+        buckets = self._buckets()
+        if buckets is None:
+            log = self._read(self.commit_path)
+            if log is not None:
+                yield log
+            return
+        for path in reversed(buckets):
+            log = self._read(path)
+            if log is not None:
+                yield log
 
-    def committed_batch(self, writer: str, batch_id: int) -> Commit | None:
-        """The commit a writer made for ``batch_id``, if any."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = (log.where((F.col("writer") == writer) & (F.col("batch_id") == batch_id))
-                .limit(1).collect())
+    @staticmethod
+    def _first(rows) -> Commit | None:
         if not rows:
             return None
         r = rows[0]
         return Commit(r["version"], r["path"], r["writer"], r["batch_id"], r["row_count"])
 
+    def latest_commit(self) -> Commit | None:
+        """The newest committed version."""
+        for log in self._recent_logs():
+            found = self._first(log.orderBy(F.desc("version")).limit(1).collect())
+            if found is not None:
+                return found
+        return None
+
+    def last_commit_of(self, writer: str) -> Commit | None:
+        """The newest commit made by ``writer`` (a stream's checkpoint location)."""
+        for log in self._recent_logs():
+            rows = (log.where(F.col("writer") == writer).orderBy(F.desc("version"))
+                    .limit(1).collect())
+            found = self._first(rows)
+            if found is not None:
+                return found
+        return None
+
     def replayed(self, writer: str | None, batch_id: int | None) -> Commit | None:
-        """The existing commit when (writer, batch_id) was already written, else None."""
+        """The existing commit when (writer, batch_id) was already written, else None.
+
+        A stream commits its batches in order, so a batch id at or below the
+        writer's newest committed one has been written already.
+        """
         if writer is None or batch_id is None:
             return None
         mine = self._last
-        if (mine is not None and mine.writer == writer and mine.batch_id is not None
-                and batch_id > mine.batch_id):
+        if not (mine is not None and mine.writer == writer and mine.batch_id is not None):
+            mine = self.last_commit_of(writer)
+        if mine is None or mine.batch_id is None or batch_id > mine.batch_id:
             return None
-        return self.committed_batch(writer, batch_id)
+        return mine
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
@@ -130,7 +169,7 @@ class VersionedTable:
             [(version, path, writer, batch_id, row_count)],
             "version long, path string, writer string, batch_id long, row_count long")
         (commit.withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self.commit_path))
+         .coalesce(1).write.mode("append").parquet(self._bucket_path(version)))
         self._written.append(path)
         self._drop_superseded()
         self._last = Commit(version, path, writer, batch_id, row_count)

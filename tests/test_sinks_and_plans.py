@@ -195,3 +195,19 @@ def test_published_messages_decode_to_exactly_their_fields(spark, sf_small, odd_
                       ("event_time", "event_type", "product_id", "category_id", "user_id")}
             assert body == {k: v for k, v in fields.items() if v is not None}
             assert m.event_type == "view"
+
+
+def test_commit_log_rolls_over_into_buckets(spark, scratch):
+    from shopwindow.schemas import HOURLY_COUNTS
+    from shopwindow.sinks.versioned import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t", HOURLY_COUNTS, commits_per_bucket=2)
+    for batch in range(5):
+        table.replace(_counts(spark, [(10, "a", batch)]), writer="cp", batch_id=batch)
+    assert len(list(Path(f"{scratch}/t/_commits").glob("b=*"))) == 3
+    reader = VersionedTable(spark, f"{scratch}/t", HOURLY_COUNTS, commits_per_bucket=2)
+    assert reader.latest_commit().version == 4
+    assert [r.view_count for r in reader.read().collect()] == [4]
+    assert reader.replayed("cp", 4).version == 4
+    assert reader.replayed("cp", 5) is None
+    assert reader.replayed("other", 0) is None
