@@ -13,9 +13,8 @@ from shopwindow.operators.enrich import enrich, typed_snapshot
 from shopwindow.operators.events import counted_log_views, keep_event_type, to_wire_messages
 from shopwindow.operators.windows import count_views
 from shopwindow.session import scratch_path
-from shopwindow.sinks.files import write_csv_report
+from shopwindow.sinks.files import write_csv_report, write_to_kafka
 from shopwindow.sinks.snapshot import SnapshotStore
-from shopwindow.sources.streams import KAFKA_FORMAT
 from shopwindow.sources.tables import (
     read_event_log,
     read_optional_catalog,
@@ -37,8 +36,7 @@ def publish_messages(messages: DataFrame, topic: str = TOPIC,
     sent = Observation(f"messages_sent_{uuid.uuid4().hex[:8]}")
     counted = messages.observe(sent, F.count(F.lit(1)).alias("views_sent"))
     if bootstrap_servers:
-        (counted.select("key", "value").write.format(KAFKA_FORMAT)
-         .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+        write_to_kafka(counted, bootstrap_servers, topic)
     elif folder:
         (counted.select("key", "value", F.lit(topic).alias("topic"),
                         F.spark_partition_id().alias("partition"),

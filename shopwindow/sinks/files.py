@@ -49,3 +49,9 @@ def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a plain Parquet table."""
     df.write.mode(mode).parquet(path)
+
+
+def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``key``/``value`` rows to a Kafka topic (needs the Kafka connector)."""
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
