@@ -9,7 +9,7 @@ matter; windows are one hour, epoch-aligned, start inclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.functions import parse_any_event_time, parse_event_time, window_label
@@ -125,6 +125,33 @@ def top_products_per_window(spark: SparkSession, tables_dir: str, n: int = TOP_N
     return reports.top_products_per_window(counts, n, catalog(spark, tables_dir))
 
 
+
+def count_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the raw log's rows divide between counted views and each reason not to count.
+
+    Reasons, first match wins: ``null_event_type``; ``other_event_type``;
+    ``view_variant`` (a case or space variant of 'view', left out by the exact
+    rule); ``null_event_time``; ``wrapped_time`` (the wrapped export form, which
+    the strict rule does not read); ``unparseable_time``; ``null_product`` (a
+    counted view without a product id, which the snapshot leaves out);
+    ``counted``. One aggregation pass; ``share`` is the fraction of all rows.
+    """
+    kind, when = F.col("event_type"), F.col("event_time")
+    reason = (F.when(kind.isNull(), "null_event_type")
+              .when(F.lower(F.trim(kind)) != "view", "other_event_type")
+              .when(kind != "view", "view_variant")
+              .when(when.isNull(), "null_event_time")
+              .when(parse_event_time(when).isNull() & parse_any_event_time(when).isNotNull(),
+                    "wrapped_time")
+              .when(parse_event_time(when).isNull(), "unparseable_time")
+              .when(F.col("product_id").isNull(), "null_product")
+              .otherwise("counted"))
+    per_reason = (events(spark, tables_dir).select(reason.alias("reason"))
+                  .groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows")))
+    # At most eight reasons, so one window partition over them stays small.
+    total = F.sum("rows").over(Window.partitionBy())
+    return per_reason.select("reason", "rows", (F.col("rows") / total).alias("share"))
+
 # --- the same results in DuckDB SQL, over the tables registered as views ------------------
 
 # Counted views of the raw log: exact 'view', strict 'yyyy-MM-dd HH:mm:ss UTC' times.
@@ -208,3 +235,25 @@ SELECT r.window_start, r.rank::BIGINT AS rank, r.product_id,
 FROM ranked r LEFT JOIN product_catalog c ON c.product_id = r.product_id
 WHERE r.rank <= 8
 """
+
+COUNT_COVERAGE_SQL = r"""
+WITH reasons AS (
+  SELECT CASE
+    WHEN event_type IS NULL THEN 'null_event_type'
+    WHEN lower(trim(event_type)) <> 'view' THEN 'other_event_type'
+    WHEN event_type <> 'view' THEN 'view_variant'
+    WHEN event_time IS NULL THEN 'null_event_time'
+    WHEN NOT (regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+              AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL)
+         AND regexp_full_match(event_time, '\d{1,2}/\d{1,2}/\d{2}\t\d{2}:\d{2}:\d{2}\tUTC')
+         AND try_strptime(event_time, '%d/%m/%y' || chr(9) || '%H:%M:%S' || chr(9) || 'UTC') IS NOT NULL
+      THEN 'wrapped_time'
+    WHEN NOT (regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
+              AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL)
+      THEN 'unparseable_time'
+    WHEN product_id IS NULL THEN 'null_product'
+    ELSE 'counted' END AS reason
+  FROM shop_events)
+SELECT reason, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM reasons GROUP BY reason
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("log_product_totals", event_log.product_totals, event_log.PRODUCT_TOTALS_SQL),
     ("log_top_per_window", event_log.top_products_per_window,
      event_log.TOP_PRODUCTS_PER_WINDOW_SQL),
+    ("count_coverage", event_log.count_coverage, event_log.COUNT_COVERAGE_SQL),
     ("payload_texts", broker.payload_texts, broker.PAYLOAD_TEXTS_SQL),
     ("decoded_messages", broker.decoded_messages, broker.DECODED_MESSAGES_SQL),
     ("record_hourly_views", broker.hourly_views, broker.HOURLY_VIEWS_SQL),
