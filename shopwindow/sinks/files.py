@@ -28,10 +28,10 @@ def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
 
     Rows are written in ``order_by`` order, without that column (no index
     column). ``single_file=True`` gives the one downloadable file a user
-    expects; the sort stays distributed and only the final write runs in one
-    task. For reports too large for one writer pass ``single_file=False``: the
-    parts are then written in parallel, in order, and only the first part has
-    the header.
+    expects: the range shuffle is parallel, but one task then sorts (spilling
+    to disk as needed) and writes every row. For reports too large for one
+    writer pass ``single_file=False``: the ordered parts are then sorted and
+    written in parallel, each with its own header row.
     """
     headers = headers or REPORT_HEADERS
     names = list(headers)
