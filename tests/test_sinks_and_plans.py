@@ -211,3 +211,13 @@ def test_commit_log_rolls_over_into_buckets(spark, scratch):
     assert reader.replayed("cp", 4).version == 4
     assert reader.replayed("cp", 5) is None
     assert reader.replayed("other", 0) is None
+
+
+def test_sink_metrics_equal_the_rows_written_report(spark, sf_mid, scratch):
+    store = SnapshotStore(spark, f"{scratch}/snap")
+    store.replace(broker.hourly_views(spark, sf_mid))
+    report = broker.sink_rows_written(spark, sf_mid).first()
+    assert store.last_metrics["rows_written"] == report.rows_written
+    assert store.last_metrics["null_id_views"] == report.null_id_views
+    assert store.last_metrics["views_written"] + report.null_id_views == report.counted_views
+    assert store.read().count() == report.rows_written
