@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--records", default=None, help="record folder instead of Kafka")
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--available-now", action="store_true", help="stop when caught up")
+    stream.add_argument("--partition-by-date", action="store_true",
+                        help="store each snapshot version in one folder per UTC day")
 
     dash = sub.add_parser("dashboard", help="write every dashboard output")
     dash.add_argument("--tables", required=True, help="folder holding view_snapshot.parquet")
@@ -96,7 +98,8 @@ def main(argv: list[str] | None = None) -> int:
                 kafka_stream(spark, args.brokers, args.topic, args.starting_offsets))
         else:
             raise SystemExit("give --brokers or --records")
-        store = SnapshotStore(spark, args.snapshot, keep_versions=3)
+        store = SnapshotStore(spark, args.snapshot, keep_versions=3,
+                              partition_by_date=args.partition_by_date)
         trigger = "available_now" if args.available_now else None
         run_to_end(start_snapshot_stream(counts, store, args.checkpoint, trigger=trigger))
     elif args.job == "dashboard":

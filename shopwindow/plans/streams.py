@@ -46,14 +46,16 @@ def record_counts(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def run_snapshot_job(spark: SparkSession, folder: str, store_root: str, checkpoint: str,
                      file_glob: str | None = RECORD_FILES, max_files_per_trigger: int | None = None,
                      trigger: str = "available_now", stamp_at=None,
-                     keep_versions: int = 3) -> SnapshotStore:
+                     keep_versions: int = 3, partition_by_date: bool = False) -> SnapshotStore:
     """Run the snapshot stream over the records in ``folder`` and return its store.
 
     Restarting with the same ``store_root`` and ``checkpoint`` resumes where the
     previous run stopped. Each batch rewrites the whole table, so only the last
     ``keep_versions`` versions this run wrote are kept on storage.
+    ``partition_by_date`` lays each version out in one folder per UTC day.
     """
-    store = SnapshotStore(spark, store_root, keep_versions=keep_versions)
+    store = SnapshotStore(spark, store_root, keep_versions=keep_versions,
+                          partition_by_date=partition_by_date)
     counts = record_counts(spark, folder, max_files_per_trigger, file_glob)
     run_to_end(start_snapshot_stream(counts, store, checkpoint, trigger=trigger, stamp_at=stamp_at))
     return store

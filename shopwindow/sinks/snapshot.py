@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopwindow import schemas
 from shopwindow.functions import utc_iso_stamp, utc_text
@@ -23,6 +24,8 @@ from shopwindow.operators.enrich import typed_snapshot
 from shopwindow.sinks.versioned import Commit, VersionedTable
 from shopwindow.sources.tables import empty_stored_snapshot, is_missing_path, read_stored_snapshot
 
+DATE_COLUMN = "window_date"  # folder column of a date-partitioned snapshot
+
 
 def batch_stamp(at=None) -> Column:
     """The write stamp shared by every row of one write.
@@ -48,10 +51,20 @@ def to_stored_rows(counts: DataFrame, stamp: Column) -> DataFrame:
 class SnapshotStore:
     """A snapshot table that is replaced atomically and can be read at any time."""
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None,
+                 partition_by_date: bool = False):
+        """``partition_by_date`` stores each version in one folder per UTC window
+        date, so ``read_stored(first_day, last_day)`` reads only those days."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, self.root, schemas.STORED_SNAPSHOT, keep_versions)
+        self.partition_by_date = partition_by_date
+        schema = (T.StructType(list(schemas.STORED_SNAPSHOT.fields)
+                               + [T.StructField(DATE_COLUMN, T.DateType())])
+                  if partition_by_date else schemas.STORED_SNAPSHOT)
+        self.table = VersionedTable(
+            spark, self.root, schema, keep_versions,
+            partition_by=[DATE_COLUMN] if partition_by_date else None,
+            cluster_by=["window_start", "product_id"] if partition_by_date else None)
         self.last_metrics: dict[str, int] = {}
 
     def init(self) -> bool:
@@ -61,7 +74,10 @@ class SnapshotStore:
         """
         if self.table.exists() or self._plain_table_exists():
             return False
-        self.table.replace(empty_stored_snapshot(self.spark), writer="init", batch_id=-1)
+        empty = empty_stored_snapshot(self.spark)
+        if self.partition_by_date:
+            empty = empty.withColumn(DATE_COLUMN, F.lit(None).cast("date"))
+        self.table.replace(empty, writer="init", batch_id=-1)
         return True
 
     def _plain_table_exists(self) -> bool:
@@ -94,8 +110,15 @@ class SnapshotStore:
             F.count_if(null_id).alias("null_id_rows"),
             F.coalesce(F.sum(F.when(~null_id, F.col("view_count"))), F.lit(0)).alias("views_written"))
         stored = to_stored_rows(observed.where(~null_id), batch_stamp(stamp_at))
+        if self.partition_by_date:
+            stored = stored.withColumn(DATE_COLUMN, F.substring("window_start", 1, 10).cast("date"))
         commit = self.table.replace(stored, writer=writer, batch_id=batch_id)
-        self.last_metrics = {k: int(v or 0) for k, v in watch.get.items()}
+        try:
+            self.last_metrics = {k: int(v or 0) for k, v in watch.get.items()}
+        except Exception:
+            # No task ran, so the input was empty.
+            self.last_metrics = {"rows_written": 0, "null_id_views": 0, "null_id_rows": 0,
+                                 "views_written": 0}
         return commit
 
     def upsert(self, updates: DataFrame, stamp_at=None, writer: str | None = None,
@@ -113,16 +136,28 @@ class SnapshotStore:
                               stamp_at=stamp_at)
         return merged, commit
 
-    def read_stored(self) -> DataFrame:
-        """The current rows as stored (all text); empty when there is no table."""
-        latest = self.table.read()
-        if latest is not None:
-            return latest
-        return read_stored_snapshot(self.spark, self.root)
+    def read_stored(self, first_day=None, last_day=None) -> DataFrame:
+        """The current rows as stored (all text); empty when there is no table.
 
-    def read(self) -> DataFrame:
+        ``first_day`` and ``last_day`` ('yyyy-MM-dd', inclusive) keep the windows
+        of those UTC days; with ``partition_by_date`` only their folders are read.
+        """
+        latest = self.table.read()
+        if latest is None:
+            latest = read_stored_snapshot(self.spark, self.root)
+        if DATE_COLUMN in latest.columns:
+            day = F.col(DATE_COLUMN)
+        else:
+            day = F.substring("window_start", 1, 10).cast("date")
+        if first_day is not None:
+            latest = latest.where(day >= F.lit(str(first_day)).cast("date"))
+        if last_day is not None:
+            latest = latest.where(day <= F.lit(str(last_day)).cast("date"))
+        return latest.select(*[f.name for f in schemas.STORED_SNAPSHOT.fields])
+
+    def read(self, first_day=None, last_day=None) -> DataFrame:
         """The current rows, typed: timestamps and lenient counts."""
-        return typed_snapshot(self.read_stored())
+        return typed_snapshot(self.read_stored(first_day, last_day))
 
 
 def init_snapshot_table(spark: SparkSession, path: str) -> bool:

@@ -47,17 +47,26 @@ class VersionedTable:
     """Atomic whole-table replacement on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keep_versions: int | None = None, commits_per_bucket: int = 1000):
+                 keep_versions: int | None = None, commits_per_bucket: int = 1000,
+                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None):
         """``keep_versions`` bounds the storage a long-running writer uses: once
         more than that many versions written by this object exist, its oldest
         ones are deleted. Versions written by other runs are never touched.
-        None keeps everything."""
+        None keeps everything.
+
+        ``partition_by`` writes each version in folders per value of those
+        columns, so readers filtering on them skip whole folders. Rows are
+        first range-partitioned on ``partition_by + cluster_by``: tasks stay
+        balanced even when one folder holds most rows, and each task writes
+        into one or two folders instead of all of them."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.commit_path = f"{self.root}/_commits"
         self.keep_versions = keep_versions
         self.commits_per_bucket = commits_per_bucket
+        self.partition_by = list(partition_by or [])
+        self.cluster_by = list(cluster_by or [])
         self._written: list[str] = []
         self._last: Commit | None = None  # the last commit this object made
 
@@ -163,8 +172,17 @@ class VersionedTable:
         path = f"{self.root}/v-{version:08d}-{uuid.uuid4().hex[:12]}"
         counter = Observation(f"rows_v{version}_{uuid.uuid4().hex[:6]}")
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows.observe(counter, F.count(F.lit(1)).alias("n")).write.parquet(path)
-        row_count = int(counter.get.get("n", 0) or 0)
+        observed = rows.observe(counter, F.count(F.lit(1)).alias("n"))
+        if self.partition_by:
+            ranged = observed.repartitionByRange(*self.partition_by, *self.cluster_by)
+            ranged.write.partitionBy(*self.partition_by).parquet(path)
+        else:
+            observed.write.parquet(path)
+        try:
+            row_count = int(counter.get.get("n", 0) or 0)
+        except Exception:
+            # No task ran (empty input), so no metrics were produced; count what was written.
+            row_count = self.spark.read.schema(self.schema).parquet(path).count()
         commit = self.spark.createDataFrame(
             [(version, path, writer, batch_id, row_count)],
             "version long, path string, writer string, batch_id long, row_count long")

@@ -221,3 +221,31 @@ def test_sink_metrics_equal_the_rows_written_report(spark, sf_mid, scratch):
     assert store.last_metrics["null_id_views"] == report.null_id_views
     assert store.last_metrics["views_written"] + report.null_id_views == report.counted_views
     assert store.read().count() == report.rows_written
+
+
+def test_date_partitioned_snapshot_reads_only_the_asked_days(spark, sf_mid, scratch):
+    counts = broker.stored_hourly_views(spark, sf_mid)
+    flat = SnapshotStore(spark, f"{scratch}/flat")
+    flat.replace(counts, stamp_at=STAMP)
+    dated = SnapshotStore(spark, f"{scratch}/dated", partition_by_date=True)
+    assert dated.init() is True
+    dated.replace(counts, stamp_at=STAMP)
+    assert sorted(tuple(r) for r in dated.read().collect()) == \
+        sorted(tuple(r) for r in flat.read().collect())
+    day = dated.read_stored("2026-03-14", "2026-03-14")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_date" in plan
+    days = {r.window_start[:10] for r in day.collect()}
+    assert days == {"2026-03-14"}
+    assert day.count() == flat.read_stored("2026-03-14", "2026-03-14").count()
+    folders = list(Path(f"{scratch}/dated").glob("v-*/window_date=*"))
+    assert 0 < len(folders) <= 40
+
+
+def test_date_partitioned_snapshot_empties_cleanly(spark, scratch):
+    dated = SnapshotStore(spark, f"{scratch}/dated", partition_by_date=True)
+    dated.replace(_counts(spark, [(10, "a", 5)]))
+    assert dated.read().count() == 1
+    dated.replace(_counts(spark, []))
+    assert dated.read().count() == 0
+    assert dated.last_metrics["rows_written"] == 0
