@@ -65,6 +65,7 @@ def test_hot_product_counts_match_brute_force(spark):
 
 
 def _snapshot(spark):
+    # Made-up snapshot rows and catalog names, built by the test.
     rows = [("2021-03-05 10:00:00", "a", 5), ("2021-03-05 10:00:00", "b", 3),
             ("2021-03-05 11:00:00", "c", 4), ("2021-03-05 23:00:00", "d", 1),
             ("2021-03-06 10:00:00", "a", 2), ("2021-03-06 10:00:00", "b", 1),

@@ -33,6 +33,7 @@ class FakeSession:
 
 
 def test_stream_source_subscribes_to_one_topic():
+    # Broker addresses below are made up; nothing connects to them.
     spark = FakeSession()
     kafka_stream(spark, "b1:9092,b2:9092", "storefront-activity", max_offsets_per_trigger=5000)
     assert ("format", ("kafka",)) in spark.readStream.calls

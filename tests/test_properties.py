@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopwindow.functions import lenient_count, parse_event_time
 
+# Generated count texts and times, made up for the test.
 _numbers = st.one_of(
     st.integers(min_value=-10**12, max_value=10**12).map(str),
     st.decimals(min_value=-10**9, max_value=10**9, allow_nan=False, places=3).map(str),

@@ -23,6 +23,7 @@ STAMP = dt.datetime(2026, 3, 29, 0, 4, 12, 345678, tzinfo=UTC)
 
 
 def _counts(spark, rows):
+    # Made-up hourly counts, built by the test.
     return spark.createDataFrame(
         [(dt.datetime(2021, 3, 5, h, tzinfo=UTC), dt.datetime(2021, 3, 5, h + 1, tzinfo=UTC), p, n)
          for h, p, n in rows],
