@@ -45,7 +45,7 @@ def _file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(str(folder))
 
 
 def broker_record_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -67,4 +67,4 @@ def event_file_stream(spark: SparkSession, folder: str, file_glob: str | None =
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    return reader.csv(str(folder))

@@ -26,7 +26,7 @@ def is_missing_path(err: AnalysisException) -> bool:
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
