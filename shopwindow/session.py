@@ -112,4 +112,3 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder name under the work root for one run of a job."""
     return f"{work_root(spark)}/shopwindow/{label}-{uuid.uuid4().hex[:12]}"
-
