@@ -13,7 +13,7 @@ compared as text, i.e. by UTF-8 bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwindow.functions import thousands, window_label
@@ -57,8 +57,15 @@ def scope_to_label(df: DataFrame, label: str) -> DataFrame:
 
 
 def scope_to_window(df: DataFrame, start) -> DataFrame:
-    """Rows of one exact window, given its start instant."""
-    return df.where(F.col("window_start") == F.lit(start).cast("timestamp"))
+    """Rows of one exact window, given its start.
+
+    ``start`` is a Column, a datetime, or 'yyyy-MM-dd HH:mm:ss' text read as UTC.
+    """
+    if isinstance(start, str):
+        start = F.lit(start.strip() + "Z").cast("timestamp")
+    elif not isinstance(start, Column):
+        start = F.lit(start).cast("timestamp")
+    return df.where(F.col("window_start") == start)
 
 
 def keep_names(df: DataFrame, names: list[str]) -> DataFrame:

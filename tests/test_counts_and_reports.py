@@ -91,6 +91,8 @@ def test_kpis_in_every_scope(spark):
     assert _kpi(reports.kpis(reports.scope_to_label(snap, "10:00 - 11:00"), cat)) == (11, 2, 2, "Lamp", 7)
     start = dt.datetime(2021, 3, 5, 10, tzinfo=dt.timezone.utc)
     assert _kpi(reports.kpis(reports.scope_to_window(snap, start), cat)) == (8, 2, 1, "Lamp", 5)
+    assert _kpi(reports.kpis(reports.scope_to_window(snap, "2021-03-05 10:00:00"), cat)) == \
+        (8, 2, 1, "Lamp", 5)
     assert _kpi(reports.kpis(snap.where(F.lit(False)), cat)) == (0, 0, 0, "—", 0)
     display = reports.kpi_display(reports.kpis(snap, cat)).first()
     assert display.total_views_text == "18" and display.top_product == "Lamp"
