@@ -30,11 +30,18 @@ DATE_COLUMN = "window_date"  # folder column of a date-partitioned snapshot
 def batch_stamp(at=None) -> Column:
     """The write stamp shared by every row of one write.
 
-    ``at`` (a timestamp, datetime or column) is injectable for tests and
+    ``at`` (a datetime, a column, or 'yyyy-MM-dd HH:mm:ss[.ffffff]' UTC text) is injectable for tests and
     replays; by default it is the query's ``current_timestamp()``, which Spark
     evaluates once per query, so all rows and tasks agree.
     """
-    ts = F.current_timestamp() if at is None else (at if isinstance(at, Column) else F.lit(at))
+    if at is None:
+        ts = F.current_timestamp()
+    elif isinstance(at, Column):
+        ts = at
+    elif isinstance(at, str):
+        ts = F.lit(at.strip() + "Z")  # text is read as UTC, whatever the session zone
+    else:
+        ts = F.lit(at)
     return utc_iso_stamp(ts.cast("timestamp"))
 
 
