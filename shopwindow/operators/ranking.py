@@ -28,6 +28,12 @@ _LOCAL = "_local"
 _OFFSET = "_offset"
 
 
+def count_ranking_order() -> list[Column]:
+    """Order of a ranking of hourly counts: count descending, then earlier window,
+    then product id ascending as text with a null id last."""
+    return [F.desc("view_count"), F.asc("window_start"), F.asc_nulls_last("product_id")]
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` numbering its rows 1, 2, 3 ... in ``order``.

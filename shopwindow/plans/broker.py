@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from shopwindow.functions import parse_event_time, payload_text
 from shopwindow.operators import reports
-from shopwindow.operators.events import counted_message_views, decode_messages, keep_event_type
 from shopwindow.operators.enrich import typed_snapshot
-from shopwindow.operators.ranking import global_row_number
+from shopwindow.operators.events import counted_message_views, decode_messages, keep_event_type
+from shopwindow.operators.ranking import count_ranking_order, global_row_number
 from shopwindow.operators.upsert import upsert_by_key
 from shopwindow.operators.windows import HOUR, count_views, drop_null_products
 from shopwindow.session import scratch_path
 from shopwindow.sinks.snapshot import SnapshotStore
-from shopwindow.streaming.jobs import ranking_order
 from shopwindow.sources.tables import (
     read_broker_records,
     read_catalog,
@@ -31,7 +30,6 @@ from shopwindow.sources.tables import (
 TOP_N = 8  # the dashboard's default ranking length
 
 
-
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The broker records table ``event_messages``."""
     return read_broker_records(spark, table_path(tables_dir, "event_messages"))
@@ -93,7 +91,7 @@ def ranked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     not a single-partition window.
     """
     counts = hourly_views(spark, tables_dir)
-    return global_row_number(counts, ranking_order(), name="rank").select(
+    return global_row_number(counts, count_ranking_order(), name="rank").select(
         "window_start", "window_end", "product_id", "view_count", "rank")
 
 

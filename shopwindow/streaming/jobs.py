@@ -22,15 +22,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopwindow.functions import utc_date
 from shopwindow.operators.enrich import name_products
-from shopwindow.operators.ranking import rank_top_rows
+from shopwindow.operators.ranking import count_ranking_order, rank_top_rows
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sinks.versioned import VersionedTable
 
-
-def ranking_order() -> list:
-    """Count descending, then earlier window, then id as text with a null id last."""
-    return [F.desc("view_count"), F.asc("window_start"), F.asc_nulls_last("product_id")]
-
+# The rows the console ranking keeps: hourly counts with their rank.
 RANKED_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -113,7 +109,7 @@ def start_console_ranking(counts: DataFrame, checkpoint: str, num_rows: int = 20
     """
 
     def show_batch(batch: DataFrame, batch_id: int) -> None:
-        top = rank_top_rows(batch, ranking_order(), num_rows).persist()
+        top = rank_top_rows(batch, count_ranking_order(), num_rows).persist()
         try:
             print(f"-------------------------------------------\nBatch: {batch_id}\n"
                   "-------------------------------------------")
