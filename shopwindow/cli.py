@@ -54,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     dash.add_argument("--out", required=True)
     dash.add_argument("--top", type=int, default=8)
     dash.add_argument("--label", default=None, help="clock-hour scope, e.g. '20:00 - 21:00'")
+    dash.add_argument("--window", default=None,
+                      help="exact window scope: its UTC start, 'yyyy-MM-dd HH:mm:ss'")
 
     catalog = sub.add_parser("catalog", help="apply pending catalog changes")
     catalog.add_argument("--tables", required=True)
@@ -105,7 +107,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "dashboard":
         from shopwindow.plans.jobs import dashboard_refresh
 
-        dashboard_refresh(spark, args.tables, args.out, args.top, args.label).show(truncate=False)
+        dashboard_refresh(spark, args.tables, args.out, args.top, args.label,
+                          args.window).show(truncate=False)
     elif args.job == "catalog":
         from shopwindow.plans.catalog import catalog_upsert_job
 

@@ -80,14 +80,19 @@ def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
     return store.read()
 
 
-def dashboard_outputs(enriched: DataFrame, n: int = 8,
-                      label: str | None = None) -> dict[str, DataFrame]:
+def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
+                      window_start=None) -> dict[str, DataFrame]:
     """Every dashboard output over one enriched snapshot, as lazy DataFrames.
 
     ``label`` scopes the KPIs, ranking, share and detail table to one clock
-    hour; trend, heat matrix, lists and freshness always cover all windows.
+    hour across days; ``window_start`` to one exact window. Trend, heat
+    matrix, lists and freshness always cover all windows.
     """
-    scoped = reports.scope_to_label(enriched, label) if label else enriched
+    scoped = enriched
+    if label:
+        scoped = reports.scope_to_label(scoped, label)
+    if window_start is not None:
+        scoped = reports.scope_to_window(scoped, window_start)
     return {
         "kpis": reports.kpi_display(reports.kpis(scoped)),
         "top_products": reports.top_products(scoped, n),
@@ -102,7 +107,7 @@ def dashboard_outputs(enriched: DataFrame, n: int = 8,
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                      n: int = 8, label: str | None = None) -> DataFrame:
+                      n: int = 8, label: str | None = None, window_start=None) -> DataFrame:
     """Produce every dashboard output from the snapshot and optional catalog, and save them.
 
     The enriched snapshot is joined once and written under ``out_root``; every
@@ -116,7 +121,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
     enrich(snapshot, catalog).write.parquet(f"{root}/enriched")
     enriched = spark.read.parquet(f"{root}/enriched")
     manifest = []
-    for name, df in dashboard_outputs(enriched, n, label).items():
+    for name, df in dashboard_outputs(enriched, n, label, window_start).items():
         path = f"{root}/{name}"
         df.write.parquet(path)
         manifest.append((name, spark.read.parquet(path).count(), path))
