@@ -209,3 +209,16 @@ def test_snapshot_jobs_equal_the_batch_count(spark, sf_small, odd_dir):
         assert _keyed(backfill) == _keyed(want)
         stamps = {r.updated_at for r in backfill.collect()}
         assert len(stamps) == 1 and next(iter(stamps)).endswith("+00:00")
+
+
+def test_update_mode_into_a_date_partitioned_store(spark, scratch):
+    landing = Path(scratch) / "landing"
+    landing.mkdir()
+    _write_batches(spark, landing, BATCHES)
+    store = SnapshotStore(spark, f"{scratch}/table", partition_by_date=True)
+    counts = record_counts(spark, str(landing), max_files_per_trigger=1, file_glob="*.parquet")
+    run_to_end(start_update_stream(counts, store, f"{scratch}/cp", trigger="available_now"))
+    assert _as_map(store.read(DAY, DAY)) == {("10:00", "a"): 2, ("11:00", "b"): 1,
+                                             ("12:00", "a"): 2, ("12:00", "b"): 1,
+                                             ("14:00", "c"): 1}
+    assert store.read("2021-03-06").count() == 0
