@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwindow.session import scratch_path
+from shopwindow.session import job_description, scratch_path
 
 _ROW_ID = "_row_id"
 _PART = "_range"
@@ -47,10 +47,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
     # Without an explicit count, adaptive execution sizes the ranges from the data
     # (merging neighbouring ranges keeps the order).
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    (ranged
-       .sortWithinPartitions(*order)
-       .withColumn(_ROW_ID, F.monotonically_increasing_id())
-       .write.parquet(path))
+    with job_description(spark, f"shopwindow: sort and tag rows for {name}"):
+        (ranged
+           .sortWithinPartitions(*order)
+           .withColumn(_ROW_ID, F.monotonically_increasing_id())
+           .write.parquet(path))
     tagged = spark.read.parquet(path)
     tagged = (tagged.withColumn(_PART, F.shiftright(F.col(_ROW_ID), 33))
               .withColumn(_LOCAL, F.col(_ROW_ID) - F.shiftleft(F.col(_PART), 33)))

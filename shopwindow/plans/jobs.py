@@ -12,7 +12,7 @@ from shopwindow.operators import reports
 from shopwindow.operators.enrich import enrich, typed_snapshot
 from shopwindow.operators.events import counted_log_views, keep_event_type, to_wire_messages
 from shopwindow.operators.windows import count_views
-from shopwindow.session import scratch_path
+from shopwindow.session import job_description, scratch_path
 from shopwindow.sinks.files import write_csv_report, write_to_kafka
 from shopwindow.sinks.snapshot import SnapshotStore
 from shopwindow.sources.tables import (
@@ -123,7 +123,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
     manifest = []
     for name, df in dashboard_outputs(enriched, n, label, window_start).items():
         path = f"{root}/{name}"
-        df.write.parquet(path)
+        with job_description(spark, f"shopwindow: dashboard output {name}"):
+            df.write.parquet(path)
         manifest.append((name, spark.read.parquet(path).count(), path))
     detail = spark.read.parquet(f"{root}/detail_report")
     write_csv_report(detail, f"{root}/detail_report_csv")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwindow.session import job_description
 from shopwindow.sources.tables import is_missing_path
 
 COMMIT_SCHEMA = T.StructType([
@@ -173,11 +174,12 @@ class VersionedTable:
         counter = Observation(f"rows_v{version}_{uuid.uuid4().hex[:6]}")
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         observed = rows.observe(counter, F.count(F.lit(1)).alias("n"))
-        if self.partition_by:
-            ranged = observed.repartitionByRange(*self.partition_by, *self.cluster_by)
-            ranged.write.partitionBy(*self.partition_by).parquet(path)
-        else:
-            observed.write.parquet(path)
+        with job_description(self.spark, f"shopwindow: write version {version} of {self.root}"):
+            if self.partition_by:
+                ranged = observed.repartitionByRange(*self.partition_by, *self.cluster_by)
+                ranged.write.partitionBy(*self.partition_by).parquet(path)
+            else:
+                observed.write.parquet(path)
         try:
             row_count = int(counter.get.get("n", 0) or 0)
         except Exception:
@@ -186,8 +188,9 @@ class VersionedTable:
         commit = self.spark.createDataFrame(
             [(version, path, writer, batch_id, row_count)],
             "version long, path string, writer string, batch_id long, row_count long")
-        (commit.withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self._bucket_path(version)))
+        with job_description(self.spark, f"shopwindow: commit version {version} of {self.root}"):
+            (commit.withColumn("committed_at", F.current_timestamp())
+             .coalesce(1).write.mode("append").parquet(self._bucket_path(version)))
         self._written.append(path)
         self._drop_superseded()
         self._last = Commit(version, path, writer, batch_id, row_count)
