@@ -5,8 +5,8 @@ deleted or half-written table. A ``VersionedTable`` never overwrites. Each
 write goes to a fresh folder ``<root>/v-<n>-<uuid>``; only after that write
 has committed is one small record appended under ``<root>/_commits/b=<n div
 1000>``. Readers take the newest committed version, so they see either the old
-content or the new one, never a mix. A write that dies half way leaves an uncommitted folder that
-no reader looks at.
+content or the new one, never a mix. A write that dies half way leaves an
+uncommitted folder that no reader looks at.
 
 Each commit names its writer (for a stream, its checkpoint location) and batch
 id, so a micro-batch replayed after a restart is recognised and skipped.
