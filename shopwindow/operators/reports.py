@@ -201,13 +201,18 @@ def view_share(df: DataFrame, n: int = 8, catalog: DataFrame | None = None) -> D
         F.try_divide(F.col("view_count").cast("double"), total.cast("double")).alias("share"))
 
 
-def trend_series(enriched: DataFrame, n: int = 8) -> DataFrame:
-    """Every enriched row of the top ``n`` names, in window order.
+def trend_series(enriched: DataFrame, n: int = 8, names: list[str] | None = None) -> DataFrame:
+    """Every enriched row of the chosen names, in window order.
 
-    The chosen names (at most ``n`` rows) are broadcast into a semi join.
+    The choice defaults to the top ``n`` names; ``names`` picks them instead
+    (byte-exact, an empty list keeps nothing). The chosen names (at most ``n``
+    rows, or the given list) are broadcast into a semi join.
     """
-    names = top_names(enriched, n).select("product_name")
-    rows = _labelled(enriched).join(F.broadcast(names), "product_name", "left_semi")
+    if names is not None:
+        rows = keep_names(_labelled(enriched), names)
+    else:
+        chosen = top_names(enriched, n).select("product_name")
+        rows = _labelled(enriched).join(F.broadcast(chosen), "product_name", "left_semi")
     return (rows.select("window_start", "window_label", "product_id", "product_name", "view_count")
             .orderBy("window_start", "product_id"))
 

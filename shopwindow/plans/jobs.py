@@ -81,12 +81,13 @@ def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
 
 
 def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
-                      window_start=None) -> dict[str, DataFrame]:
+                      window_start=None, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Every dashboard output over one enriched snapshot, as lazy DataFrames.
 
     ``label`` scopes the KPIs, ranking, share and detail table to one clock
     hour across days; ``window_start`` to one exact window. Trend, heat
-    matrix, lists and freshness always cover all windows.
+    matrix, lists and freshness always cover all windows; ``names`` picks the
+    trend's products (default: the top ``n`` names).
     """
     scoped = enriched
     if label:
@@ -97,7 +98,7 @@ def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
         "kpis": reports.kpi_display(reports.kpis(scoped)),
         "top_products": reports.top_products(scoped, n),
         "view_share": reports.view_share(scoped, n),
-        "trend_series": reports.trend_series(enriched, n),
+        "trend_series": reports.trend_series(enriched, n, names),
         "heat_matrix": reports.heat_matrix(enriched),
         "detail_report": reports.report_rows(scoped),
         "freshness": reports.freshness(enriched),

@@ -152,6 +152,9 @@ def test_trend_and_name_filter(spark):
     trend = reports.trend_series(e, 1).collect()
     assert {r.product_id for r in trend} == {"b", "c"}
     assert [r.window_start for r in trend] == sorted(r.window_start for r in trend)
+    chosen = reports.trend_series(e, names=["Lamp", "e"]).collect()
+    assert {r.product_id for r in chosen} == {"a", "e"}
+    assert reports.trend_series(e, names=[]).count() == 0
     assert reports.keep_names(e, []).count() == 0
     assert {r.product_id for r in reports.keep_names(e, ["Lamp"]).collect()} == {"a"}
 
