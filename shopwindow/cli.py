@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     dash.add_argument("--label", default=None, help="clock-hour scope, e.g. '20:00 - 21:00'")
     dash.add_argument("--window", default=None,
                       help="exact window scope: its UTC start, 'yyyy-MM-dd HH:mm:ss'")
+    dash.add_argument("--name", action="append", default=None, dest="names",
+                      help="a product name for the trend view (repeatable; default: top names)")
 
     catalog = sub.add_parser("catalog", help="apply pending catalog changes")
     catalog.add_argument("--tables", required=True)
@@ -108,7 +110,7 @@ def main(argv: list[str] | None = None) -> int:
         from shopwindow.plans.jobs import dashboard_refresh
 
         dashboard_refresh(spark, args.tables, args.out, args.top, args.label,
-                          args.window).show(truncate=False)
+                          args.window, args.names).show(truncate=False)
     elif args.job == "catalog":
         from shopwindow.plans.catalog import catalog_upsert_job
 

@@ -108,7 +108,8 @@ def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                      n: int = 8, label: str | None = None, window_start=None) -> DataFrame:
+                      n: int = 8, label: str | None = None, window_start=None,
+                      names: list[str] | None = None) -> DataFrame:
     """Produce every dashboard output from the snapshot and optional catalog, and save them.
 
     The enriched snapshot is joined once and written under ``out_root``; every
@@ -122,7 +123,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
     enrich(snapshot, catalog).write.parquet(f"{root}/enriched")
     enriched = spark.read.parquet(f"{root}/enriched")
     manifest = []
-    for name, df in dashboard_outputs(enriched, n, label, window_start).items():
+    for name, df in dashboard_outputs(enriched, n, label, window_start, names).items():
         path = f"{root}/{name}"
         with job_description(spark, f"shopwindow: dashboard output {name}"):
             df.write.parquet(path)

@@ -14,7 +14,8 @@ def test_backfill_dashboard_and_catalog_jobs(spark, sf_small, scratch):
     assert main(["dashboard", "--tables", sf_small, "--out", f"{scratch}/dash", "--top", "3"]) == 0
     assert (Path(scratch) / "dash" / "detail_report_csv").exists()
     assert main(["dashboard", "--tables", sf_small, "--out", f"{scratch}/dash_w",
-                 "--window", "2026-03-14 20:00:00"]) == 0
+                 "--window", "2026-03-14 20:00:00", "--name", "no such product"]) == 0
+    assert spark.read.parquet(f"{scratch}/dash_w/trend_series").count() == 0
     kpis = spark.read.parquet(f"{scratch}/dash_w/kpis").first()
     assert kpis.num_windows in (0, 1)
     assert main(["catalog", "--tables", sf_small, "--out", f"{scratch}/catalog"]) == 0
