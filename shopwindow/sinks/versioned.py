@@ -212,8 +212,12 @@ class VersionedTable:
 
     # -- reading ----------------------------------------------------------------
     def read(self) -> DataFrame | None:
-        """The newest committed content, or None when nothing was ever committed."""
-        latest = self.latest_commit()
+        """The newest committed content, or None when nothing was ever committed.
+
+        The object that made the last commit reads it without consulting the log
+        (one writer per table); any other reader takes the newest commit.
+        """
+        latest = self._last or self.latest_commit()
         if latest is None:
             return None
         return self.spark.read.schema(self.schema).parquet(latest.path)
