@@ -250,3 +250,17 @@ def test_date_partitioned_snapshot_empties_cleanly(spark, scratch):
     dated.replace(_counts(spark, []))
     assert dated.read().count() == 0
     assert dated.last_metrics["rows_written"] == 0
+
+
+def test_multiline_csv_cells_need_the_opt_in(spark, scratch):
+    # A made-up export whose category path holds a line break inside quotes.
+    path = Path(scratch) / "events.csv"
+    path.write_text("event_time,event_type,product_id,category_id,category_code,brand,price,"
+                    "user_id,user_session\n"
+                    '2021-03-05 10:00:00 UTC,view,7,1999999999999999999,"home.\nlamps",acme,1.50,1,s-1\n'
+                    "2021-03-05 10:05:00 UTC,cart,8,2,,acme,2.00,2,s-2\n")
+    rows = read_event_csv(spark, str(path), multiline=True).collect()
+    assert len(rows) == 2
+    assert rows[0].category_code == "home.\nlamps"
+    assert rows[0].category_id == 1999999999999999999
+    assert rows[1].event_type == "cart"
