@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--out", default=None, help="record folder when not using Kafka")
 
     backfill = sub.add_parser("backfill", help="rebuild the snapshot from the event log")
-    backfill.add_argument("--tables", required=True)
+    backfill.add_argument("--tables", required=True, help="folder holding shop_events.parquet")
     backfill.add_argument("--snapshot", required=True, help="snapshot table root")
 
     stream = sub.add_parser("stream", help="run the live snapshot job")
@@ -51,8 +51,8 @@ def _parser() -> argparse.ArgumentParser:
 
     dash = sub.add_parser("dashboard", help="write every dashboard output")
     dash.add_argument("--tables", required=True, help="folder holding view_snapshot.parquet")
-    dash.add_argument("--out", required=True)
-    dash.add_argument("--top", type=int, default=8)
+    dash.add_argument("--out", required=True, help="folder for the outputs and the CSV report")
+    dash.add_argument("--top", type=int, default=8, help="length of the rankings (default 8)")
     dash.add_argument("--label", default=None, help="clock-hour scope, e.g. '20:00 - 21:00'")
     dash.add_argument("--window", default=None,
                       help="exact window scope: its UTC start, 'yyyy-MM-dd HH:mm:ss'")
@@ -60,11 +60,12 @@ def _parser() -> argparse.ArgumentParser:
                       help="a product name for the trend view (repeatable; default: top names)")
 
     catalog = sub.add_parser("catalog", help="apply pending catalog changes")
-    catalog.add_argument("--tables", required=True)
-    catalog.add_argument("--out", required=True)
+    catalog.add_argument("--tables", required=True,
+                         help="folder holding product_catalog and catalog_changes")
+    catalog.add_argument("--out", required=True, help="where to write the updated catalog")
 
     hourly = sub.add_parser("hourly", help="print hourly view counts")
-    hourly.add_argument("--tables", required=True)
+    hourly.add_argument("--tables", required=True, help="folder holding shop_events.parquet")
     hourly.add_argument("--rows", type=int, default=20)
     return p
 
