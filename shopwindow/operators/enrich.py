@@ -78,8 +78,8 @@ def catalog_coverage(snapshot: DataFrame, catalog: DataFrame) -> DataFrame:
     product rather than one per stored window.
     """
     per_product = snapshot.groupBy("product_id").agg(F.sum("view_count").alias("views"))
-    names = catalog.where(F.col("product_name").isNotNull()).select(
-        "product_id", F.lit(True).alias("_named"))
+    names = (catalog.where(F.col("product_name").isNotNull()).select("product_id").distinct()
+             .withColumn("_named", F.lit(True)))
     flagged = per_product.join(names, "product_id", "left")
     named = F.col("_named").isNotNull()
     return flagged.agg(

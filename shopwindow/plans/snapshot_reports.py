@@ -338,9 +338,10 @@ FROM (SELECT DISTINCT product_id FROM view_snapshot) s
 LEFT JOIN product_catalog c ON c.product_id = s.product_id
 """
 CATALOG_COVERAGE_SQL = _E + """,
-per AS (SELECT s.product_id, sum(s.view_count) AS v,
-               bool_or(c.product_name IS NOT NULL) AS named
-        FROM snap s LEFT JOIN product_catalog c ON c.product_id = s.product_id GROUP BY 1)
+named_ids AS (SELECT DISTINCT product_id FROM product_catalog WHERE product_name IS NOT NULL),
+per AS (SELECT s.product_id, s.v, n.product_id IS NOT NULL AS named
+        FROM (SELECT product_id, sum(view_count) AS v FROM snap GROUP BY 1) s
+        LEFT JOIN named_ids n ON n.product_id = s.product_id)
 SELECT count(*) FILTER (WHERE named)::BIGINT AS named_products,
        count(*) FILTER (WHERE NOT named)::BIGINT AS unnamed_products,
        coalesce(sum(v) FILTER (WHERE named), 0)::BIGINT AS named_views,
