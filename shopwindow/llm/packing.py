@@ -27,6 +27,7 @@ from shopwindow.llm.common import ranked_in_group, stored
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 RATE = 3.0
+POWER = 1.3
 SLACK = 0.03
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 # The split pattern of the byte-level BPE that GPT-2 made public.
@@ -102,7 +103,8 @@ def best_configurations(prices: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def fractional_packing(counts: np.ndarray, capacity: int, steps: int) -> Counter:
     """An approximate solution of the configuration program: sequences of each configuration.
 
-    The price of a length falls exponentially with the share of its pieces
+    Long pieces are harder to place, so prices grow faster than lengths. The
+    price of a length falls exponentially with the share of its pieces
     covered so far. Each step prices once, then covers a small share of every
     length whose best configuration is worth nearly as much as the best of all.
     """
@@ -114,7 +116,7 @@ def fractional_packing(counts: np.ndarray, capacity: int, steps: int) -> Counter
         if share.min() >= 1:
             break
         prices = np.zeros(capacity + 1)
-        prices[lengths] = lengths * np.exp(-RATE * (share - share.min()))
+        prices[lengths] = lengths ** POWER * np.exp(-RATE * (share - share.min()))
         best, begin = best_configurations(prices, capacity)
         begin = begin.tolist()
         value = prices[lengths] + best[capacity - lengths]
@@ -131,7 +133,7 @@ def fractional_packing(counts: np.ndarray, capacity: int, steps: int) -> Counter
     return plan
 
 
-def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 100,
+def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 60,
                  rest: int = 20_000) -> list[tuple[tuple, int]]:
     """Configurations and how many sequences follow each, covering every piece exactly once.
 
