@@ -5,8 +5,9 @@ hash inside it; equal strings have equal anchors. So only suffixes that start at
 anchors are sorted, each standing for the run of strings around it. Sampled
 splitters deal them by leading token (the anchor's n-gram) and the rest to
 buckets; a bucket sorts its suffixes token by token and settles runs that occur
-as a whole in an earlier document. Runs that agree in their anchor only, also
-with one beyond the bucket's edge, are sorted once more string by string.
+as a whole in an earlier document. Runs that agree in their anchor and what lies
+before or behind it, or may do so with one beyond the bucket's edge, are sorted
+once more string by string.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import packed_bytes, packed_column, row_blocks, stored
+from shopwindow.llm.common import packed_bytes, row_blocks, stored
 from shopwindow.llm.shingles import _STEP, mixed, powers
 
 BLOCK = 1 << 19
@@ -28,8 +29,25 @@ SAMPLED_TEXTS = 2000
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _LETTER = mixed(np.arange(1, 257, dtype=np.uint64) * _STEP) | np.uint64(1)
 _LAST = (1 << 63) - 1
-SUFFIXES = "bucket int, lead binary, body binary, at binary, size binary, owner binary, owners binary"
+SUFFIXES = ("bucket int, lead binary, body binary, before binary, behind binary, at binary, size binary, "
+            "owner binary, owners binary")
+SUFFIX_KINDS = {"lead": ("<u4",), "body": ("<u8",), "before": ("<u2",), "behind": ("<u2",), "at": ("<u4", True), "size": ("<u4",), "owner": ("<u4", True)}
 MARKS = "part int, settled boolean, row binary, at binary, size binary"
+MARK_KINDS = {"row": ("<i8", True), "at": ("<u4", True), "size": ("<u4",)}
+
+
+def _squeezed(values: np.ndarray, kind: str, steps: bool = False) -> bytes:
+    """Numbers with equal bytes side by side, so that shuffle files compress; ``steps`` stores differences."""
+    values = values.astype(kind)
+    if steps:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _restored(column: pa.ChunkedArray, kind: str, steps: bool = False) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    found = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
+    return [np.cumsum(x, dtype=kind) for x in found] if steps else found
 
 
 class _Hashes:
@@ -53,12 +71,17 @@ def _blocks(starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, int,
 
 
 def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: text, first start, number of strings, hash of the anchor and of the run."""
+    """Runs of strings with one anchor: text, first start, number of strings, then hashes.
+
+    These are of the anchor, of the run, and of the anchor with the bytes before
+    and behind it. Equal strings share at least half of what they hold besides the
+    anchor on one of its sides.
+    """
     gram = length // 2 - 1
     window = length - gram + 1
     strings = len(data) - length + 1
     if strings < 1:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return (*(np.zeros(0, np.int64) for _ in range(3)), *(np.zeros(0, np.uint64) for _ in range(4)))
     hashes = _Hashes(data)
     at = np.arange(len(data) - gram + 1)
     grams = hashes.of(at, at + gram)
@@ -77,21 +100,25 @@ def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
     first = np.flatnonzero(new)
     size = np.diff(np.append(first, len(valid)))
     begin = valid[first]
-    body = hashes.of(begin, begin + size + length - 1) ^ (anchor[first] - begin).astype(np.uint64)
-    return text[begin], begin, size, grams[anchor[first]], body
+    anchor, half = anchor[first], window // 2
+    body = hashes.of(begin, begin + size + length - 1) ^ (anchor - begin).astype(np.uint64)
+    before = hashes.of(np.maximum(anchor - half, 0), anchor + gram)
+    behind = hashes.of(anchor, np.minimum(anchor + gram + half, len(data)))
+    return text[begin], begin, size, grams[anchor], body >> np.uint64(16), before >> np.uint64(48), behind >> np.uint64(48)
 
 
 def _packed(found: list[tuple[np.ndarray, ...]], rows: np.ndarray, orders: np.ndarray,
             splitters: np.ndarray) -> pa.RecordBatch:
-    """Suffixes (owner, start, size, lead, body) of texts, one row for each bucket."""
-    owner, at, size, lead, body = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 5
+    """Suffixes of texts, as ``_runs`` gives them, one row for each bucket."""
+    owner, at, size, lead, body, before, behind = (
+        np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 7
     lead = (lead >> np.uint64(32)).astype(np.uint32)
-    bucket = np.searchsorted(splitters, lead.astype(np.uint64) << np.uint64(32) | body >> np.uint64(32), "right")
+    bucket = np.searchsorted(splitters, lead.astype(np.uint64) << np.uint64(32) | body >> np.uint64(16), "right")
     order = np.argsort(bucket.astype(np.int32), kind="stable")
     buckets = len(splitters) + 1
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    columns = [packed_column(x[order].astype(t).tobytes(), edges * np.dtype(t).itemsize)
-               for x, t in ((lead, "<u4"), (body, "<u8"), (at, "<u4"), (size, "<u2"), (owner, "<u4"))]
+    columns = [pa.array([_squeezed(x[order[a:b]], *t) for a, b in zip(edges, edges[1:])], pa.binary())
+               for x, t in zip((lead, body, before, behind, at, size, owner), SUFFIX_KINDS.values())]
     owners = np.stack([rows, orders], 1).astype("<i8").tobytes()
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(buckets, dtype=np.int32)), *columns, pa.array([owners] * buckets, pa.binary())],
@@ -106,22 +133,33 @@ def _suffixes(length: int, splitters):
             for a, b in row_blocks(starts, 16 * BLOCK):
                 found = []
                 for edges, first, begin in _blocks(starts[a:b + 1], length):
-                    text, at, size, lead, body = _runs(data[edges[0]:edges[-1]], edges - edges[0], length)
-                    found.append((text + first, at + begin - starts[a + first + text], size, lead, body))
+                    text, at, *others = _runs(data[edges[0]:edges[-1]], edges - edges[0], length)
+                    found.append((text + first, at + begin - starts[a + first + text], *others))
                 yield _packed(found, rows[a:b], orders[a:b], splitters.value)
 
     return find
 
 
+def _shared(lead: np.ndarray, side: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Which suffixes have the lead and side of a suffix from another run."""
+    key = lead.astype(np.uint64) << np.uint64(16) | side
+    order = np.argsort(key, kind="stable")  # runs stay in order
+    key, run = key[order], run[order]
+    edges = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
+    sizes = np.diff(np.append(edges, len(key)))
+    shared = np.zeros(len(key), bool)
+    shared[order] = np.repeat(run[edges] != run[edges + sizes - 1], sizes)
+    return shared
+
+
 def _settle(parts: int, splitters, whole: bool):
     """Mark the runs of a bucket that an earlier document holds, and those that others share in part."""
 
     def settle(bucket: pa.Table) -> pa.Table:
-        values = {t: [np.frombuffer(x.as_buffer(), k) for x in bucket.column(t)]
-                  for t, k in (("lead", "<u4"), ("body", "<u8"), ("at", "<u4"), ("size", "<u2"), ("owner", "<u4"))}
+        values = {c: _restored(bucket.column(c), *t) for c, t in SUFFIX_KINDS.items()}
         owners = [np.frombuffer(x.as_buffer(), "<i8").reshape(-1, 2)[o]
                   for x, o in zip(bucket.column("owners"), values.pop("owner"))]
-        lead, body, at, size = (np.concatenate(x) for x in values.values())
+        lead, body, before, behind, at, size = (np.concatenate(x) for x in values.values())
         row, rank = np.concatenate(owners).T
         order = np.lexsort((rank, body, lead))
         lead, body, rank = lead[order], body[order], rank[order]
@@ -132,11 +170,9 @@ def _settle(parts: int, splitters, whole: bool):
         settled = rank > earliest
         keep = settled
         if whole:
-            first = np.ones(len(lead), bool)
-            first[1:] = ~same_lead
-            token = np.cumsum(first) - 1
-            bodies = np.bincount(token, weights=new) if len(lead) else np.zeros(0)
-            keep = settled | (bodies > 1)[token] | np.isin(lead, (splitters.value >> np.uint64(32)).astype(np.uint32))
+            keep = settled | np.isin(lead, (splitters.value >> np.uint64(32)).astype(np.uint32))
+            for side in (before[order], behind[order]):
+                keep |= _shared(lead, side, np.cumsum(new))
         order, settled = order[keep], settled[keep]
         row, at, size = row[order], at[order], size[order]
         group = 2 * (row % parts) + settled
@@ -147,16 +183,24 @@ def _settle(parts: int, splitters, whole: bool):
         where = np.flatnonzero(full)
         return pa.Table.from_arrays(
             [pa.array((where // 2).astype(np.int32)), pa.array(where % 2 == 1),
-             *[packed_column(x[order].astype(t).tobytes(), kept * np.dtype(t).itemsize)
-               for x, t in ((row, "<i8"), (at, "<u4"), (size, "<u2"))]], [c.split()[0] for c in MARKS.split(", ")])
+             *[pa.array([_squeezed(x[order[a:b]], *t) for a, b in zip(kept, kept[1:])], pa.binary())
+               for x, t in zip((row, at, size), MARK_KINDS.values())]], [c.split()[0] for c in MARKS.split(", ")])
 
     return settle
 
 
+def _whole(copies: pa.Table) -> pa.Table:
+    """Marks on all strings of texts that are copies of an earlier one."""
+    row, size = copies.column("row").to_numpy(), copies.column("size").to_numpy()
+    values = zip((row, np.zeros(len(row)), size), MARK_KINDS.values())
+    return pa.Table.from_arrays([copies.column("part").slice(0, 1), pa.array([True]), *[
+        pa.array([_squeezed(x, *t)], pa.binary()) for x, t in values]], [c.split()[0] for c in MARKS.split(", ")])
+
+
 def _marked(texts: pa.Table, marks: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For every text its number and the starts and sizes of its marked runs."""
-    row, at, size = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in marks.column(c)] or [np.zeros(0, t)])
-                     for c, t in (("row", "<i8"), ("at", "<u4"), ("size", "<u2")))
+    row, at, size = (np.concatenate(_restored(marks.column(c), *t) or [np.zeros(0, t[0])])
+                     for c, t in MARK_KINDS.items())
     order = np.lexsort((at, row))
     row, at, size = row[order], at[order].astype(np.int64), size[order].astype(np.int64)
     rows = texts.column("row").to_numpy()
@@ -178,7 +222,9 @@ def _strings(length: int, splitters):
                     string = np.repeat(at[here] - (np.cumsum(n) - n), n) + np.arange(n.sum())
                     stop = min(int(starts[i + 1]), int(starts[i]) + begin + BLOCK + 2 * length)
                     hashes = _Hashes(data[starts[i] + begin:stop]).of(string - begin, string - begin + length)
-                    found.append((np.full(len(string), i), string, np.ones(len(string), int), hashes, mixed(hashes + _STEP)))
+                    none = np.zeros(len(string), np.uint64)
+                    found.append((np.full(len(string), i), string, none + np.uint64(1), hashes,
+                                  mixed(hashes + _STEP) >> np.uint64(16), none, none))
         rows, orders = (texts.column(c).to_numpy() for c in ("row", "rank"))
         return pa.Table.from_batches([_packed(found, rows, orders, splitters.value)])
 
@@ -216,8 +262,8 @@ def _splitters(texts: DataFrame, rows: int, buckets: int, length: int) -> np.nda
         for batch in batches:
             data, starts = packed_bytes(batch.column(0))
             for edges, _, _ in _blocks(starts, length):
-                *_, lead, body = _runs(data[edges[0]:edges[-1]], edges - edges[0], length)
-                key = lead >> np.uint64(32) << np.uint64(32) | body >> np.uint64(32)
+                *_, lead, body, _, _ = _runs(data[edges[0]:edges[-1]], edges - edges[0], length)
+                key = lead >> np.uint64(32) << np.uint64(32) | body >> np.uint64(16)
                 yield pa.RecordBatch.from_arrays([pa.array([np.sort(key)[::16].tobytes()], pa.binary())], ["keys"])
 
     share = min(1.0, SAMPLED_TEXTS / max(rows, 1))
@@ -247,29 +293,26 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
         F.min("rank").alias("first"), F.max("rank").alias("last")).where("last > first")
     copies = stored(digests.join(firsts, "digest").where("rank > first").select("rank", "digest", "n").distinct(),
                     "whole-copies")
-
-    keyed = docs.withColumn("digest", F.sha2("text", 256))
-    texts = keyed.join(copies.drop("n"), ["rank", "digest"], "left_anti").select(
-        "doc_id", "rank", F.xxhash64("rank", "digest").alias("row"), "text")
+    row = F.xxhash64("rank", "digest")
+    texts = docs.withColumn("digest", F.sha2("text", 256))
     parts = max(8, total // PART_BYTES)
     buckets = max(8, total * 4 // (length * BUCKET_ROWS))
     splitters = spark.sparkContext.broadcast(_splitters(docs, rows, buckets, length))
     even = spark.sparkContext.broadcast(
         (np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)).astype(np.uint64))
-    in_parts = texts.withColumn("part", F.pmod("row", F.lit(parts)).cast("int")).groupBy("part")
+    part = F.pmod(row, F.lit(parts)).cast("int").alias("part")
+    in_parts = texts.select("doc_id", "rank", row.alias("row"), "text", part).groupBy("part")
 
-    suffixes = texts.select("row", "rank", "text").mapInArrow(_suffixes(length, splitters), SUFFIXES)
+    originals = texts.join(copies, ["rank", "digest"], "left_anti").select(row.alias("row"), "rank", "text")
+    suffixes = originals.mapInArrow(_suffixes(length, splitters), SUFFIXES)
     marks = stored(suffixes.groupBy("bucket").applyInArrow(_settle(parts, splitters, True), MARKS), "repeated-runs")
     strings = in_parts.cogroup(marks.where("not settled").groupBy("part")).applyInArrow(_strings(length, even), SUFFIXES)
     more = stored(strings.groupBy("bucket").applyInArrow(_settle(parts, even, False), MARKS), "repeated-strings")
 
-    cut = in_parts.cogroup(marks.where("settled").union(more).groupBy("part")).applyInArrow(
+    whole = copies.select(part, row.alias("row"), (F.col("n") - length + 1).alias("size")).groupBy("part").applyInArrow(
+        _whole, MARKS)
+    return in_parts.cogroup(marks.where("settled").union(more).union(whole).groupBy("part")).applyInArrow(
         _cut(length, whole_characters), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    whole = digests.join(copies.select("rank", "digest"), ["rank", "digest"]).select(
-        F.when(F.col("rank") < _LAST, F.col("rank")).alias("doc_id"), F.col("n").cast("bigint").alias("n_bytes"),
-        F.col("n").cast("bigint").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
-        F.lit(b"").alias("kept"))
-    return cut.unionByName(whole)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
