@@ -29,7 +29,8 @@ from shopwindow.llm.shingles import mixed, shingle_sets
 BLOCK = 1 << 20
 COUNTERS = 1 << 20
 CHUNKS = 16
-FRAGMENT_ROWS = 1_500_000
+FRAGMENT_ROWS = 750_000
+PAIRS_AT_ONCE = 500_000
 LEADING = 8
 POSTING = np.dtype([("gram", "<u8"), ("class", "<i8"), ("group", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
@@ -173,9 +174,9 @@ def _across_groups(percent: int):
         new[starts] = True
         ends = np.append(np.flatnonzero(new)[1:], len(group))[np.cumsum(new) - 1] if len(group) else group
         others = np.repeat(starts + lengths, lengths) - ends  # later members of the list in other groups
-        found, begin = [], 0
-        while begin < len(postings):  # a few million pairs at a time
-            end = max(begin + 1, int(np.searchsorted(np.cumsum(others[begin:]), 4_000_000, "right")) + begin)
+        found, begin, before = [], 0, np.append(0, np.cumsum(others))
+        while begin < len(postings):
+            end = max(begin + 1, int(np.searchsorted(before, before[begin] + PAIRS_AT_ONCE, "right")) - 1)
             n = others[begin:end]
             right = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(ends[begin:end], n)
             found.append(_pair_table(np.repeat(postings[begin:end], n), postings[right], percent))
