@@ -46,26 +46,32 @@ def _classes(grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarra
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "size", "class", "chunk", "counts"]
+        names = ["doc_id", "size", "class", "lowest", "chunk", "counts"]
         for batch in batches:
             data, starts = packed_bytes(batch.column(1))
             sizes, classes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            lowest = []
             for a, b in row_blocks(starts, BLOCK):
                 grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
                 sizes[a:b], classes[a:b] = _classes(grams, text, b - a)
+                ends = np.cumsum(sizes[a:b])
+                lowest += [grams[e - n:e - n + LEADING].tobytes() for e, n in zip(ends, sizes[a:b])]
                 seen += np.bincount(grams % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
             nothing = pa.nulls(len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0),
+                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0), pa.array(lowest, pa.binary()),
                  nothing.cast(pa.int32()), nothing.cast(pa.binary())], names)
         nothing = pa.nulls(CHUNKS).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [nothing, nothing, nothing, pa.array(range(CHUNKS), pa.int32()),
+            [nothing, nothing, nothing, pa.nulls(CHUNKS, pa.binary()), pa.array(range(CHUNKS), pa.int32()),
              pa.array([x.tobytes() for x in np.split(seen, CHUNKS)], pa.binary())], names)
 
     return summarise
 
 
+_SUMMARY = "doc_id bigint, size bigint, class bigint, lowest binary, chunk int, counts binary"
+
+
 def _added(rows: pd.DataFrame) -> pd.DataFrame:
     total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in rows["counts"])
     return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.tobytes()]})
@@ -80,8 +86,35 @@ def _frequency_levels(summaries: DataFrame) -> np.ndarray:
     return np.log2(1 + counts / max(8.0, 1.5 * counts.mean())).astype(np.uint8)
 
 
-def _beginnings(words: int, percent: int, fragments: int, levels, most: int | None = None):
-    """Postings of the first n-grams of each set, ``most`` at most, packed by fragment of the global order."""
+def _dealt(rows: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """Postings packed by fragment of the global order."""
+    part = ((rows["gram"] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(fragments + 1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(fragments, dtype=np.int32)),
+         packed_column(rows[order].tobytes(), edges * POSTING.itemsize)], ["fragment", "postings"])
+
+
+def _lowest(fragments: int):
+    """Postings of the few n-grams with the lowest hashes of each set."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = packed_bytes(batch.column("lowest"))
+            count = np.diff(starts) // 8
+            rows = np.empty(len(data) // 8, POSTING)
+            rows["gram"] = np.frombuffer(data.tobytes(), np.uint64)
+            rows["class"] = rows["group"] = np.repeat(batch.column("class").to_numpy(), count)
+            rows["size"] = np.repeat(batch.column("size").to_numpy(), count)
+            rows["place"] = np.arange(len(rows)) - np.repeat(starts[:-1] // 8, count)
+            yield _dealt(rows, fragments)
+
+    return post
+
+
+def _beginnings(words: int, percent: int, fragments: int, levels):
+    """Postings of the first n-grams of each set in the global order."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,20 +127,12 @@ def _beginnings(words: int, percent: int, fragments: int, levels, most: int | No
                 order = np.lexsort((grams, levels.value[grams % np.uint64(COUNTERS)], text))
                 place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 keep = (place <= size[text] - -(-percent * size[text] // 100)) & (classes == wanted[a:b])[text]
-                if most:
-                    keep &= place < most
                 rows = np.empty(int(keep.sum()), POSTING)
                 rows["gram"], rows["class"] = grams[order][keep], classes[text[keep]]
                 rows["group"] = group[a:b][text[keep]]
                 rows["size"], rows["place"] = size[text[keep]], place[keep]
                 found.append(rows)
-            rows = np.concatenate(found) if found else np.empty(0, POSTING)
-            part = ((rows["gram"] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(fragments + 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(fragments, dtype=np.int32)),
-                 packed_column(rows[order].tobytes(), edges * POSTING.itemsize)], ["fragment", "postings"])
+            yield _dealt(np.concatenate(found) if found else np.empty(0, POSTING), fragments)
 
     return post
 
@@ -142,6 +167,7 @@ def _pair_table(left: np.ndarray, right: np.ndarray, percent: int) -> pa.Table:
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("a_size", pa.int32()),
                     ("b_size", pa.int32()), ("a_last", pa.int32()), ("b_last", pa.int32())])
+_POSTED = "fragment int, postings binary"
 _PAIR_COLUMNS = "a bigint, b bigint, shared bigint, a_size int, b_size int, a_last int, b_last int"
 
 
@@ -202,19 +228,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for column in (2, 3):
-                data, starts = packed_bytes(batch.column(column))
-                parts = [shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words) + (a,)
-                         for a, b in row_blocks(starts, BLOCK)]
-                sets.append((np.concatenate([g for g, _, _ in parts] or [np.zeros(0, np.uint64)]),
-                             np.concatenate([t + a for _, t, a in parts] or [np.zeros(0, np.int64)])))
-            size = sum(np.bincount(text, minlength=len(batch)) for _, text in sets)
-            grams, text = (np.concatenate(x) for x in zip(*sets))
-            order = np.lexsort((grams, text))
-            grams, text = grams[order], text[order]
-            both = np.bincount(text[1:][(grams[1:] == grams[:-1]) & (text[1:] == text[:-1])], minlength=len(batch))
-            yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (size - both)))
+            texts = [packed_bytes(batch.column(c)) for c in (2, 3)]
+            similar = np.zeros(len(batch), bool)
+            for a, b in row_blocks(texts[0][1] + texts[1][1], BLOCK):
+                sets = [shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
+                        for data, starts in texts]
+                grams, text = (np.concatenate(x) for x in zip(*sets))
+                order = np.lexsort((grams, text))
+                grams, text = grams[order], text[order]
+                both = np.bincount(text[1:][(grams[1:] == grams[:-1]) & (text[1:] == text[:-1])], minlength=b - a)
+                similar[a:b] = 100 * both >= percent * (np.bincount(text, minlength=b - a) - both)
+            yield batch.select([0, 1]).filter(pa.array(similar))
 
     left = texts.select(F.col("class").alias("a"), F.col("text").alias("a_text"))
     right = texts.select(F.col("class").alias("b"), F.col("text").alias("b_text"))
@@ -235,21 +259,21 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sets = stored(docs.mapInArrow(_summaries(words), "doc_id bigint, size bigint, class bigint, chunk int, counts binary"),
+    sets = stored(docs.mapInArrow(_summaries(words), _SUMMARY),
                   "ngram-sets")
     levels = spark.sparkContext.broadcast(_frequency_levels(sets))
-    sets = sets.where("chunk is null").select("doc_id", "size", "class")
-    classes = sets.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"))
+    sets = sets.where("chunk is null").drop("chunk", "counts")
+    classes = sets.where("size > 0").groupBy("class").agg(
+        F.min("doc_id").alias("first"), F.max("size").alias("size"), F.any_value("lowest").alias("lowest"))
     total = classes.agg(F.sum("size")).first()[0] or 0
     fragments = max(8, total * (104 - percent) // 100 // FRAGMENT_ROWS)
     texts = docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first"))).select("class", "text")
 
-    def overlaps(grouped: DataFrame, count, most: int | None = None) -> DataFrame:
-        postings = grouped.select("class", "group", "text").mapInArrow(
-            _beginnings(words, percent, fragments, levels, most), "fragment int, postings binary")
+    def overlaps(postings: DataFrame, count) -> DataFrame:
         return _summed(postings.groupBy("fragment").applyInArrow(count, _PAIR_COLUMNS))
 
-    led = stored(overlaps(texts.withColumn("group", F.col("class")), _with_leaders(percent), LEADING), "leader-pairs")
+    lowest = classes.select("class", "size", "lowest").mapInArrow(_lowest(fragments), _POSTED)
+    led = stored(overlaps(lowest, _with_leaders(percent)), "leader-pairs")
     led = led.select("a", "b", "shared").union(led.select("b", "a", "shared")).groupBy("a").agg(
         F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
     led = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -257,7 +281,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn(
         "group", F.coalesce("root", "class"))
-    crossing = stored(overlaps(grouped, _across_groups(percent)).where(_can_reach(percent)), "crossing-pairs")
+    postings = grouped.select("class", "group", "text").mapInArrow(
+        _beginnings(words, percent, fragments, levels), _POSTED)
+    crossing = stored(overlaps(postings, _across_groups(percent)).where(_can_reach(percent)), "crossing-pairs")
     more = stored(_linked(crossing, texts, words, percent), "crossing-links")
     groups = components(groups.select("id", "root").union(more))
 

@@ -127,7 +127,14 @@ def _packed(found: list[tuple[np.ndarray, ...]], rows: np.ndarray, orders: np.nd
 
 def _suffixes(length: int, splitters):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, int] = {}
         for batch in batches:
+            new = []  # a copy of a text met before with a smaller id is removed as a whole anyway
+            for digest, rank in zip(batch.column("digest").to_pylist(), batch.column("rank").to_pylist()):
+                new.append(rank <= seen.get(digest, _LAST))
+                if new[-1]:
+                    seen[digest] = rank
+            batch = batch.filter(pa.array(new, pa.bool_()))
             data, starts = packed_bytes(batch.column("text"))
             rows, orders = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "rank"))
             for a, b in row_blocks(starts, 16 * BLOCK):
@@ -303,8 +310,7 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
     part = F.pmod(row, F.lit(parts)).cast("int").alias("part")
     in_parts = texts.select("doc_id", "rank", row.alias("row"), "text", part).groupBy("part")
 
-    originals = texts.join(copies, ["rank", "digest"], "left_anti").select(row.alias("row"), "rank", "text")
-    suffixes = originals.mapInArrow(_suffixes(length, splitters), SUFFIXES)
+    suffixes = texts.select("digest", row.alias("row"), "rank", "text").mapInArrow(_suffixes(length, splitters), SUFFIXES)
     marks = stored(suffixes.groupBy("bucket").applyInArrow(_settle(parts, splitters, True), MARKS), "repeated-runs")
     strings = in_parts.cogroup(marks.where("not settled").groupBy("part")).applyInArrow(_strings(length, even), SUFFIXES)
     more = stored(strings.groupBy("bucket").applyInArrow(_settle(parts, even, False), MARKS), "repeated-strings")
