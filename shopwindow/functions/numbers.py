@@ -13,12 +13,14 @@ def lenient_count(text) -> Column:
 
     Surrounding spaces are ignored; integer, decimal and exponent forms are
     accepted and truncated toward zero ('3.7' -> 3, '-3.7' -> -3, '1e2' -> 100).
-    Anything that is not a finite number ('x', 'NaN', '') reads as 0. The text
-    goes through DECIMAL(38,9), not DOUBLE, so long integers stay exact.
+    Anything that is not a finite number ('x', 'NaN', '') reads as 0. A plain
+    fraction is cut off as text, however long; exponent forms go through
+    DECIMAL(38,18), not DOUBLE, so long integers stay exact.
     """
     text = as_col(text)
-    exact = text.try_cast("long")
-    via_decimal = text.try_cast("decimal(38,9)").try_cast("long")
+    whole = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+    exact = whole.try_cast("long")
+    via_decimal = text.try_cast("decimal(38,18)").try_cast("long")
     return F.coalesce(exact, via_decimal, F.lit(0).cast("long"))
 
 

@@ -26,6 +26,19 @@ def payload_text(value) -> Column:
     return as_col(value).cast("string")
 
 
+def is_json_value(text) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    Spark's parsers stop after the first value and accept single quotes. So the
+    text must be one element of an array, and no single quote may stand outside
+    its strings.
+    """
+    text = as_col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2
+    outside = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    return F.coalesce(alone, F.lit(False)) & ~(F.contains(text, F.lit("'")) & F.contains(outside, F.lit("'")))
+
+
 def decode_event(text) -> Column:
     """Parse a JSON payload into a struct of the four event fields as text.
 
@@ -39,7 +52,7 @@ def decode_event(text) -> Column:
     fields (``decode_messages`` does so).
     """
     parsed = F.from_json(as_col(text), _DECODE_SCHEMA, _DECODE_OPTIONS)
-    return F.when(parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT))
+    return F.when(is_json_value(text) & parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT))
 
 
 def decode_fields(text) -> Column:
@@ -48,11 +61,10 @@ def decode_fields(text) -> Column:
     Use as ``df.select(decode_fields(c).alias(*DECODED_FIELDS))``. Same rules
     as ``decode_event``: strings give their content with escapes decoded,
     numbers their digits, null or absent keys null; a payload that is not one
-    complete JSON object gives null in all four fields. The payload is parsed
-    once per row, and a later filter on a field cannot be pushed beneath the
+    complete JSON object gives null in all four fields. A later filter on a field cannot be pushed beneath the
     parse.
     """
-    return F.json_tuple(as_col(text), *DECODED_FIELDS)
+    return F.json_tuple(F.when(is_json_value(text), as_col(text)), *DECODED_FIELDS)
 
 
 def encode_event(*columns) -> Column:

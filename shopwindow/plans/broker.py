@@ -19,11 +19,10 @@ from shopwindow.operators.ranking import count_ranking_order, global_row_number
 from shopwindow.operators.upsert import upsert_by_key
 from shopwindow.operators.windows import HOUR, count_views, drop_null_products
 from shopwindow.session import scratch_path
-from shopwindow.sinks.snapshot import SnapshotStore
+from shopwindow.sinks.snapshot import SnapshotStore, read_snapshot_table
 from shopwindow.sources.tables import (
     read_broker_records,
     read_catalog,
-    read_stored_snapshot,
     table_path,
 )
 
@@ -158,7 +157,7 @@ def snapshot_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     new one keep their count; new keys are added. The merged table is written
     as a new snapshot table; ``source`` tells which side each row came from.
     """
-    stored = typed_snapshot(read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot")))
+    stored = typed_snapshot(read_snapshot_table(spark, table_path(tables_dir, "view_snapshot")))
     keys = ["window_start", "product_id"]
     cols = ["window_start", "window_end", "product_id", "view_count"]
     fresh = stored_hourly_views(spark, tables_dir).select(*cols)

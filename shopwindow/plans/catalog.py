@@ -8,10 +8,10 @@ from shopwindow.operators.enrich import enrich, typed_snapshot
 from shopwindow.operators.upsert import apply_catalog_changes
 from shopwindow.session import scratch_path
 from shopwindow.sinks.files import write_table
+from shopwindow.sinks.snapshot import read_snapshot_table
 from shopwindow.sources.tables import (
     read_catalog,
     read_catalog_changes,
-    read_stored_snapshot,
     table_path,
 )
 
@@ -32,7 +32,7 @@ def catalog_upsert_job(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 def enriched_views_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows named with the catalog as it stands after its pending changes."""
-    snapshot = typed_snapshot(read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot")))
+    snapshot = typed_snapshot(read_snapshot_table(spark, table_path(tables_dir, "view_snapshot")))
     named = enrich(snapshot, updated_catalog(spark, tables_dir))
     return named.select("window_start", "window_end", "product_id", "product_name",
                         "view_count", "window_label")

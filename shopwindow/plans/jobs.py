@@ -14,11 +14,10 @@ from shopwindow.operators.events import counted_log_views, keep_event_type, to_w
 from shopwindow.operators.windows import count_views
 from shopwindow.session import job_description, scratch_path
 from shopwindow.sinks.files import write_csv_report, write_to_kafka
-from shopwindow.sinks.snapshot import SnapshotStore
+from shopwindow.sinks.snapshot import SnapshotStore, read_snapshot_table
 from shopwindow.sources.tables import (
     read_event_log,
     read_optional_catalog,
-    read_stored_snapshot,
     table_path,
 )
 
@@ -118,7 +117,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None
     location.
     """
     root = out_root or scratch_path(spark, "dashboard")
-    snapshot = typed_snapshot(read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot")))
+    snapshot = typed_snapshot(read_snapshot_table(spark, table_path(tables_dir, "view_snapshot")))
     catalog = read_optional_catalog(spark, table_path(tables_dir, "product_catalog"))
     enrich(snapshot, catalog).write.parquet(f"{root}/enriched")
     enriched = spark.read.parquet(f"{root}/enriched")

@@ -16,8 +16,8 @@ from shopwindow.operators.enrich import catalog_coverage as coverage_of
 from shopwindow.operators.enrich import enrich, name_fallback, typed_snapshot
 from shopwindow.session import scratch_path
 from shopwindow.sinks.files import write_csv_report
-from shopwindow.sinks.snapshot import batch_stamp
-from shopwindow.sources.tables import read_catalog, read_stored_snapshot, table_path
+from shopwindow.sinks.snapshot import batch_stamp, read_snapshot_table
+from shopwindow.sources.tables import read_catalog, table_path
 
 TOP_N = 8  # the dashboard's default ranking length
 PEAK_LABEL = "20:00 - 21:00"  # default clock-hour scope: the evening peak
@@ -29,7 +29,7 @@ TREND_NAMES = ["Lumen Desk Lamp", "Onyx Face Serum"]  # default product choice f
 
 def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored snapshot ``view_snapshot`` as text (empty when missing)."""
-    return read_stored_snapshot(spark, table_path(tables_dir, "view_snapshot"))
+    return read_snapshot_table(spark, table_path(tables_dir, "view_snapshot"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

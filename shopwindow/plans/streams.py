@@ -75,7 +75,7 @@ def stream_hourly_views_complete(spark: SparkSession, tables_dir: str) -> DataFr
     counts = record_counts(spark, tables_dir)
     run_to_end(start_table_stream(counts, table, f"{base}/checkpoint", trigger="available_now",
                                   query_name="complete_counts"))
-    return table.read()
+    return table.read_or_empty()
 
 
 def stream_closed_windows_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_enriched_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(start_table_stream(counts, table, f"{base}/checkpoint",
                                   transform=enrich_batch(catalog), trigger="available_now",
                                   query_name="enriched_counts"))
-    return table.read().select("window_start", "window_end", "product_id", "product_name",
+    return table.read_or_empty().select("window_start", "window_end", "product_id", "product_name",
                                "view_count")
 
 
@@ -116,7 +116,7 @@ def console_ranking_job(spark: SparkSession, tables_dir: str, num_rows: int = 20
     counts = record_counts(spark, tables_dir)
     run_to_end(start_console_ranking(counts, f"{base}/checkpoint", num_rows, table=table,
                                      trigger="available_now"))
-    return table.read()
+    return table.read_or_empty()
 
 
 def stream_landing_files(spark: SparkSession, tables_dir: str,
@@ -127,7 +127,7 @@ def stream_landing_files(spark: SparkSession, tables_dir: str,
     counts = hourly_counts_from_events(event_file_stream(spark, tables_dir, file_glob))
     run_to_end(start_table_stream(counts, table, f"{base}/checkpoint", trigger="available_now",
                                   query_name="landing_counts"))
-    return table.read()
+    return table.read_or_empty()
 
 
 

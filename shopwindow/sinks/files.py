@@ -16,20 +16,13 @@ REPORT_HEADERS = {
 }
 
 
-def display_report(report: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
-    """The report columns under their display headers, in header order."""
-    headers = headers or REPORT_HEADERS
-    return report.select(*[F.col(c).alias(h) for c, h in headers.items()])
-
-
 def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
                      headers: dict[str, str] | None = None, single_file: bool = True) -> None:
     """Write the report as headed UTF-8 CSV that starts with a byte-order mark.
 
     Rows are written in ``order_by`` order, without that column (no index
     column). ``single_file=True`` gives the one downloadable file a user
-    expects: the range shuffle is parallel, but one task then sorts (spilling
-    to disk as needed) and writes every row. For reports too large for one
+    expects: one task sorts (spilling to disk as needed) and writes every row. For reports too large for one
     writer pass ``single_file=False``: the ordered parts are then sorted and
     written in parallel, each with its own header row.
     """
@@ -37,11 +30,9 @@ def write_csv_report(report: DataFrame, path: str, order_by: str = "rank",
     names = list(headers)
     display = [F.col(c).alias(h) for c, h in headers.items()]
     display[0] = F.col(names[0]).alias(BOM + headers[names[0]])
-    ordered = report.orderBy(order_by).select(*display)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    # The CSV writer trims cell whitespace by default; names are kept byte for byte.
-    (ordered.write.option("header", True).option("encoding", "UTF-8")
+    ordered = report.repartition(1).sortWithinPartitions(order_by) if single_file else report.orderBy(order_by)
+    # Quotes inside cells are doubled. The CSV writer trims cell whitespace by default; names are kept byte for byte.
+    (ordered.select(*display).write.option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists").csv(path))
 

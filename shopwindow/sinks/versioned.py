@@ -161,14 +161,13 @@ class VersionedTable:
         """Write ``df`` as the table's whole new content and commit it.
 
         A (writer, batch_id) pair that is already committed is not written
-        again; its existing commit is returned. A table has one writer at a
-        time; after its first commit the writer knows the latest version and
-        its own last batch, so steady-state batches do not scan the log.
+        again; its existing commit is returned. The version follows the newest
+        one in the log, whoever wrote it.
         """
         done = self.replayed(writer, batch_id)
         if done is not None:
             return done
-        latest = self._last or self.latest_commit()
+        latest = self.latest_commit()
         version = (latest.version + 1) if latest else 0
         path = f"{self.root}/v-{version:08d}-{uuid.uuid4().hex[:12]}"
         counter = Observation(f"rows_v{version}_{uuid.uuid4().hex[:6]}")
@@ -212,12 +211,13 @@ class VersionedTable:
 
     # -- reading ----------------------------------------------------------------
     def read(self) -> DataFrame | None:
-        """The newest committed content, or None when nothing was ever committed.
-
-        The object that made the last commit reads it without consulting the log
-        (one writer per table); any other reader takes the newest commit.
-        """
-        latest = self._last or self.latest_commit()
+        """The newest committed content, or None when nothing was ever committed."""
+        latest = self.latest_commit()
         if latest is None:
             return None
         return self.spark.read.schema(self.schema).parquet(latest.path)
+
+    def read_or_empty(self) -> DataFrame:
+        """The newest committed content; no rows when nothing was ever committed."""
+        found = self.read()
+        return self.spark.createDataFrame([], self.schema) if found is None else found

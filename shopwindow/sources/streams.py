@@ -38,14 +38,23 @@ def kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str,
             .load())
 
 
+def _table_pattern(folder: str, name: str | None) -> str:
+    """A path pattern for the table ``name`` in ``folder``, be it one file or a folder of part files.
+
+    A stream reads a fixed path as a folder only; as a pattern it may be either.
+    """
+    if not name:
+        return str(folder)
+    pattern = name if any(c in name for c in "*?[{") else f"{name[:-1]}[{name[-1]}]"
+    return f"{str(folder).rstrip('/')}/{pattern}"
+
+
 def _file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None,
                  max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(str(folder))
+    return reader.parquet(_table_pattern(folder, file_glob))
 
 
 def broker_record_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -63,8 +72,6 @@ def event_file_stream(spark: SparkSession, folder: str, file_glob: str | None =
         raise ValueError(f"unknown event file format {fmt!r}")
     reader = (spark.readStream.schema(schemas.EVENT_LOG).option("header", True)
               .option("mode", "PERMISSIVE").option("escape", '"'))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(str(folder))
+    return reader.csv(_table_pattern(folder, file_glob))

@@ -44,7 +44,11 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False,
                    multiline: bool = False) -> DataFrame:
-    """A headed CSV export of the clickstream.
+    """A headed CSV export of the clickstream, its columns found by name.
+
+    The export may hold the declared columns in any order; those that messages
+    don't carry may be missing and are null then. A missing message column is an
+    error.
 
     ``wrapped=True`` reads the damaged export form in which every line is one
     quoted field holding the real comma-separated record: the line is read as a
@@ -59,7 +63,13 @@ def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False,
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("multiLine", multiline).option("escape", '"'))
     if not wrapped:
-        return reader.schema(schemas.EVENT_LOG).csv(path)
+        named = reader.csv(path)  # all text, named by the header
+        missing = [c for c in schemas.WIRE_COLUMNS if c not in named.columns]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        return named.select(*[
+            (F.col(f.name).try_cast(f.dataType) if f.name in named.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schemas.EVENT_LOG.fields])
     lines = reader.schema("line STRING").csv(path)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.EVENT_LOG.fields)
     parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"})
@@ -72,8 +82,12 @@ def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Product names keyed by id text (``product_id`` is unique)."""
-    return spark.read.schema(schemas.CATALOG).parquet(path)
+    """Product names keyed by id text (``product_id`` is unique); no rows if there is no catalog.
+
+    Without a row in the catalog a product shows its id.
+    """
+    found = read_optional_catalog(spark, path)
+    return spark.createDataFrame([], _nullable(schemas.CATALOG)) if found is None else found
 
 
 def read_optional_catalog(spark: SparkSession, path: str) -> DataFrame | None:

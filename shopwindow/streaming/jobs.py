@@ -41,6 +41,11 @@ def _unique(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
 
+def _stream_id(batch: DataFrame, checkpoint: str) -> str:
+    """The id a stream keeps in its checkpoint; a fresh checkpoint at an old path gives a new one."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``available_now`` (process what exists, then stop), ``once``, an interval
     such as ``'30 seconds'``, or None for Spark's default (as fast as possible)."""
@@ -65,7 +70,7 @@ def start_snapshot_stream(counts: DataFrame, store: SnapshotStore, checkpoint: s
     store.init()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch, writer=checkpoint, batch_id=batch_id, stamp_at=stamp_at)
+        store.replace(batch, writer=_stream_id(batch, checkpoint), batch_id=batch_id, stamp_at=stamp_at)
         if metrics is not None:
             metrics.append({"batch_id": batch_id, **store.last_metrics})
 
@@ -81,7 +86,7 @@ def start_table_stream(counts: DataFrame, table: VersionedTable, checkpoint: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        table.replace(rows, writer=checkpoint, batch_id=batch_id)
+        table.replace(rows, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName(_unique(query_name)))
@@ -115,7 +120,7 @@ def start_console_ranking(counts: DataFrame, checkpoint: str, num_rows: int = 20
                   "-------------------------------------------")
             top.orderBy("rank").show(num_rows, truncate=False)
             if table is not None:
-                table.replace(top, writer=checkpoint, batch_id=batch_id)
+                table.replace(top, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
         finally:
             top.unpersist()
 
@@ -149,7 +154,7 @@ def start_update_stream(counts: DataFrame, store: SnapshotStore, checkpoint: str
     store.init()
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, writer=checkpoint, batch_id=batch_id)
+        store.upsert(batch, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_batch)
               .option("checkpointLocation", checkpoint).queryName(_unique("update_counts")))
