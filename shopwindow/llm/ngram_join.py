@@ -6,10 +6,10 @@ cut into fragments; each fragment counts by itself how much of the beginnings
 two texts share there, and the counts are summed for every pair. Pairs that can
 still reach the threshold are compared in full.
 
-Texts with equal sets form one class and are joined once. Classes are first
-compared with one leader each, which connects large groups of near copies by few
-pairs; then all pairs across the groups found so far follow, so that no link
-between groups is lost.
+Texts with equal sets form one class and are joined once. In a few turns, every
+group of classes is first compared with the most similar of some leaders, which
+connects large groups of near copies by few pairs; then all pairs across the
+groups found so far follow, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ COUNTERS = 1 << 20
 CHUNKS = 16
 FRAGMENT_ROWS = 750_000
 PAIRS_AT_ONCE = 500_000
-LEADING = 8
+LEADERS = 4
+TRIES = 2
+TURNS = 2
 POSTING = np.dtype([("gram", "<u8"), ("class", "<i8"), ("group", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
 
@@ -46,30 +48,27 @@ def _classes(grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarra
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "size", "class", "lowest", "chunk", "counts"]
+        names = ["doc_id", "size", "class", "chunk", "counts"]
         for batch in batches:
             data, starts = packed_bytes(batch.column(1))
             sizes, classes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            lowest = []
             for a, b in row_blocks(starts, BLOCK):
                 grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
                 sizes[a:b], classes[a:b] = _classes(grams, text, b - a)
-                ends = np.cumsum(sizes[a:b])
-                lowest += [grams[e - n:e - n + LEADING].tobytes() for e, n in zip(ends, sizes[a:b])]
                 seen += np.bincount(grams % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
             nothing = pa.nulls(len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0), pa.array(lowest, pa.binary()),
+                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0),
                  nothing.cast(pa.int32()), nothing.cast(pa.binary())], names)
         nothing = pa.nulls(CHUNKS).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [nothing, nothing, nothing, pa.nulls(CHUNKS, pa.binary()), pa.array(range(CHUNKS), pa.int32()),
+            [nothing, nothing, nothing, pa.array(range(CHUNKS), pa.int32()),
              pa.array([x.tobytes() for x in np.split(seen, CHUNKS)], pa.binary())], names)
 
     return summarise
 
 
-_SUMMARY = "doc_id bigint, size bigint, class bigint, lowest binary, chunk int, counts binary"
+_SUMMARY = "doc_id bigint, size bigint, class bigint, chunk int, counts binary"
 
 
 def _added(rows: pd.DataFrame) -> pd.DataFrame:
@@ -96,23 +95,6 @@ def _dealt(rows: np.ndarray, fragments: int) -> pa.RecordBatch:
          packed_column(rows[order].tobytes(), edges * POSTING.itemsize)], ["fragment", "postings"])
 
 
-def _lowest(fragments: int):
-    """Postings of the few n-grams with the lowest hashes of each set."""
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = packed_bytes(batch.column("lowest"))
-            count = np.diff(starts) // 8
-            rows = np.empty(len(data) // 8, POSTING)
-            rows["gram"] = np.frombuffer(data.tobytes(), np.uint64)
-            rows["class"] = rows["group"] = np.repeat(batch.column("class").to_numpy(), count)
-            rows["size"] = np.repeat(batch.column("size").to_numpy(), count)
-            rows["place"] = np.arange(len(rows)) - np.repeat(starts[:-1] // 8, count)
-            yield _dealt(rows, fragments)
-
-    return post
-
-
 def _beginnings(words: int, percent: int, fragments: int, levels):
     """Postings of the first n-grams of each set in the global order."""
 
@@ -162,13 +144,16 @@ def _pair_table(left: np.ndarray, right: np.ndarray, percent: int) -> pa.Table:
     most = lambda x: np.maximum.reduceat(x, at) if len(at) else x
     return pa.table({"a": a["class"][at], "b": b["class"][at], "shared": np.diff(np.append(at, len(a))),
                      "a_size": a["size"][at], "b_size": b["size"][at],
-                     "a_last": most(a["place"]), "b_last": most(b["place"])}).cast(_PAIRS)
+                     "a_last": most(a["place"]), "b_last": most(b["place"]),
+                     "a_group": a["group"][at], "b_group": b["group"][at]}).cast(_PAIRS)
 
 
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("a_size", pa.int32()),
-                    ("b_size", pa.int32()), ("a_last", pa.int32()), ("b_last", pa.int32())])
+                    ("b_size", pa.int32()), ("a_last", pa.int32()), ("b_last", pa.int32()),
+                    ("a_group", pa.int64()), ("b_group", pa.int64())])
 _POSTED = "fragment int, postings binary"
-_PAIR_COLUMNS = "a bigint, b bigint, shared bigint, a_size int, b_size int, a_last int, b_last int"
+_PAIR_COLUMNS = ("a bigint, b bigint, shared bigint, a_size int, b_size int, a_last int, b_last int, "
+                 "a_group bigint, b_group bigint")
 
 
 def _lists(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,11 +164,22 @@ def _lists(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(postings)))
 
 
-def _with_leaders(percent: int):
+def _with_leaders(percent: int, turn: int):
+    """Pairs of each class with the leaders of its lists in other groups; every turn has the next leaders.
+
+    An n-gram's leaders have the fewest rarer ones before it: of near copies,
+    those with the fewest changes of their own.
+    """
+
     def count(rows: pa.Table) -> pa.Table:
         postings = _fragment(rows)
+        postings = postings[np.lexsort((postings["class"], postings["place"], postings["gram"]))]
         starts, lengths = _lists(postings)
-        return _pair_table(np.repeat(postings[starts], lengths), postings, percent)
+        starts, place = np.repeat(starts, lengths), np.arange(len(postings)) - np.repeat(starts, lengths)
+        found = [(starts[place > i] + i, np.flatnonzero(place > i)) for i in range(turn * LEADERS, (turn + 1) * LEADERS)]
+        leader, member = (np.concatenate(x) for x in zip(*found))
+        apart = postings["group"][leader] != postings["group"][member]
+        return _pair_table(postings[leader[apart]], postings[member[apart]], percent)
 
     return count
 
@@ -220,7 +216,18 @@ def _can_reach(percent: int):
 
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(
-        F.sum("shared").alias("shared"), *[F.max(c).alias(c) for c in ("a_size", "b_size", "a_last", "b_last")])
+        F.sum("shared").alias("shared"), *[F.max(c).alias(c) for c in _PAIRS.names[3:]])
+
+
+def _most_similar(pairs: DataFrame) -> DataFrame:
+    """For every group a few pairs with other groups, those with the fewest n-grams of one side only so far."""
+    pair = F.struct("a", "b").alias("pair")
+    agreed = (2 * F.col("shared") - F.col("a_last") - F.col("b_last")).alias("agreed")
+    either = pairs.select(F.col("a_group").alias("group"), F.col("b").alias("other"), agreed, pair).union(
+        pairs.select("b_group", "a", agreed, pair))
+    best = either.groupBy("group", F.pmod("other", F.lit(TRIES))).agg(
+        F.max_by("pair", F.struct("agreed", "other")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -264,26 +271,22 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     levels = spark.sparkContext.broadcast(_frequency_levels(sets))
     sets = sets.where("chunk is null").drop("chunk", "counts")
     classes = sets.where("size > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first"), F.max("size").alias("size"), F.any_value("lowest").alias("lowest"))
+        F.min("doc_id").alias("first"), F.max("size").alias("size"))
     total = classes.agg(F.sum("size")).first()[0] or 0
     fragments = max(8, total * (104 - percent) // 100 // FRAGMENT_ROWS)
     texts = docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first"))).select("class", "text")
 
-    def overlaps(postings: DataFrame, count) -> DataFrame:
-        return _summed(postings.groupBy("fragment").applyInArrow(count, _PAIR_COLUMNS))
-
-    lowest = classes.select("class", "size", "lowest").mapInArrow(_lowest(fragments), _POSTED)
-    led = stored(overlaps(lowest, _with_leaders(percent)), "leader-pairs")
-    led = led.select("a", "b", "shared").union(led.select("b", "a", "shared")).groupBy("a").agg(
-        F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    led = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = components(stored(_linked(led, texts, words, percent), "leader-links"))
-
-    grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn(
-        "group", F.coalesce("root", "class"))
-    postings = grouped.select("class", "group", "text").mapInArrow(
-        _beginnings(words, percent, fragments, levels), _POSTED)
-    crossing = stored(overlaps(postings, _across_groups(percent)).where(_can_reach(percent)), "crossing-pairs")
+    def overlaps(groups: DataFrame, count) -> DataFrame:
+        grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
+            "class", F.coalesce("root", "class").alias("group"), "text")
+        postings = grouped.mapInArrow(_beginnings(words, percent, fragments, levels), _POSTED)
+        return _summed(postings.groupBy("fragment").applyInArrow(count, _PAIR_COLUMNS)).where(_can_reach(percent))
+
+    groups = spark.createDataFrame([], "id bigint, root bigint")
+    for turn in range(TURNS):
+        led = stored(_most_similar(overlaps(groups, _with_leaders(percent, turn))), "leader-pairs")
+        groups = components(groups.union(stored(_linked(led, texts, words, percent), "leader-links")))
+    crossing = stored(overlaps(groups, _across_groups(percent)), "crossing-pairs")
     more = stored(_linked(crossing, texts, words, percent), "crossing-links")
     groups = components(groups.select("id", "root").union(more))
 
