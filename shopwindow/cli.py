@@ -8,6 +8,7 @@ Jobs:
 * ``ingest``     publish the event log's views as JSON messages (Kafka or a record folder)
 * ``backfill``   rebuild the snapshot table from the event log in one batch
 * ``stream``     run the live snapshot job from Kafka or a record folder
+* ``ranking``    print the most viewed products and hours of the live stream, batch by batch
 * ``dashboard``  write every dashboard output (and the CSV report) under a folder
 * ``catalog``    apply pending catalog changes and write the updated catalog
 * ``hourly``     print the hourly view counts of the event log
@@ -29,7 +30,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
 
     ingest = sub.add_parser("ingest", help="publish views as wire messages")
-    ingest.add_argument("--tables", required=True, help="folder holding shop_events.parquet")
+    log = ingest.add_mutually_exclusive_group(required=True)
+    log.add_argument("--tables", help="folder holding shop_events.parquet")
+    log.add_argument("--csv", help="a headed CSV export of the event log instead")
     ingest.add_argument("--topic", default="storefront-activity")
     ingest.add_argument("--brokers", default=None, help="Kafka bootstrap servers")
     ingest.add_argument("--out", default=None, help="record folder when not using Kafka")
@@ -38,14 +41,19 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--tables", required=True, help="folder holding shop_events.parquet")
     backfill.add_argument("--snapshot", required=True, help="snapshot table root")
 
-    stream = sub.add_parser("stream", help="run the live snapshot job")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--brokers", default=None, help="Kafka bootstrap servers")
+    live.add_argument("--topic", default="storefront-activity")
+    live.add_argument("--records", default=None, help="record folder instead of Kafka")
+    live.add_argument("--starting-offsets", default="latest")
+    live.add_argument("--available-now", action="store_true", help="stop when caught up")
+
+    ranking = sub.add_parser("ranking", parents=[live], help="print the live ranking")
+    ranking.add_argument("--rows", type=int, default=20)
+
+    stream = sub.add_parser("stream", parents=[live], help="run the live snapshot job")
     stream.add_argument("--snapshot", required=True, help="snapshot table root")
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--brokers", default=None, help="Kafka bootstrap servers")
-    stream.add_argument("--topic", default="storefront-activity")
-    stream.add_argument("--records", default=None, help="record folder instead of Kafka")
-    stream.add_argument("--starting-offsets", default="latest")
-    stream.add_argument("--available-now", action="store_true", help="stop when caught up")
     stream.add_argument("--partition-by-date", action="store_true",
                         help="store each snapshot version in one folder per UTC day")
 
@@ -81,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
 
         if not args.brokers and not args.out:
             raise SystemExit("give --brokers or --out")
-        events = read_event_log(spark, table_path(args.tables, "shop_events"))
+        events = (read_event_log(spark, args.csv, "csv") if args.csv
+                  else read_event_log(spark, table_path(args.tables, "shop_events")))
         sent = publish_messages(to_wire_messages(keep_event_type(events)), args.topic,
                                 args.brokers, args.out)
         print(json.dumps(sent))
@@ -89,12 +98,12 @@ def main(argv: list[str] | None = None) -> int:
         from shopwindow.plans.jobs import backfill_snapshot_from_files
 
         backfill_snapshot_from_files(spark, args.tables, args.snapshot)
-    elif args.job == "stream":
+    elif args.job in ("stream", "ranking"):
         from shopwindow.plans.streams import record_counts
         from shopwindow.sinks.snapshot import SnapshotStore
         from shopwindow.sources.streams import kafka_stream
         from shopwindow.streaming.counter import hourly_counts_from_records
-        from shopwindow.streaming.jobs import run_to_end, start_snapshot_stream
+        from shopwindow.streaming.jobs import run_to_end, start_console_ranking, start_snapshot_stream
 
         if args.records:
             counts = record_counts(spark, args.records, file_glob=None)
@@ -103,10 +112,13 @@ def main(argv: list[str] | None = None) -> int:
                 kafka_stream(spark, args.brokers, args.topic, args.starting_offsets))
         else:
             raise SystemExit("give --brokers or --records")
-        store = SnapshotStore(spark, args.snapshot, keep_versions=3,
-                              partition_by_date=args.partition_by_date)
         trigger = "available_now" if args.available_now else None
-        run_to_end(start_snapshot_stream(counts, store, args.checkpoint, trigger=trigger))
+        if args.job == "ranking":
+            run_to_end(start_console_ranking(counts, args.checkpoint, args.rows, trigger=trigger))
+        else:
+            store = SnapshotStore(spark, args.snapshot, keep_versions=3,
+                                  partition_by_date=args.partition_by_date)
+            run_to_end(start_snapshot_stream(counts, store, args.checkpoint, trigger=trigger))
     elif args.job == "dashboard":
         from shopwindow.plans.jobs import dashboard_refresh
 

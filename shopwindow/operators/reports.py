@@ -122,32 +122,27 @@ def kpis(df: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row: total views, distinct products, distinct windows and the leader.
 
     The leader has the largest total over its windows; a tie goes to the
-    smaller id as text. It is found with one ``min`` over
-    ``(-total, id, name)`` structs, an aggregate with a map-side partial step.
-    The two one-row aggregates are combined with a union, not a join. Empty
-    input gives ``0, 0, 0, '—', 0``.
+    smaller id as text. One pass sums the rows per product and per window
+    (grouping sets), and one ``min`` over ``(-total, id)`` structs finds the
+    leader, whose name alone is looked up. Empty input gives ``0, 0, 0, '—', 0``.
     """
-    totals = product_totals(df, catalog)
-    lead = F.struct((-F.col("view_count")).alias("neg_views"), "product_id", "product_name")
-    by_product = totals.agg(
-        F.sum("view_count").cast("long").alias("total_views"),
-        F.count(F.lit(1)).cast("long").alias("num_products"),
-        F.lit(None).cast("long").alias("num_windows"),
-        F.min(lead).alias("lead"))
-    windows = df.agg(
-        F.lit(None).cast("long").alias("total_views"),
-        F.lit(None).cast("long").alias("num_products"),
-        F.count_distinct("window_start").cast("long").alias("num_windows"),
-        F.lit(None).cast(by_product.schema["lead"].dataType).alias("lead"))
-    both = by_product.unionByName(windows).agg(
-        F.max("total_views").alias("total_views"), F.max("num_products").alias("num_products"),
-        F.max("num_windows").alias("num_windows"), F.max("lead").alias("lead"))
-    return both.select(
+    keys = ["product_id"] + (["product_name"] if "product_name" in df.columns else [])
+    sums = df.groupingSets([keys, ["window_start"]], *keys, "window_start").agg(
+        F.sum("view_count").alias("views"), F.grouping("window_start").alias("by_product"))
+    product = F.col("by_product") == 1
+    lead = F.min(F.when(product, F.struct((-F.col("views")).alias("neg_views"), *keys)))
+    figures = sums.agg(
+        F.sum(F.when(product, F.col("views"))).alias("total_views"),
+        F.count_if(product).alias("num_products"),
+        F.count_if(~product & F.col("window_start").isNotNull()).alias("num_windows"),
+        lead.alias("lead"))
+    named = _named(figures.select("*", "lead.*"), catalog)
+    return named.select(
         F.coalesce("total_views", F.lit(0)).cast("long").alias("total_views"),
-        F.coalesce("num_products", F.lit(0)).cast("long").alias("num_products"),
-        F.coalesce("num_windows", F.lit(0)).cast("long").alias("num_windows"),
-        F.coalesce(F.col("lead.product_name"), F.lit(EM_DASH)).alias("top_product"),
-        F.coalesce(-F.col("lead.neg_views"), F.lit(0)).cast("long").alias("top_product_views"))
+        F.col("num_products").cast("long").alias("num_products"),
+        F.col("num_windows").cast("long").alias("num_windows"),
+        F.coalesce("product_name", F.lit(EM_DASH)).alias("top_product"),
+        F.coalesce(-F.col("neg_views"), F.lit(0)).cast("long").alias("top_product_views"))
 
 
 def kpi_display(kpi: DataFrame) -> DataFrame:

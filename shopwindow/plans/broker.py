@@ -96,8 +96,9 @@ def ranked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most viewed products over all windows, end to end from the records."""
-    return reports.top_products(stored_hourly_views(spark, tables_dir), n,
-                                catalog(spark, tables_dir))
+    views = counted_message_views(records(spark, tables_dir)).where(F.col("product_id").isNotNull())
+    totals = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("view_count"))
+    return reports.top_products(totals, n, catalog(spark, tables_dir))
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,14 +135,14 @@ def resent_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event-time hour: counted views, and how many repeat an earlier identical payload.
 
     Re-sent copies count again in every view count; this shows how much they
-    add. Identical payloads decode to the same window, so grouping by payload
-    and window is exact.
+    add. Identical payloads decode to the same window; they are grouped by window
+    and SHA-256, so payloads themselves are not shuffled.
     """
     decoded = decode_messages(records(spark, tables_dir), keep=("value",))
     views = (keep_event_type(decoded)
-             .select("value", parse_event_time("event_time").alias("event_ts"))
+             .select(F.sha2("value", 256).alias("payload"), parse_event_time("event_time").alias("event_ts"))
              .where(F.col("event_ts").isNotNull()))
-    per_payload = (views.groupBy(F.window("event_ts", HOUR).alias("w"), "value")
+    per_payload = (views.groupBy(F.window("event_ts", HOUR).alias("w"), "payload")
                    .agg(F.count(F.lit(1)).alias("n")))
     return (per_payload.groupBy("w")
             .agg(F.sum("n").cast("long").alias("view_count"),
@@ -150,18 +151,27 @@ def resent_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "view_count", "resent_copies"))
 
 
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge new hourly counts into the stored snapshot by (window_start, product_id).
 
     A new row replaces the stored row with the same key; stored rows without a
     new one keep their count; new keys are added. The merged table is written
     as a new snapshot table; ``source`` tells which side each row came from.
+    The new counts and the merged rows are each computed once and kept in the
+    work folder.
     """
     stored = typed_snapshot(read_snapshot_table(spark, table_path(tables_dir, "view_snapshot")))
     keys = ["window_start", "product_id"]
     cols = ["window_start", "window_end", "product_id", "view_count"]
-    fresh = stored_hourly_views(spark, tables_dir).select(*cols)
-    merged = upsert_by_key(stored.select(*cols), fresh, keys, source_col="source")
+    fresh = _kept(stored_hourly_views(spark, tables_dir).select(*cols), "new_counts")
+    merged = _kept(upsert_by_key(stored.select(*cols), fresh, keys, source_col="source"), "merged_counts")
     SnapshotStore(spark, scratch_path(spark, "merged_snapshot")).replace(merged.drop("source"))
     return merged.select(*cols, "source")
 

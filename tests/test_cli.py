@@ -27,3 +27,17 @@ def test_ingest_then_stream(spark, sf_small, scratch):
     assert main(["stream", "--records", f"{scratch}/topic", "--snapshot", f"{scratch}/snap",
                  "--checkpoint", f"{scratch}/cp", "--available-now"]) == 0
     assert SnapshotStore(spark, f"{scratch}/snap").read().count() > 0
+
+
+def test_ingest_from_csv_then_ranking(spark, scratch, capsys):
+    Path(scratch, "log.csv").write_text(  # made-up events
+        "product_id,event_type,event_time,user_id,category_id\n"
+        "7,view,2026-03-14 20:01:00 UTC,1,5\n"
+        "7,view,2026-03-14 20:02:00 UTC,2,5\n"
+        "8,cart,2026-03-14 20:03:00 UTC,2,5\n")
+    assert main(["ingest", "--csv", f"{scratch}/log.csv", "--out", f"{scratch}/topic"]) == 0
+    assert '"views_sent": 2' in capsys.readouterr().out
+    assert main(["ranking", "--records", f"{scratch}/topic", "--checkpoint", f"{scratch}/cp",
+                 "--available-now"]) == 0
+    shown = [line.split("|")[3:5] for line in capsys.readouterr().out.splitlines() if line.startswith("|2026")]
+    assert [[cell.strip() for cell in cells] for cells in shown] == [["7", "2"]]

@@ -169,3 +169,8 @@ def test_dashboard_refresh_writes_every_output(spark, sf_small, scratch):
     assert manifest["kpis"] == 1 and manifest["freshness"] == 1
     assert manifest["detail_report"] == snapshot_reports.snapshot(spark, sf_small).count()
     assert manifest["top_products"] == 8
+
+
+def test_headline_figures_decode_the_records_once(spark, sf_small):
+    plan = broker.kpis(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("json_tuple") == 1
