@@ -1,7 +1,9 @@
 import random
+import textwrap
+from importlib.resources import files
 
 from pyspark.sql import functions as F
-from shopwindow.llm.licences import licensed_texts
+from shopwindow.llm.licences import document_licences, licensed_texts
 from shopwindow.llm.quality import highest, resampled
 
 
@@ -14,6 +16,23 @@ def test_canonical_texts_match_and_others_do_not(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(1, "L"), (2, "M")]
 
 
+def test_full_texts_are_found_however_they_are_wrapped(spark, tmp_path):
+    rows, expected = [], {}
+    for file in files("shopwindow.llm").joinpath("licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt").partition("~")[0], file.read_text("utf-8")
+        for form in (text, textwrap.fill(text, 50, break_long_words=False), "\n".join(text.split())):
+            expected[len(rows)] = licence
+            rows.append((len(rows), form))
+        if licence in ("MIT", "BSD-3-Clause"):  # the owner is made up
+            for width in range(20, 100, 7):
+                expected[len(rows)] = licence
+                rows.append((len(rows), "Copyright (c) 2020 Some Body\n\n" + textwrap.fill(text, width)))
+    rows += [(len(rows), files("shopwindow.llm").joinpath("licence_texts/MIT.txt").read_text() + "\nBut not on Sundays.")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_licences(spark, str(tmp_path)).where("whole_text").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == sorted(expected.items())
+
+
 def test_good_texts_are_sampled(spark):
     rng = random.Random(8)
     words = {True: ["calm", "river", "stone", "light"], False: ["BUY!!", "now$$$", "click", "river"]}
