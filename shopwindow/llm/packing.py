@@ -138,7 +138,8 @@ def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 60,
     """Configurations and how many sequences follow each, covering every piece exactly once.
 
     ``counts[n]`` is the number of pieces of length ``n`` up to ``capacity``.
-    The program is solved and rounded down until about ``rest`` pieces are left.
+    The program is solved and rounded down once at least, and again until about
+    ``rest`` pieces are left.
     Only configurations that waste no more than any solution must on average are
     kept, so what is left can still be packed well.
     """
@@ -146,7 +147,8 @@ def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 60,
     left = counts.astype(np.int64).copy()
     plan: Counter = Counter({(capacity,): int(left[capacity])} if left[capacity] else {})
     left[capacity] = 0
-    while left.sum() > rest:
+    before = 0
+    while left.sum() > (rest if before else 0):
         before = left.sum()
         filled = (left * sizes).sum() / max((left * sizes).sum() / capacity, left[capacity // 2 + 1:].sum())
         for config, amount in sorted(fractional_packing(left, capacity, steps).items(), key=lambda x: (-x[1], x[0])):

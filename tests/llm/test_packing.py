@@ -58,3 +58,12 @@ def test_plan_covers_the_histogram_near_its_bound():
     assert (covered == counts).all()
     bound = max((counts * np.arange(129)).sum() / 128, counts[65:].sum())
     assert sum(times for _, times in plan) <= 1.01 * bound
+
+
+def test_small_tables_leave_only_the_rounding_rest_to_best_fit(monkeypatch):
+    counts = np.bincount(np.random.default_rng(2).integers(1, 33, 5000), minlength=33)
+    rests, best_fit = [], packing.best_fit
+    monkeypatch.setattr(packing, "best_fit", lambda left, capacity: rests.append(left.sum()) or best_fit(left, capacity))
+    plan = packing.packing_plan(counts, 32)
+    assert sum(len(config) * times for config, times in plan) == 5000
+    assert rests[0] < 2500
