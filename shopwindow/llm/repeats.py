@@ -1,13 +1,13 @@
-"""Find passages that an earlier document holds already, by sorting suffixes of all texts.
+"""Find passages that an earlier document holds already, by grouping hashes of strings around anchors.
 
 Every string of ``length`` bytes contains an anchor, the n-gram with the lowest
-hash inside it; equal strings have equal anchors. So only suffixes that start at
-anchors are sorted, each standing for the run of strings around it. Sampled
-splitters deal them by leading token (the anchor's n-gram) and the rest to
-buckets; a bucket sorts its suffixes token by token and settles runs that occur
-as a whole in an earlier document. Runs that agree in their anchor and what lies
-before or behind it, or may do so with one beyond the bucket's edge, are sorted
-once more string by string.
+hash inside it; equal strings have equal anchors. So each anchor stands for the
+run of strings around it, and only hashes of the anchor, the run and what lies
+before and behind the anchor are dealt to buckets, by sampled splitters. A bucket
+sorts these hashes, not the texts, and settles runs that occur as a whole in an
+earlier document. Runs that agree in their anchor and what lies before or behind
+it, or may do so with one beyond the bucket's edge, are compared once more by the
+hash of every single string.
 """
 
 from __future__ import annotations
