@@ -3,6 +3,10 @@
     python corpus_pipeline.py FOLDER
 
 reads ``FOLDER/documents.parquet`` and prints how many pieces and sequences come out.
+
+The first stage gives every row a ``row_id`` of its own, in the order of ``doc_id``
+with null last, and the others join by it. So rows whose ``doc_id`` is null or
+repeated are documents like all others and keep their ``doc_id``.
 """
 
 from __future__ import annotations
@@ -17,34 +21,40 @@ from shopwindow.llm.common import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, those without letters."""
-    told = language.with_language(docs)
-    return told.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    """Number the rows; drop documents in which no language can be told, those without letters."""
+    rows = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(
+        "row_id", F.monotonically_increasing_id())
+    told = language.told_languages(rows, language.fit_languages(docs.where(~language.held_out())))
+    return told.where(F.col("lang_pred") != language.UNDETERMINED).select(*rows.columns)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Row ids and texts, for operators that tell documents apart by ``doc_id``."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.similar_texts(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first row of each group of near copies."""
+    first = ngram_join.similar_texts(by_row(docs)).where("doc_id = component_id")
+    return docs.join(first.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id holds already; drop documents with nothing left."""
-    cut = repeats.without_repeats(docs, PASSAGE_BYTES, whole_characters=True)
-    cut = cut.select("doc_id", F.col("kept").cast("string").alias("_kept")).where("length(_kept) > 0")
-    return docs.join(cut, "doc_id").select(*[
+    """Cut passages that an earlier row holds already; drop documents with nothing left."""
+    cut = repeats.without_repeats(by_row(docs), PASSAGE_BYTES, whole_characters=True)
+    cut = cut.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("_kept")).where("length(_kept) > 0")
+    return docs.join(cut, "row_id").select(*[
         {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("bigint")}.get(c, F.col(c)).alias(c)
         for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources wants it; left-out documents go."""
-    sized = docs.select("doc_id", F.array("source").alias("sources"), mixing.words_in().alias("size"))
+    """Take each document as often as the mix of sources wants it; left-out documents and row ids go."""
+    sized = docs.select(F.col("row_id").alias("doc_id"), F.array("source").alias("sources"), mixing.words_in().alias("size"))
     mix = mixing.mix_sources(stored(sized, "document-sizes"))
-    times = mix.where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .select(*docs.columns))
+    times = mix.where("taken > 0").select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return (docs.join(times, "row_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+            .select(*[c for c in docs.columns if c != "row_id"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
