@@ -40,8 +40,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier row holds already; drop documents with nothing left."""
-    cut = repeats.without_repeats(by_row(docs), PASSAGE_BYTES, whole_characters=True)
+    """Cut passages that an earlier row holds already; drop documents with nothing left.
+
+    A passage has more than ``PASSAGE_WORDS`` words, which take twice as many bytes
+    at least, or ``PASSAGE_BYTES`` bytes; shorter shared lines stay.
+    """
+    cut = repeats.without_repeats(by_row(docs), 2 * PASSAGE_WORDS + 1, whole_characters=True,
+                                  least=(PASSAGE_WORDS, PASSAGE_BYTES))
     cut = cut.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("_kept")).where("length(_kept) > 0")
     return docs.join(cut, "row_id").select(*[
         {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("bigint")}.get(c, F.col(c)).alias(c)
@@ -62,6 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.packed_documents(docs, packing.tokenizer_definition())
 
 
+PASSAGE_WORDS = 50
 PASSAGE_BYTES = 200
 STAGES = [
     ("language", keep_known_languages),

@@ -238,7 +238,17 @@ def _strings(length: int, splitters):
     return find
 
 
-def _cut(length: int, whole_characters: bool):
+def _long_spans(text: np.ndarray, gone: np.ndarray, words: int, size: int) -> np.ndarray:
+    """``gone`` without the spans that hold at most ``words`` words and less than ``size`` bytes."""
+    gone = gone.copy()
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    for a, b in edges.reshape(-1, 2).tolist():
+        if b - a < size and len(text[a:b].tobytes().split()) <= words:
+            gone[a:b] = False
+    return gone
+
+
+def _cut(length: int, whole_characters: bool, least: tuple[int, int] | None):
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         data, starts = packed_bytes(texts.column("text").combine_chunks())
         removed, spans, kept = [], [], []
@@ -251,6 +261,8 @@ def _cut(length: int, whole_characters: bool):
             if whole_characters and gone.any():
                 begins = (text & 0xC0) != 0x80
                 gone = np.minimum.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+            if least:
+                gone = _long_spans(text, gone, *least)
             removed.append(int(gone.sum()))
             spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))
             kept.append(text[~gone].tobytes())
@@ -280,15 +292,18 @@ def _splitters(texts: DataFrame, rows: int, buckets: int, length: int) -> np.nda
     return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found
 
 
-def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False,
+                    least: tuple[int, int] | None = None) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts in a document with a smaller id.
 
     ``docs`` has ``doc_id`` and ``text``, taken as UTF-8 bytes; strings are judged
     on the input. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept`` (the other bytes, binary), one row for
     each input row. With ``whole_characters`` a character goes only if all its
-    bytes do, so that what is kept is text. Null texts are empty. Rows with equal ids never cut each
-    other; a null id counts as larger than all others.
+    bytes do, so that what is kept is text. With ``least``, a number of words and
+    one of bytes, only runs of more words or at least as many bytes are removed.
+    Null texts are empty. Rows with equal ids never cut each other; a null id
+    counts as larger than all others.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
@@ -318,7 +333,7 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
     whole = copies.select(part, row.alias("row"), (F.col("n") - length + 1).alias("size")).groupBy("part").applyInArrow(
         _whole, MARKS)
     return in_parts.cogroup(marks.where("settled").union(more).union(whole).groupBy("part")).applyInArrow(
-        _cut(length, whole_characters), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        _cut(length, whole_characters, least), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

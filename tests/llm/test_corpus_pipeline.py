@@ -22,3 +22,13 @@ def test_rows_with_null_and_repeated_ids_are_documents_like_others(spark, tmp_pa
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         else:
             assert sorted(found, key=str) == sorted((r[:2] for r in rows), key=str)
+
+
+def test_shared_passages_of_short_words_are_cut_and_short_lines_stay(spark):
+    rng = random.Random(6)  # the words are made up
+    short = " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60))
+    line = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(15))
+    rows = [(0, 0, f"First. {short}"), (1, 1, f"SECOND {short}"), (2, 2, f"Third: {line}"), (3, 3, f"FOURTH {line}")]
+    docs = spark.createDataFrame(rows, "row_id bigint, doc_id bigint, text string")
+    kept = {r["doc_id"]: r["text"].strip() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: rows[0][2], 1: "SECOND", 2: rows[2][2], 3: rows[3][2]}
