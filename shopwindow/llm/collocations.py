@@ -31,7 +31,7 @@ from shopwindow.llm.words import word_hashes, word_places
 LEAST = 10
 TOP = 2000
 SCALE = 1_000_000
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 SLOTS, PAGE = 1 << 24, 1 << 16
 FREQUENT, HEAD, TAIL, AHEAD = 1, 2, 4, 8
 
@@ -69,7 +69,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         edges = edges - edges[0]
         begin, end = word_places(low, edges, _BLANK)
         text = np.searchsorted(edges, begin, "right") - 1
-        piece = np.cumsum(_STOP[low], dtype=np.int64)[begin] + text
+        piece = np.cumsum(_STOP[low], dtype=np.int32)[begin] + text
         hashes = mixed(word_hashes(low, begin, end) + salts[first + text])
         yield low, begin, end, first + text, hashes, piece[1:] == piece[:-1]
 
