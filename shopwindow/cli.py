@@ -32,13 +32,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest = sub.add_parser("ingest", help="publish views as wire messages")
     log = ingest.add_mutually_exclusive_group(required=True)
     log.add_argument("--tables", help="folder holding shop_events.parquet")
-    log.add_argument("--csv", help="a headed CSV export of the event log instead")
+    log.add_argument("--csv", nargs="+", help="headed CSV exports of the event log instead: files or folders")
+    ingest.add_argument("--wrapped", action="store_true", help="each record of the exports is one quoted field")
     ingest.add_argument("--topic", default="storefront-activity")
     ingest.add_argument("--brokers", default=None, help="Kafka bootstrap servers")
     ingest.add_argument("--out", default=None, help="record folder when not using Kafka")
 
     backfill = sub.add_parser("backfill", help="rebuild the snapshot from the event log")
-    backfill.add_argument("--tables", required=True, help="folder holding shop_events.parquet")
+    source = backfill.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding shop_events.parquet")
+    source.add_argument("--export", nargs="+", help="wrapped CSV exports instead: each record is one quoted field")
     backfill.add_argument("--snapshot", required=True, help="snapshot table root")
 
     live = argparse.ArgumentParser(add_help=False)
@@ -85,19 +88,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "ingest":
         from shopwindow.operators.events import keep_event_type, to_wire_messages
         from shopwindow.plans.jobs import publish_messages
-        from shopwindow.sources.tables import read_event_log, table_path
+        from shopwindow.sources.tables import read_event_csv, read_event_log, table_path
 
         if not args.brokers and not args.out:
             raise SystemExit("give --brokers or --out")
-        events = (read_event_log(spark, args.csv, "csv") if args.csv
+        events = (read_event_csv(spark, args.csv, args.wrapped, multiline=args.wrapped) if args.csv
                   else read_event_log(spark, table_path(args.tables, "shop_events")))
         sent = publish_messages(to_wire_messages(keep_event_type(events)), args.topic,
                                 args.brokers, args.out)
         print(json.dumps(sent))
     elif args.job == "backfill":
-        from shopwindow.plans.jobs import backfill_snapshot_from_files
+        from shopwindow.plans.jobs import backfill_snapshot_from_export, backfill_snapshot_from_files
 
-        backfill_snapshot_from_files(spark, args.tables, args.snapshot)
+        if args.export:
+            backfill_snapshot_from_export(spark, args.export, args.snapshot)
+        else:
+            backfill_snapshot_from_files(spark, args.tables, args.snapshot)
     elif args.job in ("stream", "ranking"):
         from shopwindow.plans.streams import record_counts
         from shopwindow.sinks.snapshot import SnapshotStore

@@ -5,7 +5,9 @@ All are narrow (no shuffle) and shared by batch and streaming plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwindow.functions import decode_fields, encode_event, parse_event_time, payload_text
@@ -28,14 +30,16 @@ def timed_events(events: DataFrame) -> DataFrame:
             .where(F.col("event_ts").isNotNull()))
 
 
-def counted_log_views(events: DataFrame, kind: str = VIEW) -> DataFrame:
+def counted_log_views(events: DataFrame, kind: str = VIEW,
+                      parse_time: Callable[[str], Column] = parse_event_time) -> DataFrame:
     """The views the counter counts from the raw log: ``event_ts`` and id text.
 
-    A counted view has ``event_type`` exactly ``kind`` and an event time of the
-    form 'yyyy-MM-dd HH:mm:ss UTC'; copies count each time.
+    A counted view has ``event_type`` exactly ``kind`` and an event time that
+    ``parse_time`` reads, by default of the form 'yyyy-MM-dd HH:mm:ss UTC';
+    copies count each time.
     """
     return (keep_event_type(events, kind)
-            .select(parse_event_time("event_time").alias("event_ts"),
+            .select(parse_time("event_time").alias("event_ts"),
                     F.col("product_id").cast("string").alias("product_id"))
             .where(F.col("event_ts").isNotNull()))
 

@@ -7,7 +7,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopwindow import schemas
+from shopwindow.functions import parse_any_event_time, payload_text
 from shopwindow.operators import reports
 from shopwindow.operators.enrich import enrich, typed_snapshot
 from shopwindow.operators.events import counted_log_views, keep_event_type, to_wire_messages
@@ -16,6 +19,8 @@ from shopwindow.session import job_description, scratch_path
 from shopwindow.sinks.files import write_csv_report, write_to_kafka
 from shopwindow.sinks.snapshot import SnapshotStore, read_snapshot_table
 from shopwindow.sources.tables import (
+    read_broker_records,
+    read_event_csv,
     read_event_log,
     read_optional_catalog,
     table_path,
@@ -48,6 +53,24 @@ def publish_messages(messages: DataFrame, topic: str = TOPIC,
     return {"views_sent": int(sent.get.get("views_sent", 0) or 0)}
 
 
+def _publish_views(events: DataFrame, topic: str, bootstrap_servers: str | None) -> DataFrame:
+    """Publish the views among ``events`` and return the messages with the fields they carry.
+
+    Messages published to a record folder are read back from it, so the log is
+    read and encoded once.
+    """
+    messages = to_wire_messages(keep_event_type(events))
+    if bootstrap_servers:
+        publish_messages(messages, topic, bootstrap_servers)
+        return messages
+    spark = events.sparkSession
+    folder = scratch_path(spark, "published_records")
+    publish_messages(messages, topic, folder=folder)
+    carried = T.StructType([schemas.EVENT_LOG[name] for name in schemas.WIRE_COLUMNS])
+    return read_broker_records(spark, folder).select(
+        "key", "value", F.from_json(payload_text("value"), carried).alias("m")).select("key", "value", "m.*")
+
+
 def ingest_views_to_wire(spark: SparkSession, tables_dir: str, topic: str = TOPIC,
                          bootstrap_servers: str | None = None) -> DataFrame:
     """Read the raw log, keep views and publish each as one keyless JSON message.
@@ -60,10 +83,18 @@ def ingest_views_to_wire(spark: SparkSession, tables_dir: str, topic: str = TOPI
         events = read_event_log(spark, path)
     except AnalysisException as err:
         raise FileNotFoundError(f"event log not found at {path}; nothing was sent") from err
-    messages = to_wire_messages(keep_event_type(events))
-    folder = None if bootstrap_servers else scratch_path(spark, "published_records")
-    publish_messages(messages, topic, bootstrap_servers, folder)
-    return messages
+    return _publish_views(events, topic, bootstrap_servers)
+
+
+def ingest_csv_views(spark: SparkSession, path: str | list[str], topic: str = TOPIC,
+                     bootstrap_servers: str | None = None, wrapped: bool = False, multiline: bool = False) -> DataFrame:
+    """Publish the views of CSV event logs, whatever order and number of columns each file has.
+
+    A missing file, or one without a column that messages carry, stops the job
+    with an error before anything is sent. Returns the published messages with the
+    fields they carry.
+    """
+    return _publish_views(read_event_csv(spark, path, wrapped, multiline), topic, bootstrap_servers)
 
 
 def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
@@ -79,6 +110,20 @@ def backfill_snapshot_from_files(spark: SparkSession, tables_dir: str,
     return store.read()
 
 
+def backfill_snapshot_from_export(spark: SparkSession, path: str | list[str],
+                                  store_root: str | None = None) -> DataFrame:
+    """Rebuild the hourly snapshot from wrapped CSV exports, replacing the table as a whole.
+
+    Every record of such an export is one quoted field (``read_event_csv`` tells
+    more), and its times may have the wrapped form. Cells may span lines, so each
+    file is read by one task: split large exports into several files.
+    """
+    events = read_event_csv(spark, path, wrapped=True, multiline=True)
+    store = SnapshotStore(spark, store_root or scratch_path(spark, "snapshot_backfill"))
+    store.replace(count_views(counted_log_views(events, parse_time=parse_any_event_time)))
+    return store.read()
+
+
 def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
                       window_start=None, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Every dashboard output over one enriched snapshot, as lazy DataFrames.

@@ -8,8 +8,11 @@ landing folder of event files in backfills and tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopwindow import schemas
+from shopwindow.sources.csv_logs import csv_layouts
 
 KAFKA_FORMAT = "kafka"
 
@@ -65,13 +68,28 @@ def broker_record_stream(spark: SparkSession, folder: str, file_glob: str | None
 
 def event_file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Raw event-log files dropped into a landing folder (Parquet or headed CSV)."""
+    """Raw event-log files dropped into a landing folder (Parquet or headed CSV).
+
+    CSV files may hold the columns in any order, but all in the same: that of the
+    files present at the start, else the declared one. A file with another header
+    stops the stream with an error instead of mixing up columns.
+    """
     if fmt == "parquet":
         return _file_stream(spark, folder, schemas.EVENT_LOG, file_glob, max_files_per_trigger)
     if fmt != "csv":
         raise ValueError(f"unknown event file format {fmt!r}")
-    reader = (spark.readStream.schema(schemas.EVENT_LOG).option("header", True)
-              .option("mode", "PERMISSIVE").option("escape", '"'))
+    path = _table_pattern(folder, file_glob)
+    try:
+        layouts = list(csv_layouts(spark, path))
+    except FileNotFoundError:
+        layouts = []
+    if len(layouts) > 1:
+        raise ValueError(f"the files at {path} differ in their columns; read them with read_event_csv")
+    types = {f.name: f.dataType for f in schemas.EVENT_LOG.fields}
+    names = layouts[0] if layouts else tuple(types)
+    reader = (spark.readStream.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+              .option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE").option("escape", '"'))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(_table_pattern(folder, file_glob))
+    return reader.csv(path).select(*[
+        (F.col(n).try_cast(t) if n in names else F.lit(None).cast(t)).alias(n) for n, t in types.items()])

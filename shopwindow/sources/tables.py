@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwindow import schemas
+from shopwindow.sources.csv_logs import read_event_csv
+from shopwindow.sources.paths import is_missing_path, table_path
 
-
-def is_missing_path(err: AnalysisException) -> bool:
-    """Whether a read failed only because its location does not exist."""
-    try:
-        condition = err.getCondition() or ""
-    except Exception:
-        condition = ""
-    return "PATH_NOT_FOUND" in condition or "PATH_NOT_FOUND" in str(err)
-
-
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
+__all__ = [
+    "empty_stored_snapshot", "is_missing_path", "read_broker_records", "read_catalog", "read_catalog_changes",
+    "read_closed_windows", "read_event_csv", "read_event_log", "read_optional_catalog", "read_stored_snapshot",
+    "table_path",
+]
 
 
 def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,40 +36,6 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     raise ValueError(f"unknown event log format {fmt!r}")
 
 
-def read_event_csv(spark: SparkSession, path: str, wrapped: bool = False,
-                   multiline: bool = False) -> DataFrame:
-    """A headed CSV export of the clickstream, its columns found by name.
-
-    The export may hold the declared columns in any order; those that messages
-    don't carry may be missing and are null then. A missing message column is an
-    error.
-
-    ``wrapped=True`` reads the damaged export form in which every line is one
-    quoted field holding the real comma-separated record: the line is read as a
-    single column, then split with ``from_csv`` against the declared schema.
-    Its times keep their wrapped text form; parse them with
-    ``parse_any_event_time``.
-
-    ``multiline=True`` accepts quoted cells that span lines, at a price: Spark
-    can then no longer split a file, so each file is read by one task. Leave it
-    off for large exports.
-    """
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("multiLine", multiline).option("escape", '"'))
-    if not wrapped:
-        named = reader.csv(path)  # all text, named by the header
-        missing = [c for c in schemas.WIRE_COLUMNS if c not in named.columns]
-        if missing:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        return named.select(*[
-            (F.col(f.name).try_cast(f.dataType) if f.name in named.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schemas.EVENT_LOG.fields])
-    lines = reader.schema("line STRING").csv(path)
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.EVENT_LOG.fields)
-    parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("r")).select("r.*")
-
-
 def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
     """Broker records dumped to Parquet, in the Kafka source's shape."""
     return spark.read.schema(schemas.BROKER_RECORD).parquet(path)

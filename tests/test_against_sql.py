@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from shopwindow.plans import broker, catalog, event_log, snapshot_reports, streams
+from shopwindow.plans import audit, broker, catalog, event_log, sessions, snapshot_reports, streams, trends
 
 CASES = [
     ("event_scan", event_log.event_scan, event_log.EVENT_SCAN_SQL),
@@ -82,6 +82,10 @@ CASES = [
     ("updated_catalog", catalog.catalog_upsert_job, catalog.UPDATED_CATALOG_SQL),
     ("enriched_after_upsert", catalog.enriched_views_after_upsert,
      catalog.ENRICHED_AFTER_UPSERT_SQL),
+    ("rising_falling", trends.rising_falling_products, trends.RISING_FALLING_PRODUCTS_SQL),
+    ("rolling_kpis", trends.rolling_kpis, trends.ROLLING_KPIS_SQL),
+    ("product_funnel", sessions.product_funnel, sessions.PRODUCT_FUNNEL_SQL),
+    ("reconciliation", audit.snapshot_reconciliation, audit.SNAPSHOT_RECONCILIATION_SQL),
 ]
 
 STREAM_CASES = [
