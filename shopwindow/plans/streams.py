@@ -10,8 +10,10 @@ output tables live in a fresh folder under the session's work root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwindow.operators.windows import count_views
 from shopwindow.schemas import HOURLY_COUNTS
 from shopwindow.session import scratch_path
 from shopwindow.sinks.snapshot import SnapshotStore
@@ -29,6 +31,7 @@ from shopwindow.streaming.jobs import (
     start_table_stream,
     start_update_stream,
 )
+from shopwindow.streaming.ledger import WindowLedger, start_ledger_stream
 
 ENRICHED_COUNTS = T.StructType(HOURLY_COUNTS.fields + [T.StructField("product_name", T.StringType())])
 
@@ -96,6 +99,28 @@ def stream_update_mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read()
 
 
+def run_ledger_job(spark: SparkSession, folder: str, root: str, checkpoint: str,
+                   file_glob: str | None = RECORD_FILES, max_files_per_trigger: int | None = None,
+                   trigger: str = "available_now") -> WindowLedger:
+    """Count the records in ``folder`` into the ledger at ``root``; a restart goes on where the last run stopped."""
+    ledger = WindowLedger(spark, root)
+    records = broker_record_stream(spark, folder, file_glob, max_files_per_trigger)
+    run_to_end(start_ledger_stream(records, ledger, checkpoint, trigger))
+    return ledger
+
+
+def closed_and_late_views(ledger: WindowLedger) -> DataFrame:
+    """Views of every closed window and product: those counted in time, and those that came after it closed.
+
+    Their sum is the window's full count.
+    """
+    keys, none = ["window_start", "window_end", "product_id"], F.lit(0).cast("long")
+    closed = ledger.closed_counts().select(*keys, F.col("view_count").alias("closed_views"), none.alias("late_views"))
+    late = count_views(ledger.late_views()).select(*keys, none.alias("closed_views"), F.col("view_count").alias("late_views"))
+    return closed.unionByName(late).groupBy(*keys).agg(
+        F.sum("closed_views").alias("closed_views"), F.sum("late_views").alias("late_views"))
+
+
 def stream_enriched_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete-mode counts kept joined to catalog names (a stream-static join per batch)."""
     base = scratch_path(spark, "enriched_stream")

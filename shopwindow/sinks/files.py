@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "﻿"  # UTF-8 byte-order mark, so spreadsheet tools detect the encoding
@@ -46,3 +46,12 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> N
     """Publish ``key``/``value`` rows to a Kafka topic (needs the Kafka connector)."""
     (messages.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself; it stays where Spark has no JVM gateway (Spark Connect)."""
+    try:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    except Exception:
+        return

@@ -36,12 +36,12 @@ RANKED_COUNTS = T.StructType([
 ])
 
 
-def _unique(name: str) -> str:
+def unique_name(name: str) -> str:
     """A query name no other active query in the session uses."""
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
 
-def _stream_id(batch: DataFrame, checkpoint: str) -> str:
+def stream_id(batch: DataFrame, checkpoint: str) -> str:
     """The id a stream keeps in its checkpoint; a fresh checkpoint at an old path gives a new one."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
 
@@ -70,12 +70,12 @@ def start_snapshot_stream(counts: DataFrame, store: SnapshotStore, checkpoint: s
     store.init()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch, writer=_stream_id(batch, checkpoint), batch_id=batch_id, stamp_at=stamp_at)
+        store.replace(batch, writer=stream_id(batch, checkpoint), batch_id=batch_id, stamp_at=stamp_at)
         if metrics is not None:
             metrics.append({"batch_id": batch_id, **store.last_metrics})
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).queryName(_unique("hourly_snapshot")))
+              .option("checkpointLocation", checkpoint).queryName(unique_name("hourly_snapshot")))
     return with_trigger(writer, trigger).start()
 
 
@@ -86,10 +86,10 @@ def start_table_stream(counts: DataFrame, table: VersionedTable, checkpoint: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        table.replace(rows, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
+        table.replace(rows, writer=stream_id(batch, checkpoint), batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).queryName(_unique(query_name)))
+              .option("checkpointLocation", checkpoint).queryName(unique_name(query_name)))
     return with_trigger(writer, trigger).start()
 
 
@@ -120,12 +120,12 @@ def start_console_ranking(counts: DataFrame, checkpoint: str, num_rows: int = 20
                   "-------------------------------------------")
             top.orderBy("rank").show(num_rows, truncate=False)
             if table is not None:
-                table.replace(top, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
+                table.replace(top, writer=stream_id(batch, checkpoint), batch_id=batch_id)
         finally:
             top.unpersist()
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(show_batch)
-              .option("checkpointLocation", checkpoint).queryName(_unique("console_ranking")))
+              .option("checkpointLocation", checkpoint).queryName(unique_name("console_ranking")))
     return with_trigger(writer, trigger).start()
 
 
@@ -140,7 +140,7 @@ def start_closed_window_stream(counts: DataFrame, path: str, checkpoint: str,
     rows = counts.withColumn("window_date", utc_date("window_start"))
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .partitionBy("window_date").option("path", path)
-              .option("checkpointLocation", checkpoint).queryName(_unique("closed_windows")))
+              .option("checkpointLocation", checkpoint).queryName(unique_name("closed_windows")))
     return with_trigger(writer, trigger).start()
 
 
@@ -154,10 +154,10 @@ def start_update_stream(counts: DataFrame, store: SnapshotStore, checkpoint: str
     store.init()
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, writer=_stream_id(batch, checkpoint), batch_id=batch_id)
+        store.upsert(batch, writer=stream_id(batch, checkpoint), batch_id=batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_batch)
-              .option("checkpointLocation", checkpoint).queryName(_unique("update_counts")))
+              .option("checkpointLocation", checkpoint).queryName(unique_name("update_counts")))
     return with_trigger(writer, trigger).start()
 
 
