@@ -61,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
                         help="store each snapshot version in one folder per UTC day")
 
     dash = sub.add_parser("dashboard", help="write every dashboard output")
-    dash.add_argument("--tables", required=True, help="folder holding view_snapshot.parquet")
+    dash.add_argument("--tables", help="folder holding view_snapshot.parquet and, if there is one, the catalog")
+    dash.add_argument("--snapshot", help="table root that `stream` or `backfill` writes, instead of view_snapshot")
     dash.add_argument("--out", required=True, help="folder for the outputs and the CSV report")
     dash.add_argument("--top", type=int, default=8, help="length of the rankings (default 8)")
     dash.add_argument("--label", default=None, help="clock-hour scope, e.g. '20:00 - 21:00'")
@@ -128,8 +129,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "dashboard":
         from shopwindow.plans.jobs import dashboard_refresh
 
+        if not args.tables and not args.snapshot:
+            raise SystemExit("give --tables or --snapshot")
         dashboard_refresh(spark, args.tables, args.out, args.top, args.label,
-                          args.window, args.names).show(truncate=False)
+                          args.window, args.names, args.snapshot).show(truncate=False)
     elif args.job == "catalog":
         from shopwindow.plans.catalog import catalog_upsert_job
 

@@ -14,11 +14,14 @@ from pyspark.sql import types as T
 from shopwindow.functions.util import as_col
 from shopwindow.schemas import DECODED_FIELDS, WIRE_COLUMNS
 
-_CORRUPT = "_corrupt_payload"
-_DECODE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in DECODED_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_END = "_end_of_payload"  # key of an element put behind the payload, to see where it ends
+_PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*DECODED_FIELDS, _END]]))
+
+# Spark turns 1.10 into 1.1 when it reads a number as text, so such numbers are quoted first. The pattern goes on
+# from where it last matched, over strings as a whole, so that it never changes what stands inside one.
+_FRACTION = r"[0-9][.eE][-+0-9]"
+_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*[,}\]])")
 
 
 def payload_text(value) -> Column:
@@ -26,45 +29,36 @@ def payload_text(value) -> Column:
     return as_col(value).cast("string")
 
 
-def is_json_value(text) -> Column:
-    """Whether the text is exactly one JSON value.
-
-    Spark's parsers stop after the first value and accept single quotes. So the
-    text must be one element of an array, and no single quote may stand outside
-    its strings.
-    """
-    text = as_col(text)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2
-    outside = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
-    return F.coalesce(alone, F.lit(False)) & ~(F.contains(text, F.lit("'")) & F.contains(outside, F.lit("'")))
-
-
 def decode_event(text) -> Column:
     """Parse a JSON payload into a struct of the four event fields as text.
 
     A JSON string gives its content with escapes decoded; a number gives its
-    digits; JSON null or an absent key gives null; other keys are ignored; keys
-    match case-sensitively. A payload that is not a complete JSON object (null,
-    empty, truncated, an array or a bare value) gives a null struct, even where
-    the parser could have recovered a prefix of it.
+    digits as written; JSON null or an absent key gives null; other keys are
+    ignored; keys match case-sensitively. A payload that is not one complete JSON
+    object (null, empty, truncated, an array or a bare value) gives a null struct.
 
-    The payload is parsed once: select this struct as a column, then read its
-    fields (``decode_messages`` does so).
+    Spark's parser stops after the first value and would ignore what follows. So
+    the payload is parsed as the first of two elements, of which the second is
+    known; both must be there, and nothing else.
     """
-    parsed = F.from_json(as_col(text), _DECODE_SCHEMA, _DECODE_OPTIONS)
-    return F.when(is_json_value(text) & parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT))
+    text = as_col(text)
+    text = F.when(text.rlike(_FRACTION), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}": 1}}]')), _PAYLOAD_SCHEMA,
+                           {"allowSingleQuotes": "false"})
+    whole = lambda found: (F.size(found) == 2) & F.try_element_at(found, F.lit(2))[_END].isNotNull()
+    # The lambda names the parsed elements, so that they are parsed once though used three times.
+    return F.transform(F.array(elements), lambda found: F.when(whole(found), found[0].dropFields(_END)))[0]
 
 
 def decode_fields(text) -> Column:
     """The four event fields of a JSON payload as a multi-column generator.
 
     Use as ``df.select(decode_fields(c).alias(*DECODED_FIELDS))``. Same rules
-    as ``decode_event``: strings give their content with escapes decoded,
-    numbers their digits, null or absent keys null; a payload that is not one
-    complete JSON object gives null in all four fields. A later filter on a field cannot be pushed beneath the
+    as ``decode_event``; a payload that is not one complete JSON object gives null
+    in all four fields. A later filter on a field cannot be pushed beneath the
     parse.
     """
-    return F.json_tuple(F.when(is_json_value(text), as_col(text)), *DECODED_FIELDS)
+    return F.inline_outer(F.array(decode_event(text)))
 
 
 def encode_event(*columns) -> Column:

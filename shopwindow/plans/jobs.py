@@ -151,19 +151,44 @@ def dashboard_outputs(enriched: DataFrame, n: int = 8, label: str | None = None,
     }
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+def dashboard_entries(snapshot: DataFrame, catalog: DataFrame | None = None, n: int = 8) -> DataFrame:
+    """The main dashboard as one table: ``section, position, window_start, product_name, value``.
+
+    ``kpi`` holds total views, products, windows and the leader's views, ``top``
+    the ``n`` leading products, ``detail`` every row of the snapshot. Without a
+    catalog products show their ids.
+    """
+    enriched = enrich(snapshot, catalog)
+    entry = lambda value, name=None: F.struct(F.lit(None).cast("timestamp").alias("window_start"),
+                                              (F.col(name) if name else F.lit(None).cast("string")).alias("product_name"),
+                                              F.col(value).alias("value"))
+    figures = F.posexplode(F.array(entry("total_views"), entry("num_products"), entry("num_windows"),
+                                   entry("top_product_views", "top_product")))
+    kpis = reports.kpis(enriched).select(figures.alias("at", "e")).select(
+        F.lit("kpi").alias("section"), (F.col("at") + 1).cast("long").alias("position"), "e.*")
+    top = reports.top_products(enriched, n).select(
+        F.lit("top"), F.col("rank").cast("long"), F.lit(None).cast("timestamp"), "product_name", "view_count")
+    detail = reports.detail_order(enriched).select(
+        F.lit("detail"), "position", "window_start", "product_name", "view_count")
+    return kpis.union(top).union(detail)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str | None, out_root: str | None = None,
                       n: int = 8, label: str | None = None, window_start=None,
-                      names: list[str] | None = None) -> DataFrame:
+                      names: list[str] | None = None, snapshot_root: str | None = None) -> DataFrame:
     """Produce every dashboard output from the snapshot and optional catalog, and save them.
 
+    The snapshot is ``view_snapshot`` in ``tables_dir`` or, with ``snapshot_root``,
+    the table that the live stream keeps there.
+
     The enriched snapshot is joined once and written under ``out_root``; every
     output is then derived from that table and written next to it (the detail
     report also as CSV). Returns one row per output with its row count and
     location.
     """
     root = out_root or scratch_path(spark, "dashboard")
-    snapshot = typed_snapshot(read_snapshot_table(spark, table_path(tables_dir, "view_snapshot")))
-    catalog = read_optional_catalog(spark, table_path(tables_dir, "product_catalog"))
+    snapshot = typed_snapshot(read_snapshot_table(spark, snapshot_root or table_path(tables_dir, "view_snapshot")))
+    catalog = read_optional_catalog(spark, table_path(tables_dir, "product_catalog")) if tables_dir else None
     enrich(snapshot, catalog).write.parquet(f"{root}/enriched")
     enriched = spark.read.parquet(f"{root}/enriched")
     manifest = []

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwindow.operators.windows import count_views
+from shopwindow.plans.jobs import dashboard_entries
 from shopwindow.schemas import HOURLY_COUNTS
 from shopwindow.session import scratch_path
 from shopwindow.sinks.snapshot import SnapshotStore
@@ -71,6 +72,13 @@ def stream_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def live_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the snapshot stream, then build the dashboard from the table it wrote, without a catalog."""
+    base = scratch_path(spark, "live_dashboard")
+    run_snapshot_job(spark, tables_dir, f"{base}/table", f"{base}/checkpoint")
+    return dashboard_entries(SnapshotStore(spark, f"{base}/table").read())
+
+
 def stream_hourly_views_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete-mode counts, null-id group included; late records still count."""
     base = scratch_path(spark, "complete_counts")
@@ -178,6 +186,20 @@ FROM hourly h LEFT JOIN product_catalog c ON c.product_id = h.product_id
 WHERE h.product_id IS NOT NULL
 """)
 
+LIVE_DASHBOARD_SQL = _record_sql(""",
+snap AS (SELECT * FROM hourly WHERE product_id IS NOT NULL),
+top AS (SELECT product_id, sum(view_count)::BIGINT AS v, row_number() OVER (ORDER BY sum(view_count) DESC, product_id) AS rank
+        FROM snap GROUP BY 1)
+SELECT 'kpi' AS section, 1::BIGINT AS position, NULL::TIMESTAMP AS window_start, NULL AS product_name,
+       coalesce(sum(view_count), 0)::BIGINT AS value FROM snap
+UNION ALL SELECT 'kpi', 2, NULL, NULL, count(DISTINCT product_id) FROM snap
+UNION ALL SELECT 'kpi', 3, NULL, NULL, count(DISTINCT window_start) FROM snap
+UNION ALL SELECT 'kpi', 4, NULL, coalesce(max(product_id), '—'), coalesce(max(v), 0) FROM top WHERE rank = 1
+UNION ALL SELECT 'top', rank, NULL, product_id, v FROM top WHERE rank <= 8
+UNION ALL SELECT 'detail', row_number() OVER (ORDER BY window_start, view_count DESC, product_id), window_start, product_id,
+                 view_count FROM snap
+""")
+
 CONSOLE_RANKING_SQL = _record_sql("""
 SELECT * FROM (
   SELECT window_start, window_end, product_id, view_count,

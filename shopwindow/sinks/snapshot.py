@@ -59,8 +59,9 @@ class SnapshotStore:
     """A snapshot table that is replaced atomically and can be read at any time."""
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None,
-                 partition_by_date: bool = False):
-        """``partition_by_date`` stores each version in one folder per UTC window
+                 partition_by_date: bool = False, readable_seconds: float = 3600):
+        """``keep_versions`` and ``readable_seconds`` say how long outdated versions
+        stay (see ``VersionedTable``). ``partition_by_date`` stores each version in one folder per UTC window
         date, so ``read_stored(first_day, last_day)`` reads only those days."""
         self.spark = spark
         self.root = root.rstrip("/")
@@ -71,7 +72,8 @@ class SnapshotStore:
         self.table = VersionedTable(
             spark, self.root, schema, keep_versions,
             partition_by=[DATE_COLUMN] if partition_by_date else None,
-            cluster_by=["window_start", "product_id"] if partition_by_date else None)
+            cluster_by=["window_start", "product_id"] if partition_by_date else None,
+            readable_seconds=readable_seconds)
         self.last_metrics: dict[str, int] = {}
 
     def init(self) -> bool:

@@ -2,10 +2,11 @@
 
 Plain Parquet or JDBC overwrites are not atomic: a reader can see a half-
 deleted or half-written table. A ``VersionedTable`` never overwrites. Each
-write goes to a fresh folder ``<root>/v-<n>-<uuid>``; only after that write
-has committed is one small record appended under ``<root>/_commits/b=<n div
-1000>``. Readers take the newest committed version, so they see either the old
-content or the new one, never a mix. A write that dies half way leaves an
+write goes to a fresh folder ``<root>/v-<uuid>``; only after that write has
+ended does it take the next version number ``n`` and append one small record
+under ``<root>/_commits/b=<n div 1000>``. Readers take the newest committed
+version, so they see either the old content or the new one, never a mix, and of
+several writers the last to finish wins, however long each took. A write that dies half way leaves an
 uncommitted folder that no reader looks at.
 
 Each commit names its writer (for a stream, its checkpoint location) and batch
@@ -14,6 +15,7 @@ id, so a micro-batch replayed after a restart is recognised and skipped.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwindow.session import job_description
+from shopwindow.sinks.files import remove_folder
 from shopwindow.sources.tables import is_missing_path
 
 COMMIT_SCHEMA = T.StructType([
@@ -49,11 +52,13 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  keep_versions: int | None = None, commits_per_bucket: int = 1000,
-                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
+                 readable_seconds: float = 3600):
         """``keep_versions`` bounds the storage a long-running writer uses: once
         more than that many versions written by this object exist, its oldest
-        ones are deleted. Versions written by other runs are never touched.
-        None keeps everything.
+        ones are deleted, but none before it has been out of date for
+        ``readable_seconds``, so that readers who began with it can finish.
+        Versions written by other runs are never touched. None keeps everything.
 
         ``partition_by`` writes each version in folders per value of those
         columns, so readers filtering on them skip whole folders. Rows are
@@ -68,7 +73,8 @@ class VersionedTable:
         self.commits_per_bucket = commits_per_bucket
         self.partition_by = list(partition_by or [])
         self.cluster_by = list(cluster_by or [])
-        self._written: list[str] = []
+        self.readable_seconds = readable_seconds
+        self._written: list[tuple[str, float]] = []  # own versions and when each was committed
         self._last: Commit | None = None  # the last commit this object made
 
     # -- commit log -------------------------------------------------------------
@@ -161,19 +167,17 @@ class VersionedTable:
         """Write ``df`` as the table's whole new content and commit it.
 
         A (writer, batch_id) pair that is already committed is not written
-        again; its existing commit is returned. The version follows the newest
-        one in the log, whoever wrote it.
+        again; its existing commit is returned. The version number is taken when
+        the rows are written, so it follows every write that ended before.
         """
         done = self.replayed(writer, batch_id)
         if done is not None:
             return done
-        latest = self.latest_commit()
-        version = (latest.version + 1) if latest else 0
-        path = f"{self.root}/v-{version:08d}-{uuid.uuid4().hex[:12]}"
-        counter = Observation(f"rows_v{version}_{uuid.uuid4().hex[:6]}")
+        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        counter = Observation(f"rows_{uuid.uuid4().hex[:12]}")
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         observed = rows.observe(counter, F.count(F.lit(1)).alias("n"))
-        with job_description(self.spark, f"shopwindow: write version {version} of {self.root}"):
+        with job_description(self.spark, f"shopwindow: write a version of {self.root}"):
             if self.partition_by:
                 ranged = observed.repartitionByRange(*self.partition_by, *self.cluster_by)
                 ranged.write.partitionBy(*self.partition_by).parquet(path)
@@ -184,30 +188,47 @@ class VersionedTable:
         except Exception:
             # No task ran (empty input), so no metrics were produced; count what was written.
             row_count = self.spark.read.schema(self.schema).parquet(path).count()
+        version = self._next_version()
         commit = self.spark.createDataFrame(
             [(version, path, writer, batch_id, row_count)],
             "version long, path string, writer string, batch_id long, row_count long")
         with job_description(self.spark, f"shopwindow: commit version {version} of {self.root}"):
             (commit.withColumn("committed_at", F.current_timestamp())
              .coalesce(1).write.mode("append").parquet(self._bucket_path(version)))
-        self._written.append(path)
+        self._written.append((path, time.monotonic()))
         self._drop_superseded()
         self._last = Commit(version, path, writer, batch_id, row_count)
         return self._last
 
+    def _next_version(self) -> int:
+        """Take the number after the newest committed version; no other writer gets the same."""
+        latest = self.latest_commit()
+        version = latest.version + 1 if latest else 0
+        while not self._claim(version):
+            version += 1
+        return version
+
+    def _claim(self, version: int) -> bool:
+        """Create the marker of a version number; False if it exists."""
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:  # Spark Connect
+            return True
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_claims/{version}")
+        fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        try:
+            return fs.createNewFile(marker)
+        except Exception:
+            if fs.exists(marker):  # another writer was faster
+                return False
+            raise
+
     def _drop_superseded(self) -> None:
-        """Delete this writer's own versions beyond ``keep_versions`` (oldest first)."""
-        if not self.keep_versions:
-            return
-        while len(self._written) > self.keep_versions:
-            old = self._written.pop(0)
-            try:
-                jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-                fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-                fs.delete(jvm_path, True)
-            except Exception:
-                # Without a JVM gateway (Spark Connect) superseded versions stay.
+        """Delete this writer's own versions beyond ``keep_versions`` that no reader should need any more."""
+        while self.keep_versions and len(self._written) > self.keep_versions:
+            outdated = time.monotonic() - self._written[1][1]  # since its successor came
+            if outdated < self.readable_seconds:
                 return
+            remove_folder(self.spark, self._written.pop(0)[0])
 
     # -- reading ----------------------------------------------------------------
     def read(self) -> DataFrame | None:

@@ -89,6 +89,7 @@ CASES = [
 ]
 
 STREAM_CASES = [
+    ("live_dashboard", streams.live_dashboard_job, streams.LIVE_DASHBOARD_SQL),
     ("stream_complete", streams.stream_hourly_views_complete, broker.HOURLY_VIEWS_SQL),
     ("stream_closed_windows", streams.stream_closed_windows_append, streams.CLOSED_WINDOWS_SQL),
     ("stream_enriched", streams.stream_enriched_snapshot, streams.ENRICHED_COUNTS_SQL),

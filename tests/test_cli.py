@@ -26,7 +26,11 @@ def test_ingest_then_stream(spark, sf_small, scratch):
     assert main(["ingest", "--tables", sf_small, "--out", f"{scratch}/topic"]) == 0
     assert main(["stream", "--records", f"{scratch}/topic", "--snapshot", f"{scratch}/snap",
                  "--checkpoint", f"{scratch}/cp", "--available-now"]) == 0
-    assert SnapshotStore(spark, f"{scratch}/snap").read().count() > 0
+    rows = SnapshotStore(spark, f"{scratch}/snap").read().count()
+    assert main(["dashboard", "--snapshot", f"{scratch}/snap", "--out", f"{scratch}/dash"]) == 0  # the live table, no catalog
+    detail = spark.read.parquet(f"{scratch}/dash/detail_report")
+    assert rows == detail.count() > 0
+    assert detail.where("product_name <> product_id").isEmpty()
 
 
 def test_ingest_from_csv_then_ranking(spark, scratch, capsys):

@@ -174,4 +174,4 @@ def test_dashboard_refresh_writes_every_output(spark, sf_small, scratch):
 
 def test_headline_figures_decode_the_records_once(spark, sf_small):
     plan = broker.kpis(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("json_tuple") == 1
+    assert plan.count("from_json") == 1

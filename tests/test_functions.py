@@ -128,3 +128,20 @@ def test_decoders_agree_on_awkward_payloads(spark, payload, expected):
     by_struct = tuple(struct) if struct is not None else (None, None, None, None)
     assert by_generator == expected
     assert by_struct == expected
+
+
+def test_numbers_keep_their_digits_and_payloads_end_where_they_should(spark):
+    # Payloads made up for the test, some damaged on purpose.
+    good = {'{"product_id": 1.10, "user_id":-2.50e+03 ,"event_type":"at 1.10, 2.0}"}': ("1.10", "-2.50e+03", "at 1.10, 2.0}"),
+            '{"n":[1.0,{"a":2.00}],"product_id":7}': ("7", None, None), '{"user_id":12345678901234567890123}': (None, "12345678901234567890123", None)}
+    bad = ['{"product_id":01.5}', '{"product_id":1.}', '{"product_id":1.5}]', '{"product_id":1},{"product_id":1}]', "[{}]", "3", "null"]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select(decode_event("t").alias("m")).collect()
+    assert [tuple(r["m"][c] for c in ("product_id", "user_id", "event_type")) for r in rows[:3]] == list(good.values())
+    assert all(r["m"] is None for r in rows[3:])
+
+
+def test_no_count_form_rounds_up(spark):
+    texts = {"1.9999999999999999999e0": 1, ".9999999999999999999": 0, "-.9999999999999999999": 0, "19.99999999999999999999e-1": 1,
+             "1.5e3": 1500, "+7.9": 7}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_count("t")).collect()
+    assert {r[0]: r[1] for r in found} == texts

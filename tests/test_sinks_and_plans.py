@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopwindow.operators import reports
 from shopwindow.operators.enrich import enrich
@@ -16,6 +17,7 @@ from shopwindow.operators.ranking import global_row_number
 from shopwindow.plans import broker, event_log, snapshot_reports
 from shopwindow.sinks.files import BOM, write_csv_report
 from shopwindow.sinks.snapshot import SnapshotStore, init_snapshot_table, read_snapshot_table
+from shopwindow.sinks.versioned import VersionedTable
 from shopwindow.sources.tables import read_event_csv, read_stored_snapshot
 
 UTC = dt.timezone.utc
@@ -150,8 +152,8 @@ def test_top_n_uses_a_distributed_top_k(spark, sf_small):
 
 def test_broker_payload_is_parsed_once(spark, sf_small):
     plan = _plan(broker.hourly_views(spark, sf_small))
-    assert plan.count("json_tuple") == 1
-    assert "from_json" not in plan
+    assert plan.count("from_json") == 1
+    assert "json_tuple" not in plan
 
 
 def test_no_query_runs_python_per_row(spark, sf_small):
@@ -167,7 +169,7 @@ def test_missing_event_log_is_an_error(spark, scratch):
 
 
 def test_superseded_versions_of_this_writer_are_dropped(spark, scratch):
-    store = SnapshotStore(spark, f"{scratch}/snap", keep_versions=2)
+    store = SnapshotStore(spark, f"{scratch}/snap", keep_versions=2, readable_seconds=0)
     for n in range(4):
         store.replace(_counts(spark, [(10, "a", n)]))
     versions = sorted(p.name for p in Path(f"{scratch}/snap").glob("v-*"))
@@ -200,7 +202,6 @@ def test_published_messages_decode_to_exactly_their_fields(spark, sf_small, odd_
 
 def test_commit_log_rolls_over_into_buckets(spark, scratch):
     from shopwindow.schemas import HOURLY_COUNTS
-    from shopwindow.sinks.versioned import VersionedTable
 
     table = VersionedTable(spark, f"{scratch}/t", HOURLY_COUNTS, commits_per_bucket=2)
     for batch in range(5):
@@ -264,3 +265,30 @@ def test_multiline_csv_cells_need_the_opt_in(spark, scratch):
     assert rows[0].category_code == "home.\nlamps"
     assert rows[0].category_id == 1999999999999999999
     assert rows[1].event_type == "cart"
+
+
+def test_the_last_write_to_finish_is_read(spark, scratch):
+    """A slow write that began first but ended last is the current version, whatever came in between."""
+    table = lambda: VersionedTable(spark, f"{scratch}/table", T.StructType([T.StructField("n", T.LongType())]))
+    value = lambda n: spark.range(n, n + 1).toDF("n")
+    slow, between = table(), [1, 2]
+
+    class Slow(VersionedTable):
+        def _next_version(self):  # its rows are written; two other writers finish before it commits
+            while between:
+                table().replace(value(between.pop(0)))
+            return super()._next_version()
+
+    slow = Slow(spark, slow.root, slow.schema)
+    slow.replace(value(99))
+    assert [r["n"] for r in table().read().collect()] == [99]
+    assert not table()._claim(table().latest_commit().version)
+
+
+def test_a_reader_outlasts_later_writes(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/snap", keep_versions=1)
+    store.replace(_counts(spark, [(10, "a", 5)]))
+    reading = store.read()
+    for n in range(3):
+        store.replace(_counts(spark, [(10, "a", n)]))
+    assert [r["view_count"] for r in reading.collect()] == [5]

@@ -68,3 +68,11 @@ def test_audit_tells_a_stored_zero_from_no_row(spark):
         ("c", 2, 5, "differs"), ("d", None, 4, "missing")]
     assert sorted(map(tuple, audit.audit_summary(found).collect())) == [
         ("differs", 1, 2, 5), ("extra", 2, 1, 0), ("match", 1, 3, 3), ("missing", 2, 0, 5)]
+
+
+def test_dashboard_of_an_empty_snapshot(spark):
+    from shopwindow.plans.jobs import dashboard_entries
+    from shopwindow.schemas import HOURLY_COUNTS
+
+    assert sorted(map(tuple, dashboard_entries(spark.createDataFrame([], HOURLY_COUNTS)).collect())) == [
+        ("kpi", 1, None, None, 0), ("kpi", 2, None, None, 0), ("kpi", 3, None, None, 0), ("kpi", 4, None, "—", 0)]
