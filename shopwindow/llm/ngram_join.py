@@ -176,10 +176,14 @@ def _with_leaders(percent: int, turn: int):
         postings = postings[np.lexsort((postings["class"], postings["place"], postings["gram"]))]
         starts, lengths = _lists(postings)
         starts, place = np.repeat(starts, lengths), np.arange(len(postings)) - np.repeat(starts, lengths)
-        found = [(starts[place > i] + i, np.flatnonzero(place > i)) for i in range(turn * LEADERS, (turn + 1) * LEADERS)]
-        leader, member = (np.concatenate(x) for x in zip(*found))
-        apart = postings["group"][leader] != postings["group"][member]
-        return _pair_table(postings[leader[apart]], postings[member[apart]], percent)
+        found = [_PAIRS.empty_table()]
+        for i in range(turn * LEADERS, (turn + 1) * LEADERS):
+            member = np.flatnonzero(place > i)
+            member = member[postings["group"][starts[member] + i] != postings["group"][member]]
+            for at in range(0, len(member), PAIRS_AT_ONCE):
+                some = member[at:at + PAIRS_AT_ONCE]
+                found.append(_pair_table(postings[starts[some] + i], postings[some], percent))
+        return pa.concat_tables(found)
 
     return count
 
