@@ -21,6 +21,7 @@ from shopwindow.llm.shingles import word_hashes
 
 BUCKETS = 1 << 16
 BLOCK = 1 << 20
+TARGET_TEXTS = 50_000  # labelled texts that the target model learns from, at most
 
 
 def _features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +103,17 @@ def resampled(docs: DataFrame, share: float, seed: int = 7) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sample from all documents as large a share as is good and not toxic among the labelled."""
+    """Sample from all documents as large a share as is good and not toxic among the labelled.
+
+    The model of all texts counts every document. That of the target learns from
+    at most ``TARGET_TEXTS`` good ones, chosen by a hash of their ids: so few ids
+    reach the documents by a broadcast, and no text is shuffled to its label.
+    Without labels every document is selected.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("is_target")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality is not null").select("doc_id", good)
     labels = labels.groupBy("doc_id").agg(F.min("is_target").alias("is_target"))
     share = labels.agg(F.avg(F.col("is_target").cast("int"))).first()[0]
-    return resampled(docs.join(labels, "doc_id", "left"), 1.0 if share is None else share)
+    target = labels.where("is_target").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_TEXTS)
+    return resampled(docs.join(F.broadcast(target), "doc_id", "left"), 1.0 if share is None else share)

@@ -4,7 +4,7 @@ from importlib.resources import files
 
 from pyspark.sql import functions as F
 from shopwindow.llm.licences import document_licences, licensed_texts
-from shopwindow.llm.quality import highest, resampled
+from shopwindow.llm.quality import highest, quality_sample, resampled
 
 
 def test_canonical_texts_match_and_others_do_not(spark):
@@ -51,3 +51,18 @@ def test_cut_is_exact_with_ties(spark):
     for k in (0, 1, 2345, 5000):
         got = {r["id"] for r in highest(table, "key", k, "id").where("selected").collect()}
         assert got == {r["id"] for r in table.orderBy(F.desc("key"), "id").limit(k).collect()}
+
+
+def test_target_model_learns_from_good_labelled_texts(spark, tmp_path):
+    texts = [(i, "calm river stone" if i % 2 else "buy now click") for i in range(200)]  # made up for the test
+    labels = [(i, i % 2, 0) for i in range(0, 60)] + [(61, 1, 1), (63, None, 0), (None, 1, 0), (1, 1, 0)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/none/documents.parquet")
+    labels = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/some/labels.parquet")
+    labels.limit(0).write.parquet(f"{tmp_path}/none/labels.parquet")
+    found = quality_sample(spark, f"{tmp_path}/some").collect()
+    weights = [[r["log_weight"] for r in found if r["doc_id"] % 2 == good] for good in (0, 1)]
+    assert len(found) == 200 and max(weights[0]) < min(weights[1])
+    assert quality_sample(spark, f"{tmp_path}/none").where("selected").count() == 200
