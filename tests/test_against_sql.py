@@ -86,6 +86,7 @@ CASES = [
     ("rolling_kpis", trends.rolling_kpis, trends.ROLLING_KPIS_SQL),
     ("product_funnel", sessions.product_funnel, sessions.PRODUCT_FUNNEL_SQL),
     ("reconciliation", audit.snapshot_reconciliation, audit.SNAPSHOT_RECONCILIATION_SQL),
+    ("dead_letter", audit.dead_letter_job, audit.DEAD_LETTER_SQL),
 ]
 
 STREAM_CASES = [

@@ -76,3 +76,16 @@ def test_dashboard_of_an_empty_snapshot(spark):
 
     assert sorted(map(tuple, dashboard_entries(spark.createDataFrame([], HOURLY_COUNTS)).collect())) == [
         ("kpi", 1, None, None, 0), ("kpi", 2, None, None, 0), ("kpi", 3, None, None, 0), ("kpi", 4, None, "—", 0)]
+
+
+def test_records_are_rejected_for_the_first_reason(spark):
+    # Payloads made up for the test, some damaged on purpose.
+    time = '"event_time":"2026-03-01 10:00:00 UTC"'
+    payloads = [None, b"", b'{"event_type":"view"', b"[]", b'{"event_type":"view","product_id":1}', b'{"event_type":"view","event_time":"N/A"}',
+                f'{{"event_type":"view",{time},"product_id":null}}'.encode(), f'{{"event_type":"view",{time},"product_id":1}}'.encode(),
+                b'{"event_type":"View"}', b"{}"]
+    rows = spark.createDataFrame([("t", 0, i, p) for i, p in enumerate(payloads)], "topic string, partition int, offset long, value binary")
+    found = audit.rejected_records(rows).orderBy("offset").collect()
+    assert [(r["offset"], r["reason"]) for r in found] == [
+        (0, "payload"), (1, "payload"), (2, "payload"), (3, "payload"), (4, "event_time"), (5, "event_time"), (6, "product_id")]
+    assert [r["value"] if r["value"] is None else bytes(r["value"]) for r in found] == payloads[:7]
