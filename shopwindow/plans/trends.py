@@ -16,6 +16,11 @@ def rising_falling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.hourly_changes(snapshot(spark, tables_dir), catalog(spark, tables_dir))
 
 
+def surging_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hour, the products furthest above their own usual views at that time of day."""
+    return trends.surging_products(snapshot(spark, tables_dir), catalog=catalog(spark, tables_dir))
+
+
 def rolling_kpis(spark: SparkSession, tables_dir: str, hours: int = ROLLING_HOURS,
                  summaries_path: str | None = None) -> DataFrame:
     """Headline figures of the last ``hours`` hours as of every stored hour.
@@ -45,6 +50,17 @@ LEFT JOIN product_catalog c ON c.product_id = k.product_id
 WHERE k.window_start <= (SELECT max(window_start) FROM snap)
 """
 
+SURGING_PRODUCTS_SQL = "WITH " + ENRICHED_SNAPSHOT_SQL + """,
+usual AS (
+  SELECT e.window_start, e.product_id, e.product_name, e.view_count,
+         (SELECT coalesce(sum(b.view_count), 0) FROM snap b, range(1, 8) d(n)
+          WHERE b.product_id = e.product_id AND b.window_start = e.window_start - to_days(d.n::INTEGER))::BIGINT AS earlier_views
+  FROM e WHERE e.window_start >= (SELECT min(window_start) FROM snap) + INTERVAL 7 DAY)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY 7 * view_count - earlier_views DESC, product_id)::BIGINT AS rank,
+       product_id, product_name, view_count, earlier_views
+FROM usual WHERE 7 * view_count > earlier_views QUALIFY rank <= 8
+"""
+
 ROLLING_KPIS_SQL = "WITH " + ENRICHED_SNAPSHOT_SQL + f""",
 spans AS (SELECT DISTINCT window_start + INTERVAL 1 HOUR - INTERVAL {ROLLING_HOURS} HOUR AS span_start,
                  window_start + INTERVAL 1 HOUR AS span_end FROM snap),

@@ -83,6 +83,7 @@ CASES = [
     ("enriched_after_upsert", catalog.enriched_views_after_upsert,
      catalog.ENRICHED_AFTER_UPSERT_SQL),
     ("rising_falling", trends.rising_falling_products, trends.RISING_FALLING_PRODUCTS_SQL),
+    ("surging_products", trends.surging_products, trends.SURGING_PRODUCTS_SQL),
     ("rolling_kpis", trends.rolling_kpis, trends.ROLLING_KPIS_SQL),
     ("product_funnel", sessions.product_funnel, sessions.PRODUCT_FUNNEL_SQL),
     ("reconciliation", audit.snapshot_reconciliation, audit.SNAPSHOT_RECONCILIATION_SQL),

@@ -89,3 +89,13 @@ def test_records_are_rejected_for_the_first_reason(spark):
     assert [(r["offset"], r["reason"]) for r in found] == [
         (0, "payload"), (1, "payload"), (2, "payload"), (3, "payload"), (4, "event_time"), (5, "event_time"), (6, "product_id")]
     assert [r["value"] if r["value"] is None else bytes(r["value"]) for r in found] == payloads[:7]
+
+
+def test_surges_are_measured_against_the_same_hour_of_the_week_before(spark):
+    rows = [(at(f"{d:02d} 10"), "steady", 100) for d in range(1, 10)] + [
+        (at("01 10"), "old", 70), (at("08 10"), "old", 10), (at("08 10"), "new", 5), (at("08 11"), "zero", 0),
+        (at("09 10"), "old", 10), (at("08 09"), "early", 3), (at("09 10"), "a", 5), (at("09 10"), "b", 5)]
+    found = trends.surging_products(spark.createDataFrame(rows, SNAPSHOT), n=2).orderBy("window_start", "rank").collect()
+    assert [(clock(r[0]), r["rank"], r["product_id"], r["view_count"], r["earlier_views"]) for r in found] == [
+        ("08 10", 1, "new", 5, 0), ("09 10", 1, "old", 10, 10), ("09 10", 2, "a", 5, 0)]
+    assert trends.surging_products(spark.createDataFrame([], SNAPSHOT)).count() == 0
