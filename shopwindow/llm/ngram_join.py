@@ -9,7 +9,10 @@ still reach the threshold are compared in full.
 Texts with equal sets form one class and are joined once. In a few turns, every
 group of classes is first compared with the most similar of some leaders, which
 connects large groups of near copies by few pairs; then all pairs across the
-groups found so far follow, so that no link between groups is lost.
+groups found so far follow, so that no link between groups is lost. An n-gram
+that only one group has cannot be part of such a link. Each text first learns
+how many of its n-grams other groups have too, which tells most pairs that
+cannot link before they are written.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ LEADERS = 4
 TRIES = 2
 TURNS = 2
 POSTING = np.dtype([("gram", "<u8"), ("class", "<i8"), ("group", "<i8"), ("size", "<i4"), ("place", "<i4")])
+CROSSING = np.dtype(POSTING.descr + [("before", "<i4")])
 
 
 def _classes(grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,26 +80,40 @@ def _added(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.tobytes()]})
 
 
-def _frequency_levels(summaries: DataFrame) -> np.ndarray:
-    """How frequent the n-grams of each counter are: 0 for the usual, one more for each doubling."""
+def _global_order(summaries: DataFrame, postings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of all n-grams and its fragments.
+
+    Gives a level for each counter, 0 for n-grams of usual frequency and one more
+    for each doubling, and for each level its first fragment and their number.
+    Within a level, n-grams follow by their hash.
+    """
     chunks = (summaries.where("chunk is not null").select("chunk", "counts").groupBy("chunk")
               .applyInPandas(_added, "chunk int, counts binary").collect())
     counts = np.concatenate([np.frombuffer(r["counts"], np.uint64) for r in sorted(chunks, key=lambda r: r["chunk"])]
                             or [np.zeros(COUNTERS, np.uint64)])
-    return np.log2(1 + counts / max(8.0, 1.5 * counts.mean())).astype(np.uint8)
+    levels = np.log2(1 + counts / max(8.0, 1.5 * counts.mean())).astype(np.uint8)
+    number = 1 + np.minimum(np.bincount(levels, counts), postings).astype(np.uint64) // np.uint64(FRAGMENT_ROWS)
+    number[0] = max(8, number[0])
+    return levels, np.cumsum(number) - number, number
+
 
+def _fragments(grams: np.ndarray, order: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    levels, first, number = order
+    level = levels[grams % np.uint64(COUNTERS)]
+    return first[level] + ((grams >> np.uint64(32)) * number[level] >> np.uint64(32))
 
-def _dealt(rows: np.ndarray, fragments: int) -> pa.RecordBatch:
-    """Postings packed by fragment of the global order."""
-    part = ((rows["gram"] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+
+def _dealt(rows: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    """Postings packed by the part that each belongs to."""
     order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(fragments + 1))
+    parts, edges = np.unique(part[order], return_index=True)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(fragments, dtype=np.int32)),
-         packed_column(rows[order].tobytes(), edges * POSTING.itemsize)], ["fragment", "postings"])
+        [pa.array(parts.astype(np.int32)),
+         packed_column(rows[order].tobytes(), np.append(edges, len(rows)) * rows.dtype.itemsize)],
+        ["fragment", "postings"])
 
 
-def _beginnings(words: int, percent: int, fragments: int, levels):
+def _beginnings(words: int, percent: int, order):
     """Postings of the first n-grams of each set in the global order."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +124,27 @@ def _beginnings(words: int, percent: int, fragments: int, levels):
             for a, b in row_blocks(starts, BLOCK):
                 grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
                 size, classes = _classes(grams, text, b - a)
-                order = np.lexsort((grams, levels.value[grams % np.uint64(COUNTERS)], text))
+                ranks = np.lexsort((grams, order.value[0][grams % np.uint64(COUNTERS)], text))
                 place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 keep = (place <= size[text] - -(-percent * size[text] // 100)) & (classes == wanted[a:b])[text]
                 rows = np.empty(int(keep.sum()), POSTING)
-                rows["gram"], rows["class"] = grams[order][keep], classes[text[keep]]
+                rows["gram"], rows["class"] = grams[ranks][keep], classes[text[keep]]
                 rows["group"] = group[a:b][text[keep]]
                 rows["size"], rows["place"] = size[text[keep]], place[keep]
                 found.append(rows)
-            yield _dealt(np.concatenate(found) if found else np.empty(0, POSTING), fragments)
+            rows = np.concatenate(found) if found else np.empty(0, POSTING)
+            yield _dealt(rows, _fragments(rows["gram"], order.value))
 
     return post
 
 
-def _fragment(rows: pa.Table) -> np.ndarray:
+def _unpacked(rows: pa.Table, kind: np.dtype = POSTING) -> np.ndarray:
+    return np.frombuffer(packed_bytes(rows.column("postings").combine_chunks())[0].tobytes(), kind)
+
+
+def _fragment(rows: pa.Table, kind: np.dtype = POSTING) -> np.ndarray:
     """The postings of one fragment, sorted by n-gram and class, each once."""
-    data = packed_bytes(rows.column("postings").combine_chunks())[0]
-    found = np.frombuffer(data.tobytes(), POSTING)
+    found = _unpacked(rows, kind)
     found = found[np.lexsort((found["class"], found["gram"]))]
     new = np.ones(len(found), bool)
     new[1:] = (found["gram"][1:] != found["gram"][:-1]) | (found["class"][1:] != found["class"][:-1])
@@ -188,9 +210,52 @@ def _with_leaders(percent: int, turn: int):
     return count
 
 
+def _held_by_several_groups(portions: int):
+    """Postings of n-grams that more than one group has, dealt by class."""
+
+    def keep(rows: pa.Table) -> pa.Table:
+        postings = _fragment(rows)
+        starts, lengths = _lists(postings)
+        other = postings["group"] != np.repeat(postings["group"][starts], lengths)
+        several = np.logical_or.reduceat(other, starts) if len(starts) else other
+        postings = postings[np.repeat(several, lengths)]
+        high = postings["class"].astype(np.uint64) >> np.uint64(32)
+        return pa.Table.from_batches([_dealt(postings, high * np.uint64(portions) >> np.uint64(32))])
+
+    return keep
+
+
+def _with_counts_before(order):
+    """Postings with the number of earlier ones of their class, dealt to the fragments again."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        postings = _unpacked(rows)
+        postings = postings[np.lexsort((postings["place"], postings["class"]))]
+        new = np.ones(len(postings), bool)
+        new[1:] = postings["class"][1:] != postings["class"][:-1]
+        counted = np.empty(len(postings), CROSSING)
+        for name in POSTING.names:
+            counted[name] = postings[name]
+        at = np.arange(len(postings))
+        counted["before"] = at - np.maximum.accumulate(np.where(new, at, 0))
+        return pa.Table.from_batches([_dealt(counted, _fragments(counted["gram"], order.value))])
+
+    return count
+
+
+def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets in different groups that share an n-gram may reach the threshold.
+
+    Before it they share at most the n-grams that several groups have, from it on all that the smaller rest holds.
+    """
+    most = np.minimum(left["before"], right["before"]).astype(np.int64) + np.minimum(
+        left["size"] - left["place"], right["size"] - right["place"])
+    return (100 + percent) * most >= percent * (left["size"].astype(np.int64) + right["size"])
+
+
 def _across_groups(percent: int):
     def count(rows: pa.Table) -> pa.Table:
-        postings = _fragment(rows)
+        postings = _fragment(rows, CROSSING)
         group = postings["group"]
         order = np.lexsort((postings["size"], group, postings["gram"]))
         postings, group = postings[order], group[order]
@@ -205,7 +270,9 @@ def _across_groups(percent: int):
             end = max(begin + 1, int(np.searchsorted(before, before[begin] + PAIRS_AT_ONCE, "right")) - 1)
             n = others[begin:end]
             right = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(ends[begin:end], n)
-            found.append(_pair_table(np.repeat(postings[begin:end], n), postings[right], percent))
+            left, right = np.repeat(postings[begin:end], n), postings[right]
+            may = _may_link(left, right, percent)
+            found.append(_pair_table(left[may], right[may], percent))
             begin = end
         return pa.concat_tables(found) if found else _PAIRS.empty_table()
 
@@ -270,27 +337,31 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sets = stored(docs.mapInArrow(_summaries(words), _SUMMARY),
-                  "ngram-sets")
-    levels = spark.sparkContext.broadcast(_frequency_levels(sets))
-    sets = sets.where("chunk is null").drop("chunk", "counts")
+    summaries = stored(docs.mapInArrow(_summaries(words), _SUMMARY), "ngram-sets")
+    sets = summaries.where("chunk is null").drop("chunk", "counts")
     classes = sets.where("size > 0").groupBy("class").agg(
         F.min("doc_id").alias("first"), F.max("size").alias("size"))
     total = classes.agg(F.sum("size")).first()[0] or 0
-    fragments = max(8, total * (104 - percent) // 100 // FRAGMENT_ROWS)
+    order = _global_order(summaries, total * (104 - percent) // 100)
+    portions = int(order[2].sum())
+    order = spark.sparkContext.broadcast(order)
     texts = docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first"))).select("class", "text")
 
-    def overlaps(groups: DataFrame, count) -> DataFrame:
+    def postings(groups: DataFrame) -> DataFrame:
         grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
             "class", F.coalesce("root", "class").alias("group"), "text")
-        postings = grouped.mapInArrow(_beginnings(words, percent, fragments, levels), _POSTED)
-        return _summed(postings.groupBy("fragment").applyInArrow(count, _PAIR_COLUMNS)).where(_can_reach(percent))
+        return grouped.mapInArrow(_beginnings(words, percent, order), _POSTED)
+
+    def overlaps(posted: DataFrame, count) -> DataFrame:
+        return _summed(posted.groupBy("fragment").applyInArrow(count, _PAIR_COLUMNS)).where(_can_reach(percent))
 
     groups = spark.createDataFrame([], "id bigint, root bigint")
     for turn in range(TURNS):
-        led = stored(_most_similar(overlaps(groups, _with_leaders(percent, turn))), "leader-pairs")
+        led = stored(_most_similar(overlaps(postings(groups), _with_leaders(percent, turn))), "leader-pairs")
         groups = components(groups.union(stored(_linked(led, texts, words, percent), "leader-links")))
-    crossing = stored(overlaps(groups, _across_groups(percent)), "crossing-pairs")
+    foreign = (postings(groups).groupBy("fragment").applyInArrow(_held_by_several_groups(portions), _POSTED)
+               .groupBy("fragment").applyInArrow(_with_counts_before(order), _POSTED))
+    crossing = stored(overlaps(foreign, _across_groups(percent)), "crossing-pairs")
     more = stored(_linked(crossing, texts, words, percent), "crossing-links")
     groups = components(groups.select("id", "root").union(more))
 
