@@ -28,12 +28,16 @@ BLOCK = 1 << 18
 
 @dataclass
 class LanguageCodes:
-    """``weights[gram, bit]`` votes for a bit; ``codes[language, bit]`` is 1 or -1."""
+    """``weights[gram, bit]`` votes for a bit; ``codes[language, bit]`` is 1 or -1.
+
+    ``usual[language]`` is the mean vote of the n-grams it was learned from for its own codeword.
+    """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    usual: np.ndarray
 
 
 def letters_only(text: Column) -> Column:
@@ -92,7 +96,7 @@ def fit_languages(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageCo
     docs = docs.where("text is not null and lang is not null").select("lang", "text")
     rows = docs.groupBy("lang").count().collect()
     if not rows:
-        return LanguageCodes([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+        return LanguageCodes([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros(0))
     share = F.create_map(*[x for r in rows for x in (F.lit(r["lang"]), F.lit(min(1.0, most_rows / r["count"])))])
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counts = (chosen.select("lang", letters_only(F.col("text"))).mapInArrow(_count, "lang string, counts binary")
@@ -107,26 +111,35 @@ def fit_languages(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageCo
         inside = grams[side > 0].mean(0) if (side > 0).any() else grams.mean(0)
         outside = grams[side < 0].mean(0) if (side < 0).any() else grams.mean(0)
         weights[:, bit] = np.log(inside / outside)
-    trust = np.abs(grams @ weights).min(0)
-    return LanguageCodes(languages, codes, weights, trust / trust.sum() if trust.sum() else trust + 1)
+    votes = grams @ weights
+    trust = np.abs(votes).min(0)
+    trust = trust / trust.sum() if trust.sum() else trust + 1
+    return LanguageCodes(languages, codes, weights, trust, (votes * codes) @ trust)
 
 
-def _decoded(model: LanguageCodes, votes: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The language of the nearest codeword and its share of the belief, from mean votes by bit."""
+def _decoded(model: LanguageCodes, votes: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nearest codeword, its share of the belief and the vote for it against the usual, from mean votes by bit."""
     margin = votes * np.minimum(grams, 60)[:, None]
     loss = np.logaddexp(0, -margin[:, None, :] * model.codes[None]) @ model.trust
     belief = np.exp(loss.min(1, keepdims=True) - loss)
-    return loss.argmin(1), belief.max(1) / belief.sum(1)
+    best = loss.argmin(1)
+    vote, usual = (votes * model.codes[best]) @ model.trust, model.usual[best]
+    near = np.divide(vote, usual, out=np.ones(len(vote)), where=usual > 0)
+    return best, belief.max(1) / belief.sum(1), near
 
 
 def told_languages(docs: DataFrame, model: LanguageCodes, ambiguous_below: float = 0.7) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` from 0 to 1 and ``ambiguous``, from whole texts alone.
-
-    A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model knows no language. All other columns pass through; columns
-    of the names above are replaced.
+    """``docs`` with ``lang_pred``, ``score`` from 0 to 1, ``ambiguous`` and ``nearness``, from whole texts alone.
+
+    ``nearness`` compares the mean vote of the text's n-grams for the codeword
+    chosen with that of the texts it was learned from. It is near 1 as a rule, low
+    for texts in a language that was never learned, and always 1 if only one
+    language was. A text that is null or has no letter is
+    ``und`` with score and nearness 0, as is every text if the model knows no
+    language. All other columns pass through; columns of the names above are
+    replaced.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+    names = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous", "nearness")]
     kept = docs.select(*names)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -146,14 +159,17 @@ def told_languages(docs: DataFrame, model: LanguageCodes, ambiguous_below: float
                                        np.stack([edges[:-1], ends], 1).ravel())[::2]
                 votes[a:b] += np.where((ends > edges[:-1])[:, None], sums, 0)
         count = np.maximum(lengths - GRAM + 1, 1)
-        best, score = _decoded(model, votes / count[:, None], count) if model.languages else (None, np.zeros(len(texts)))
+        nothing = np.zeros(len(texts))
+        best, score, near = _decoded(model, votes / count[:, None], count) if model.languages else (None, nothing, nothing)
         pred = np.array(model.languages, object)[best] if model.languages else np.full(len(texts), UNDETERMINED)
-        return pd.DataFrame({"lang_pred": np.where(known, pred, UNDETERMINED), "score": np.where(known, score, 0.0)})
+        return pd.DataFrame({"lang_pred": np.where(known, pred, UNDETERMINED), "score": np.where(known, score, 0.0),
+                             "nearness": np.where(known, near, 0.0)})
 
-    told = F.pandas_udf(tell, "lang_pred string, score double")
-    return (kept.withColumn("_told", told(F.coalesce(letters_only(F.col("text")), F.lit(""))))
+    told = F.pandas_udf(tell, "lang_pred string, score double, nearness double")
+    letters = F.when(F.col("text").rlike(r"\p{L}"), letters_only(F.col("text"))).otherwise("")
+    return (kept.withColumn("_told", told(letters))
             .select(*names, "_told.lang_pred", "_told.score",
-                    (F.col("_told.score") < ambiguous_below).alias("ambiguous")))
+                    (F.col("_told.score") < ambiguous_below).alias("ambiguous"), "_told.nearness"))
 
 
 def held_out() -> Column:

@@ -51,10 +51,10 @@ def byte_level_encoding(definition: str):
 
     letters = _byte_letters()
     model = json.loads(definition)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(letters[c] for c in word): i
              for word, i in model["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
@@ -72,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), disallowed_special=()), end).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end).astype("<u4")
                 n = len(ids)
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b]))

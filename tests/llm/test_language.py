@@ -17,7 +17,7 @@ def test_held_out_texts_and_odd_ones(spark):
     learn = [(i, write(rng, lang, rng.randint(5, 80)), lang, "x") for i in range(100) for lang in ENDINGS]
     model = fit_languages(spark.createDataFrame(learn + [(0, None, "aa", ""), (0, "a", None, "")], schema))
     asked = [(i, write(rng, lang, 30), lang, "x") for i in range(50) for lang in ENDINGS]
-    asked += [(100, write(rng, "bb", 300_000), "bb", "x"), (101, None, "und", ""), (102, "", "und", ""), (103, " 12 !", "und", "")]
+    asked += [(100, write(rng, "bb", 300_000), "bb", "x"), (101, None, "und", ""), (102, "", "und", ""), (103, " 12 !", "und", ""), (104, "\u0301", "und", "")]
     found = told_languages(spark.createDataFrame(asked, schema), model).collect()
     assert len(found) == len(asked)
     assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.99

@@ -15,13 +15,12 @@ def test_ids_equal_those_of_the_tokenizer(definition):
     from tokenizers import Tokenizer
 
     usual = Tokenizer.from_str(definition)
-    usual.encode_special_tokens = True
     ours = packing.byte_level_encoding(definition)
     rng = random.Random(1)
     parts = ["a", "Bee", "é", " ", "  ", "\n", "\t", "'s", "12", "!", "　", "<|endoftext|>", "\0", "\r\n", "x y", "日本"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
-        assert ours.encode_to_numpy(text, disallowed_special=()).tolist() == usual.encode(text, add_special_tokens=False).ids
+        assert ours.encode_to_numpy(text, allowed_special="all").tolist() == usual.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_cover_documents_and_sequences_have_no_gaps(spark, definition):
