@@ -21,11 +21,22 @@ from shopwindow.llm.common import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number the rows; drop documents in which no language can be told, those without letters."""
+    """Number the rows; drop documents in a language that the labelled ones don't teach.
+
+    Texts without letters are dropped, null ones too. So are texts of ``JUDGED_LENGTH``
+    characters or more that are far from the codeword of every learned language;
+    shorter ones can't be judged and stay. With one labelled language there is nothing
+    to be far from; with none, no language can be told and all documents go. An
+    empty table stays empty.
+    """
     rows = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(
         "row_id", F.monotonically_increasing_id())
-    told = language.told_languages(rows, language.fit_languages(docs.where(~language.held_out())))
-    return told.where(F.col("lang_pred") != language.UNDETERMINED).select(*rows.columns)
+    model = language.fit_languages(docs.where(~language.held_out()))
+    names = {c: c if c == "text" else f"_{c}" for c in rows.columns}  # apart from those that the prediction adds
+    told = language.told_languages(rows.select(*[F.col(c).alias(name) for c, name in names.items()]), model)
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (
+        (F.length("text") < JUDGED_LENGTH) | (F.col("nearness") >= LEAST_NEARNESS))
+    return told.where(known).select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def by_row(docs: DataFrame) -> DataFrame:
@@ -67,6 +78,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.packed_documents(docs, packing.tokenizer_definition())
 
 
+JUDGED_LENGTH = 200
+LEAST_NEARNESS = 0.2
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 200
 STAGES = [

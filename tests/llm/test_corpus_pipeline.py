@@ -32,3 +32,21 @@ def test_shared_passages_of_short_words_are_cut_and_short_lines_stay(spark):
     docs = spark.createDataFrame(rows, "row_id bigint, doc_id bigint, text string")
     kept = {r["doc_id"]: r["text"].strip() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert kept == {0: rows[0][2], 1: "SECOND", 2: rows[2][2], 3: rows[3][2]}
+
+
+def test_only_documents_in_learned_languages_stay(spark):
+    rng = random.Random(8)  # the words are made up; each language has its own letters
+
+    def write(letters, words):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(words))
+
+    known = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr"}
+    rows = [(i, write(letters, 80), lang, "kept") for i in range(60) for lang, letters in known.items()]
+    rows += [(500, write("stuvwx", 80), None, "other"), (501, write("stuvwx", 4), None, "short"),
+             (502, None, "aa", "null"), (503, "12 34", "aa", "digits")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score string")
+    stay = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert stay.columns == [*docs.columns, "row_id"]
+    found = [r["score"] for r in stay.collect()]
+    assert found.count("kept") == 180 and sorted(set(found)) == ["kept", "short"]
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
