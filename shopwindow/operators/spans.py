@@ -16,6 +16,7 @@ from shopwindow.operators.enrich import name_products
 
 BLOCK_HOURS = (24, 6, 1)
 _SECONDS = 3600
+ROWS_AT_ONCE = 50_000
 
 
 def _hour(ts: str) -> Column:
@@ -59,9 +60,13 @@ def span_kpis(summaries: DataFrame, spans: DataFrame, catalog: DataFrame | None
     the hour and at least an hour apart. Returns both with ``total_views``,
     ``num_products``, ``num_windows`` and the leading product: the one with the
     largest total, a tie going to the smaller id as text.
+
+    Every summary belongs to many spans, so the products are dealt to tasks of
+    about ``ROWS_AT_ONCE`` summaries first; the blocks of all spans go to each.
     """
     span = ["span_start", "span_end"]
-    found = _cover(spans).join(summaries, ["hours", "block"])
+    dealt = summaries.repartition(1 + summaries.count() // ROWS_AT_ONCE, "product_id")
+    found = dealt.join(F.broadcast(_cover(spans)), ["hours", "block"])
     totals = found.groupBy(*span, "product_id").agg(F.sum("views").alias("views"), F.sum("num_windows").alias("num_windows"))
     leader = F.min(F.when(F.col("product_id").isNotNull(), F.struct((-F.col("views")).alias("views"), "product_id")))
     figures = totals.groupBy(*span).agg(

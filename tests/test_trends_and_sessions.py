@@ -48,6 +48,16 @@ def test_any_span_equals_a_recount(spark):
     assert {(clock(r[0]), clock(r[1]), *r[2:]) for r in found} == expected
 
 
+def test_summaries_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(spans, "ROWS_AT_ONCE", 100)
+    rows = [(at(f"01 {h:02d}"), f"p{p}", 1) for h in range(24) for p in range(20)]
+    summaries = spans.span_summaries(spark.createDataFrame(rows, SNAPSHOT)).localCheckpoint()
+    found = spans.span_kpis(summaries, spans.trailing_spans(summaries, 24))
+    assert {r["num_products"] for r in found.collect()} == {20}
+    dealt = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [product_id" in dealt and f"], {1 + summaries.count() // 100}" in dealt
+
+
 def test_funnel_counts_sessions_not_events(spark):
     rows = [(1, "s", "view"), (1, "s", "view"), (1, "s", "purchase"),  # bought without a cart event
             (1, "t", "cart"), (1, "t", "view"), (1, "u", "View"), (1, "u", "cart"),  # u never viewed it
