@@ -6,7 +6,11 @@ cut into fragments; each fragment counts by itself how much of the beginnings
 two texts share there, and the counts are summed for every pair. Pairs that can
 still reach the threshold are compared in full.
 
-Texts with equal sets form one class and are joined once. In a few turns, every
+Texts with equal sets form one class and are joined once. A text that has too many
+n-grams of its own cannot link with any other; half of all n-grams, chosen by
+their hash, are counted to tell such texts, which take no part in the join.
+
+In a few turns, every
 group of classes is first compared with the most similar of some leaders, which
 connects large groups of near copies by few pairs; then all pairs across the
 groups found so far follow, so that no link between groups is lost. An n-gram
@@ -33,7 +37,8 @@ BLOCK = 1 << 20
 COUNTERS = 1 << 20
 CHUNKS = 16
 FRAGMENT_ROWS = 750_000
-PAIRS_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 100_000
+COUNTED_AT_ONCE = 2_000_000
 LEADERS = 4
 TRIES = 2
 TURNS = 2
@@ -52,27 +57,78 @@ def _classes(grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarra
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "size", "class", "chunk", "counts"]
+        names = ["doc_id", "size", "class", "counted", "chunk", "counts"]
         for batch in batches:
             data, starts = packed_bytes(batch.column(1))
-            sizes, classes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            sizes, classes, counted = np.zeros((3, len(batch)), np.int64)
             for a, b in row_blocks(starts, BLOCK):
                 grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
                 sizes[a:b], classes[a:b] = _classes(grams, text, b - a)
+                counted[a:b] = np.bincount(text[_counted(grams)], minlength=b - a)
                 seen += np.bincount(grams % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
             nothing = pa.nulls(len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0),
+                [batch.column(0), pa.array(sizes), pa.array(classes, mask=sizes == 0), pa.array(counted),
                  nothing.cast(pa.int32()), nothing.cast(pa.binary())], names)
         nothing = pa.nulls(CHUNKS).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [nothing, nothing, nothing, pa.array(range(CHUNKS), pa.int32()),
+            [nothing, nothing, nothing, nothing, pa.array(range(CHUNKS), pa.int32()),
              pa.array([x.tobytes() for x in np.split(seen, CHUNKS)], pa.binary())], names)
 
     return summarise
 
 
-_SUMMARY = "doc_id bigint, size bigint, class bigint, chunk int, counts binary"
+_SUMMARY = "doc_id bigint, size bigint, class bigint, counted bigint, chunk int, counts binary"
+
+
+def _counted(grams: np.ndarray) -> np.ndarray:
+    """Whether an n-gram is in the half that tells texts which cannot link."""
+    return grams & np.uint64(1) == 0
+
+
+def _owner(classes: np.ndarray) -> np.ndarray:
+    return classes.astype(np.uint64) & np.uint64(0xFFFFFFFF)
+
+
+def _held(words: int, parts: int):
+    """The counted n-grams of each class, dealt by hash; half of the bits of each name n-gram and class."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = packed_bytes(batch.column(0))
+            for a, b in row_blocks(starts, 8 * BLOCK):
+                grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
+                owner = _owner(_classes(grams, text, b - a)[1])[text]
+                some = _counted(grams)
+                grams, owner = grams[some], owner[some]
+                yield _dealt(grams >> np.uint64(1) << np.uint64(32) | owner,
+                             (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32))
+
+    return deal
+
+
+def _shared_by_owner(rows: pa.Table) -> pa.Table:
+    """How many n-grams of a part each class shares with others.
+
+    Where bits of different n-grams or classes agree, too many count as shared, never too few.
+    """
+    held = np.unique(_unpacked(rows, np.dtype("<u8")))
+    grams = held >> np.uint64(32)
+    same = grams[1:] == grams[:-1]
+    shared = np.append(same, False) | np.append(False, same) if len(held) else np.zeros(0, bool)
+    owners, counts = np.unique(held[shared] & np.uint64(0xFFFFFFFF), return_counts=True)
+    return pa.table({"owner": owners.astype(np.int64), "shared": counts.astype(np.int64)})
+
+
+def _that_may_link(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The classes whose sets don't have too many n-grams that no other set has."""
+    total = classes.agg(F.sum("counted")).first()[0] or 0
+    shared = (docs.select("text").mapInArrow(_held(words, max(8, total // COUNTED_AT_ONCE)), _POSTED)
+              .groupBy("fragment").applyInArrow(_shared_by_owner, "owner bigint, shared bigint")
+              .groupBy("owner").agg(F.sum("shared").alias("shared")))
+    own = F.col("counted") - F.coalesce("shared", F.lit(0))
+    return (classes.withColumn("owner", F.col("class").bitwiseAND(F.lit(0xFFFFFFFF))).join(shared, "owner", "left")
+            .where(100 * (F.col("size") - own) >= percent * F.col("size")).select("first", "class", "size"))
 
 
 def _added(rows: pd.DataFrame) -> pd.DataFrame:
@@ -285,6 +341,15 @@ def _can_reach(percent: int):
     return (100 + percent) * (F.col("shared") + more) >= percent * (F.col("a_size") + F.col("b_size"))
 
 
+def _can_reach_in_all(percent: int):
+    """Whether a pair may reach the threshold, if all that the beginnings of both share was counted.
+
+    Up to where the first of the two beginnings ends nothing else is shared, and beyond it at most the rest of that set.
+    """
+    rest = F.ceil(percent * F.greatest("a_size", "b_size") / 100) - 1
+    return (100 + percent) * (F.col("shared") + rest) >= percent * (F.col("a_size") + F.col("b_size"))
+
+
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(
         F.sum("shared").alias("shared"), *[F.max(c).alias(c) for c in _PAIRS.names[3:]])
@@ -340,12 +405,14 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     summaries = stored(docs.mapInArrow(_summaries(words), _SUMMARY), "ngram-sets")
     sets = summaries.where("chunk is null").drop("chunk", "counts")
     classes = sets.where("size > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first"), F.max("size").alias("size"))
+        F.min("doc_id").alias("first"), F.max("size").alias("size"), F.max("counted").alias("counted"))
+    classes = stored(_that_may_link(classes, docs, words, percent), "ngram-classes")
     total = classes.agg(F.sum("size")).first()[0] or 0
     order = _global_order(summaries, total * (104 - percent) // 100)
     portions = int(order[2].sum())
     order = spark.sparkContext.broadcast(order)
-    texts = docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first"))).select("class", "text")
+    texts = stored(docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first")))
+                   .select("class", "text"), "ngram-texts")
 
     def postings(groups: DataFrame) -> DataFrame:
         grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
@@ -361,7 +428,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         groups = components(groups.union(stored(_linked(led, texts, words, percent), "leader-links")))
     foreign = (postings(groups).groupBy("fragment").applyInArrow(_held_by_several_groups(portions), _POSTED)
                .groupBy("fragment").applyInArrow(_with_counts_before(order), _POSTED))
-    crossing = stored(overlaps(foreign, _across_groups(percent)), "crossing-pairs")
+    crossing = stored(overlaps(foreign, _across_groups(percent)).where(_can_reach_in_all(percent)), "crossing-pairs")
     more = stored(_linked(crossing, texts, words, percent), "crossing-links")
     groups = components(groups.select("id", "root").union(more))
 

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from shopwindow.llm import ngram_join
 from shopwindow.llm.components import components
 from shopwindow.llm.ngram_join import similar_texts
 
@@ -43,6 +44,29 @@ def test_components_equal_those_of_all_pairs(spark, words, percent):
     assert sorted(map(tuple, similar_texts(docs, words, percent).collect())) == expected(rows, words, percent)
 
 
+def test_texts_that_share_single_phrases_are_not_paired(spark, monkeypatch):
+    # Texts made up for the test: each two share one phrase, and two of them are near copies.
+    texts = [[f"w{i}x{j}" for j in range(400)] for i in range(30)]
+    for i in range(30):
+        for j in range(i):
+            for text, at in ((texts[i], j), (texts[j], i)):
+                text[at * 10:at * 10 + 4] = [f"p{i}x{j}x{k}" for k in range(4)]
+    texts.append(texts[7][:-5])
+    rows = {}
+
+    def stored(df, label):
+        df = original(df, label)
+        rows[label] = rows.get(label, 0) + df.count()
+        return df
+
+    original = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", stored)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = similar_texts(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i for i in range(30)} | {30: 7}
+    assert (rows["leader-pairs"], rows["crossing-pairs"], rows["ngram-texts"]) == (1, 0, 2)
+
+
 def test_empty_table_and_repeated_ids(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert similar_texts(docs).count() == 0
