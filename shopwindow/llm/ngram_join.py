@@ -43,7 +43,7 @@ LEADERS = 4
 TRIES = 2
 TURNS = 2
 POSTING = np.dtype([("gram", "<u8"), ("class", "<i8"), ("group", "<i8"), ("size", "<i4"), ("place", "<i4")])
-CROSSING = np.dtype(POSTING.descr + [("before", "<i4")])
+CROSSING = np.dtype(POSTING.descr + [("before", "<i4"), ("after", "<i4")])
 
 
 def _classes(grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +229,17 @@ def _pair_table(left: np.ndarray, right: np.ndarray, percent: int) -> pa.Table:
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("a_size", pa.int32()),
                     ("b_size", pa.int32()), ("a_last", pa.int32()), ("b_last", pa.int32()),
                     ("a_group", pa.int64()), ("b_group", pa.int64())])
+
+
+def _merged(found: list[pa.Table]) -> pa.Table:
+    """The overlaps that one fragment counted in several portions, each pair once."""
+    if len(found) < 2:
+        return found[0] if found else _PAIRS.empty_table()
+    most = _PAIRS.names[3:]
+    merged = pa.concat_tables(found).group_by(["a", "b"]).aggregate([("shared", "sum"), *[(c, "max") for c in most]])
+    return merged.select(["a", "b", "shared_sum", *[f"{c}_max" for c in most]]).rename_columns(_PAIRS.names).cast(_PAIRS)
+
+
 _POSTED = "fragment int, postings binary"
 _PAIR_COLUMNS = ("a bigint, b bigint, shared bigint, a_size int, b_size int, a_last int, b_last int, "
                  "a_group bigint, b_group bigint")
@@ -261,7 +272,7 @@ def _with_leaders(percent: int, turn: int):
             for at in range(0, len(member), PAIRS_AT_ONCE):
                 some = member[at:at + PAIRS_AT_ONCE]
                 found.append(_pair_table(postings[starts[some] + i], postings[some], percent))
-        return pa.concat_tables(found)
+        return _merged(found)
 
     return count
 
@@ -282,7 +293,7 @@ def _held_by_several_groups(portions: int):
 
 
 def _with_counts_before(order):
-    """Postings with the number of earlier ones of their class, dealt to the fragments again."""
+    """Postings with the numbers of earlier and later ones of their class, dealt to the fragments again."""
 
     def count(rows: pa.Table) -> pa.Table:
         postings = _unpacked(rows)
@@ -294,6 +305,8 @@ def _with_counts_before(order):
             counted[name] = postings[name]
         at = np.arange(len(postings))
         counted["before"] = at - np.maximum.accumulate(np.where(new, at, 0))
+        number = np.diff(np.append(np.flatnonzero(new), len(at)))
+        counted["after"] = np.repeat(number, number) - counted["before"] - 1
         return pa.Table.from_batches([_dealt(counted, _fragments(counted["gram"], order.value))])
 
     return count
@@ -302,11 +315,15 @@ def _with_counts_before(order):
 def _may_link(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Whether two sets in different groups that share an n-gram may reach the threshold.
 
-    Before it they share at most the n-grams that several groups have, from it on all that the smaller rest holds.
+    Before it they share at most the n-grams that several groups have. From it on they share at most all that the
+    smaller rest holds, and no more than such n-grams in both beginnings and what follows the beginning that ends first.
     """
-    most = np.minimum(left["before"], right["before"]).astype(np.int64) + np.minimum(
-        left["size"] - left["place"], right["size"] - right["place"])
-    return (100 + percent) * most >= percent * (left["size"].astype(np.int64) + right["size"])
+    sizes = left["size"].astype(np.int64), right["size"].astype(np.int64)
+    beyond = -(-percent * np.maximum(*sizes) // 100) - 1
+    most = np.minimum(left["before"], right["before"]) + np.minimum(
+        np.minimum(sizes[0] - left["place"], sizes[1] - right["place"]),
+        1 + np.minimum(left["after"], right["after"]) + beyond)
+    return (100 + percent) * most >= percent * (sizes[0] + sizes[1])
 
 
 def _across_groups(percent: int):
@@ -330,7 +347,7 @@ def _across_groups(percent: int):
             may = _may_link(left, right, percent)
             found.append(_pair_table(left[may], right[may], percent))
             begin = end
-        return pa.concat_tables(found) if found else _PAIRS.empty_table()
+        return _merged(found)
 
     return count
 
