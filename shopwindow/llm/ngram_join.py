@@ -17,6 +17,10 @@ groups found so far follow, so that no link between groups is lost. An n-gram
 that only one group has cannot be part of such a link. Each text first learns
 how many of its n-grams other groups have too, which tells most pairs that
 cannot link before they are written.
+
+Before two texts are compared in full, short marks of their sets are: these differ
+in no more bits than the sets in n-grams. So texts are sent only for pairs that
+are similar indeed.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import packed_bytes, packed_column, row_blocks, stored
+from shopwindow.llm.common import likely_among, packed_bytes, packed_column, row_blocks, stored
 from shopwindow.llm.components import components
 from shopwindow.llm.shingles import mixed, shingle_sets
 
@@ -42,6 +46,7 @@ COUNTED_AT_ONCE = 2_000_000
 LEADERS = 4
 TRIES = 2
 TURNS = 2
+MARK_WORDS = 16  # of 64 bits
 POSTING = np.dtype([("gram", "<u8"), ("class", "<i8"), ("group", "<i8"), ("size", "<i4"), ("place", "<i4")])
 CROSSING = np.dtype(POSTING.descr + [("before", "<i4"), ("after", "<i4")])
 
@@ -383,6 +388,49 @@ def _most_similar(pairs: DataFrame) -> DataFrame:
     return best.select("pair.a", "pair.b").distinct()
 
 
+def _marked(words: int):
+    """Each class with its text and mark, which has a bit for each hash value that an odd number of n-grams has.
+
+    Other texts under the same id are left out.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = packed_bytes(batch.column(2))
+            wanted = batch.column(0).to_numpy(zero_copy_only=False)
+            marks, own = np.zeros((len(batch), MARK_WORDS), np.uint64), np.zeros(len(batch), bool)
+            for a, b in row_blocks(starts, BLOCK):
+                grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
+                own[a:b] = _classes(grams, text, b - a)[1] == wanted[a:b]
+                bit = (grams >> np.uint64(32)) % np.uint64(64 * MARK_WORDS)
+                np.bitwise_xor.at(marks[a:b], (text, (bit >> np.uint64(6)).astype(np.int64)),
+                                  np.uint64(1) << (bit & np.uint64(63)))
+            marks = packed_column(marks.tobytes(), np.arange(len(batch) + 1) * 8 * MARK_WORDS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, marks], ["class", "size", "text", "mark"]).filter(pa.array(own))
+
+    return mark
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """Pairs with columns of both classes."""
+    side = lambda s: texts.select(F.col("class").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in columns])
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", *[f"{s}_{c}" for c in columns for s in "ab"])
+
+
+def _with_similar_marks(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may reach the threshold by the sizes and marks of their sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = sum(batch.column(c).to_numpy(zero_copy_only=False) for c in (2, 3))
+            left, right = (np.frombuffer(packed_bytes(batch.column(c))[0].tobytes(), np.uint64) for c in (4, 5))
+            apart = np.bitwise_count(left ^ right).reshape(-1, MARK_WORDS).sum(1, dtype=np.int64)
+            yield batch.select([0, 1]).filter(pa.array((100 + percent) * (sizes - apart) >= 2 * percent * sizes))
+
+    return _with_both(pairs, texts, "size", "mark").mapInArrow(compare, "a bigint, b bigint")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
 
@@ -400,10 +448,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 similar[a:b] = 100 * both >= percent * (np.bincount(text, minlength=b - a) - both)
             yield batch.select([0, 1]).filter(pa.array(similar))
 
-    left = texts.select(F.col("class").alias("a"), F.col("text").alias("a_text"))
-    right = texts.select(F.col("class").alias("b"), F.col("text").alias("b_text"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    pairs = stored(_with_similar_marks(pairs, texts, percent), "similar-pairs")
+    texts = likely_among(texts.select("class", "text"), "class", pairs.select("a").union(pairs.select("b")))
+    return _with_both(pairs, texts, "text").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -428,8 +475,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     order = _global_order(summaries, total * (104 - percent) // 100)
     portions = int(order[2].sum())
     order = spark.sparkContext.broadcast(order)
-    texts = stored(docs.join(classes.select("first", "class"), F.col("doc_id").eqNullSafe(F.col("first")))
-                   .select("class", "text"), "ngram-texts")
+    firsts = likely_among(docs, "doc_id", classes.select("first")).join(classes, F.col("doc_id").eqNullSafe(F.col("first")))
+    texts = stored(firsts.select("class", "size", "text").mapInArrow(
+        _marked(words), "class bigint, size bigint, text string, mark binary"), "ngram-texts")
 
     def postings(groups: DataFrame) -> DataFrame:
         grouped = texts.join(groups.withColumnRenamed("id", "class"), "class", "left").select(

@@ -3,6 +3,7 @@ import re
 
 import pytest
 from shopwindow.llm import ngram_join
+from shopwindow.llm.common import likely_among
 from shopwindow.llm.components import components
 from shopwindow.llm.ngram_join import similar_texts
 
@@ -67,6 +68,32 @@ def test_texts_that_share_single_phrases_are_not_paired(spark, monkeypatch):
     assert (rows["leader-pairs"], rows["crossing-pairs"], rows["ngram-texts"]) == (1, 0, 2)
 
 
+def test_texts_are_sent_only_for_similar_pairs(spark, monkeypatch):
+    # Texts made up for the test: three that share five in six n-grams, and a near copy of the first.
+    shared = [f"w{i}" for i in range(84)]
+    texts = [shared + [f"{x}{i}" for i in range(16)] for x in "abc"]
+    texts.append(texts[0][:-1])
+    sent, original = [], ngram_join.likely_among
+
+    def likely_among(df, column, keys):
+        sent.append(original(df, column, keys))
+        return sent[-1]
+
+    monkeypatch.setattr(ngram_join, "likely_among", likely_among)
+    docs = spark.createDataFrame([*enumerate(" ".join(t) for t in texts), *((i, " ".join(f"{i}x{j}" for j in range(40))) for i in range(10, 200))],
+                                 "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similar_texts(docs).collect()}
+    assert {i for i, c in found.items() if i != c} == {3} and found[3] == 0
+    assert sent[0].count() < 20 and [s.count() for s in sent[1:]] == [2, 0, 0]
+
+
+def test_few_rows_stay_besides_those_with_a_wanted_key(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS x")
+    keys = rows.where("x % 500 = 0 OR x IS NULL")
+    left = {r["x"] for r in likely_among(rows, "x", keys).collect()}
+    assert left >= {None, *range(0, 20_000, 500)} and len(left) < 1000
+
+
 def test_empty_table_and_repeated_ids(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert similar_texts(docs).count() == 0
