@@ -132,6 +132,8 @@ class WindowLedger:
             raise ValueError(f"{self.root} belongs to another stream; start it from that checkpoint or in a new folder")
         if last and batch_id <= last.batch_id:
             return
+        # Payloads are decoded once, though late views are looked for after the counting.
+        batch = batch.select("timestamp", "event_ts", "product_id", "user_id").persist(StorageLevel.MEMORY_AND_DISK)
         # One small row per window and product; records that are no views share those without a window.
         hour = F.expr("timestamp_seconds(unix_seconds(event_ts) - pmod(unix_seconds(event_ts), 3600))")
         counts = batch.groupBy(hour.alias("window_start"), "product_id").agg(
@@ -144,6 +146,7 @@ class WindowLedger:
                 self._write(batch, counts, stream, batch_id, last)
         finally:
             counts.unpersist()
+            batch.unpersist()
 
     def _closes(self, latest: int | None) -> Column:
         """Whether a window is closed once ``latest`` is the latest event time seen."""

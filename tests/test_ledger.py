@@ -45,6 +45,22 @@ def test_windows_close_once_and_late_views_are_kept(spark, scratch):
     assert [(r["product_id"], r["view_count"]) for r in kept.open_counts().collect()] == [("4", 1)]
 
 
+def test_late_views_are_found_without_reading_the_batch_again(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    kept = WindowLedger(spark, f"{scratch}/ledger")
+    for i, events in enumerate(BATCHES[:3]):
+        batch = timed_records(records(spark, *events))
+        kept.add(batch.mapInArrow(counting, batch.schema), "s", i)
+    assert kept.late_views().count() == 2
+    assert read.value == sum(map(len, BATCHES[:3]))
+
+
 def test_a_failed_batch_is_repeated_and_a_finished_one_is_not(spark, scratch, monkeypatch):
     first, second = (timed_records(records(spark, *b)) for b in BATCHES[:2])
     kept = WindowLedger(spark, f"{scratch}/ledger")
