@@ -101,7 +101,7 @@ def _held(words: int, parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = packed_bytes(batch.column(0))
-            for a, b in row_blocks(starts, 8 * BLOCK):
+            for a, b in row_blocks(starts, 2 * BLOCK):
                 grams, text = shingle_sets(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
                 owner = _owner(_classes(grams, text, b - a)[1])[text]
                 some = _counted(grams)

@@ -1,11 +1,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from shopwindow.llm import ngram_join
 from shopwindow.llm.common import likely_among
 from shopwindow.llm.components import components
 from shopwindow.llm.ngram_join import similar_texts
+from shopwindow.llm.shingles import shingle_sets
 
 
 def expected(rows, words, percent):
@@ -108,3 +110,16 @@ def test_long_chains_are_one_component(spark):
     random.Random(3).shuffle(order)
     links = spark.createDataFrame([*zip(order, order[1:]), (500, 501), (500, 500)], "x bigint, y bigint")
     assert {(r["id"], r["root"]) for r in components(links).collect()} == {(i, 0) for i in range(1, 200)} | {(501, 500)}
+
+
+def test_shared_ngrams_are_counted_from_small_portions_of_text(monkeypatch):
+    portions = []
+
+    def noting(data, starts, words):
+        portions.append(len(data))
+        return shingle_sets(data, starts, words)
+
+    monkeypatch.setattr(ngram_join, "shingle_sets", noting)
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(5000)) for i in range(200)])
+    list(ngram_join._held(4, 8)(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+    assert sum(portions) > 4 * ngram_join.BLOCK and max(portions) <= 2 * ngram_join.BLOCK
